@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchflow.deploy import ensure_on_executors
 from matchflow.schema import STORED_NAMES
@@ -165,7 +166,7 @@ def name_uses(balls: DataFrame) -> DataFrame:
     return balls.select(F.explode(roles).alias("name")).where(F.col("name").isNotNull())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_name(names: pd.Series) -> pd.Series:
     """Trimmed of surrounding white space, NFC-normalised and lower-cased.
 
