@@ -41,14 +41,11 @@ def approx_innings_quantiles(innings: DataFrame, accuracy: int = 10_000) -> Data
 def heavy_batters(balls: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Batters who faced at least `min_share` of all rows with a batter, with their row counts.
 
-    Counts come from a partial-then-final group-by (exact, so never above the true count); the
-    total is a one-row aggregate joined to every batter.
+    Counts come from a partial-then-final group-by (exact, so never above the true count). The
+    total N is one distributed count, brought back as a single number and used as a literal in
+    the threshold.
     """
     faced = balls.where(F.col("batter").isNotNull())
+    total = faced.count()
     per_batter = faced.groupBy("batter").agg(F.count(F.lit(1)).alias("deliveries"))
-    total = faced.agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_batter.crossJoin(F.broadcast(total))
-        .where(F.col("deliveries") >= F.lit(min_share) * F.col("n"))
-        .select("batter", "deliveries")
-    )
+    return per_batter.where(F.col("deliveries") >= F.lit(min_share * total)).select("batter", "deliveries")

@@ -98,7 +98,8 @@ def team_ratings(
         "team", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rating")
     ).checkpoint()
     for iteration in range(1, max_iterations + 1):
-        dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rating"))), F.lit(0.0)).alias("dangling"))
+        # Total rating of teams without out-edges: one number, spread evenly over all teams.
+        dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rating")))).first()[0] or 0.0
         received = (
             edges.join(ranks.select(F.col("team").alias("src"), "rating"), "src")
             .groupBy("dst")
@@ -106,13 +107,12 @@ def team_ratings(
         )
         updated = (
             ranks.join(received, ranks.team == received.dst, "left")
-            .crossJoin(F.broadcast(dangling))
             .select(
                 "team",
                 "has_out",
                 (
                     F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("received", F.lit(0.0)) + F.col("dangling") / F.lit(n))
+                    + F.lit(damping) * (F.coalesce("received", F.lit(0.0)) + F.lit(dangling / n))
                 ).alias("rating"),
                 F.col("rating").alias("previous"),
             )

@@ -115,7 +115,11 @@ def load_audit(listing: DataFrame, load_log: DataFrame) -> DataFrame:
 def archive_to_table(spark: SparkSession, archives: DataFrame, target: str, rejects_path: str) -> str:
     """Whole load from zip archives: accepted archives only, members unpacked on executors, name
     clashes settled (later archive wins), each winner validated and flattened, rows appended."""
-    members = archive_source.merge_archives(archives).select(
+    accepted = archive_source.archive_scan(archives)
+    # Each archive is unzipped once; members and unreadable archives both come from this copy.
+    unpacked = archive_source.unpack(accepted).persist(StorageLevel.MEMORY_AND_DISK)
+    ranked = archive_source.ranked_json_members(unpacked, accepted)
+    members = archive_source.pick_latest_members(ranked).select(
         F.concat(F.lit("archive/"), F.col("member")).alias("path"),
         F.regexp_extract("member", r"^(.*)\.json$", 1).alias("match_id"),
         F.col("archive"),
@@ -123,7 +127,7 @@ def archive_to_table(spark: SparkSession, archives: DataFrame, target: str, reje
         F.col("content").cast("string").alias("content"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad_archives = archive_source.archive_rejects(archives)
+        bad_archives = archive_source.unreadable(unpacked)
         load_id = "archives-" + load_id_for(members, F.col("path"), F.col("archive"), F.xxhash64("content"))
         parsed = parse_files(members).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -135,6 +139,7 @@ def archive_to_table(spark: SparkSession, archives: DataFrame, target: str, reje
             parsed.unpersist()
     finally:
         members.unpersist()
+        unpacked.unpersist()
     return load_id
 
 

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.checkpoints import checkpoint_dir
+
 FEATURES = ["runs", "extras", "deliveries", "overs", "dot_balls", "boundaries", "gender_index"]
 
 
@@ -69,6 +71,7 @@ def winner_from_first_innings(
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
         ]
     )
+    checkpoint_dir(header.sparkSession)
     model = pipeline.fit(train)
     scored = model.transform(test).select(
         "match_id",
@@ -78,5 +81,6 @@ def winner_from_first_innings(
         F.get(vector_to_array(F.col("probability")), 1).alias("probability"),
         F.col("prediction").cast("int").alias("prediction"),
     )
-    accuracy = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
-    return scored.crossJoin(F.broadcast(accuracy))
+    scored = scored.checkpoint()
+    accuracy = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+    return scored.withColumn("accuracy", F.lit(accuracy).cast("double"))

@@ -101,21 +101,19 @@ def archive_members(archives: DataFrame, allowed: list[str] = ALLOWED_ARCHIVES)
     )
 
 
-def _ranked_json_members(archives: DataFrame, allowed: list[str]) -> DataFrame:
-    """JSON members of accepted archives with the archive's pooling order.
+def _pool_rank(accepted: DataFrame, allowed: list[str]):
+    return F.array_position(F.array(*[F.lit(a) for a in allowed]), accepted["name"])
+
+
+def ranked_json_members(unpacked: DataFrame, accepted: DataFrame, allowed: list[str] = ALLOWED_ARCHIVES) -> DataFrame:
+    """JSON members of unpacked accepted archives with each archive's pooling order.
 
     Later archives win a clash: order by position of the archive name in `allowed`, then
     modified_at, then path.
     """
-    accepted = archive_scan(archives, allowed).select(
-        "path", "modified_at", "content",
-        F.array_position(F.array(*[F.lit(a) for a in allowed]), F.col("name")).alias("name_rank"),
-    )
-    order = accepted.select("path", "modified_at", "name_rank")
-    members = (
-        unpack(accepted.select("path", "content"))
-        .where(F.col("error").isNull() & F.col("member").rlike(JSON_MEMBER))
-        .select("archive", "member", "content")
+    order = accepted.select("path", "modified_at", _pool_rank(accepted, allowed).alias("name_rank"))
+    members = unpacked.where(F.col("error").isNull() & F.col("member").rlike(JSON_MEMBER)).select(
+        "archive", "member", "content"
     )
     # One row per accepted archive: a small side, bounded by the number of downloaded zip files.
     return members.join(F.broadcast(order), members.archive == order.path).select(
@@ -123,21 +121,30 @@ def _ranked_json_members(archives: DataFrame, allowed: list[str]) -> DataFrame:
     )
 
 
-def merge_archives(archives: DataFrame, allowed: list[str] = ALLOWED_ARCHIVES) -> DataFrame:
-    """One row per JSON member name: the copy from the last archive in pooling order.
+def _ranked_json_members(archives: DataFrame, allowed: list[str]) -> DataFrame:
+    accepted = archive_scan(archives, allowed)
+    return ranked_json_members(unpack(accepted), accepted, allowed)
 
-    The latest copy per name is picked with `row_number() = 1`, planned as a per-partition group
-    limit before the shuffle, so a name repeated across many archives cannot overload one task.
-    """
+
+def pick_latest_members(ranked: DataFrame) -> DataFrame:
+    """One row per member name from ranked members: the copy with the greatest pooling order."""
     latest_first = Window.partitionBy("member").orderBy(F.col("pool_order").desc())
     return (
-        _ranked_json_members(archives, allowed)
-        .withColumn("_pick", F.row_number().over(latest_first))
+        ranked.withColumn("_pick", F.row_number().over(latest_first))
         .where(F.col("_pick") == 1)
         .select("member", "archive", "content")
     )
 
 
+def merge_archives(archives: DataFrame, allowed: list[str] = ALLOWED_ARCHIVES) -> DataFrame:
+    """One row per JSON member name: the copy from the last archive in pooling order.
+
+    The latest copy per name is picked with `row_number() = 1`, planned as a per-partition group
+    limit before the shuffle, so a name repeated across many archives cannot overload one task.
+    """
+    return pick_latest_members(_ranked_json_members(archives, allowed))
+
+
 def archive_clashes(archives: DataFrame, allowed: list[str] = ALLOWED_ARCHIVES) -> DataFrame:
     """Member names found in two or more accepted archives: how many, the winner, and whether all
     copies are byte-identical (compared by SHA-256, so the member bytes are not shuffled)."""
@@ -157,9 +164,13 @@ def archive_clashes(archives: DataFrame, allowed: list[str] = ALLOWED_ARCHIVES)
 def archive_rejects(archives: DataFrame, allowed: list[str] = ALLOWED_ARCHIVES) -> DataFrame:
     """(match_id, reason) for accepted archives, or members, that cannot be read: the archive path
     stands in for the match id."""
+    return unreadable(unpack(archive_scan(archives, allowed)))
+
+
+def unreadable(unpacked: DataFrame) -> DataFrame:
+    """(match_id, reason) of every unpacked archive with a read error, the path as match id."""
     return (
-        unpack(archive_scan(archives, allowed))
-        .where(F.col("error").isNotNull())
+        unpacked.where(F.col("error").isNotNull())
         .select(F.col("archive").alias("match_id"), F.lit("malformed_archive").alias("reason"))
         .distinct()
     )
