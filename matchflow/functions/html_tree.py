@@ -84,14 +84,18 @@ class _TreeBuilder(HTMLParser):
 
     def _implied_close(self, tag: str) -> None:
         if tag in IMPLIED_END:
+            # Close the outermost open element this tag ends, below the nearest bounding element:
+            # a new `tr` ends the open `tr` together with the `td` still open inside it.
             ends, bounds = IMPLIED_END[tag]
+            outermost = None
             for i in range(len(self.stack) - 1, 0, -1):
                 name = self.stack[i].tag
                 if name in bounds:
                     break
                 if name in ends:
-                    self._close_to(i)
-                    break
+                    outermost = i
+            if outermost is not None:
+                self._close_to(outermost)
         if tag in CLOSES_P:
             for i in range(len(self.stack) - 1, 0, -1):
                 name = self.stack[i].tag
