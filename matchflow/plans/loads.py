@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.checkpoints import checkpoint_dir
 from matchflow.operators import flatten, keyed, sinks
 from matchflow.operators.validate import parse_files
 from matchflow.schema import TYPED_COLUMNS
@@ -33,13 +34,31 @@ def load_id_for(files: DataFrame, *identity) -> str:
     return f"{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def _load_files(spark: SparkSession, files: DataFrame, target: str, rejects_path: str, load_id: str, replace: bool) -> None:
-    parsed = parse_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+def parsed_for_load(files: DataFrame) -> DataFrame:
+    """Parsed documents kept for both outputs of a load (rows and rejects).
+
+    The file text is dropped before caching: after the parse only the document struct, its
+    reason and the file's identity are needed, so the cache never holds a second copy of the JSON.
+    """
+    return parse_files(files).drop("content").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _load_files(
+    spark: SparkSession,
+    files: DataFrame,
+    target: str,
+    rejects_path: str,
+    load_id: str,
+    replace: bool,
+    loaded: DataFrame | None = None,
+) -> None:
+    parsed = parsed_for_load(files)
     try:
         valid = parsed.where(F.col("reason").isNull())
         rows = flatten.ball_by_ball(valid)
         sinks.write_rejects(parsed.where(F.col("reason").isNotNull()).select("match_id", "reason"), rejects_path, load_id)
-        loaded = files.select("path", "landed_at", "archive")
+        if loaded is None:
+            loaded = files.select("path", "landed_at", "archive")
         if replace:
             sinks.replace(spark, rows, target, load_id, loaded)
         else:
@@ -79,13 +98,16 @@ def incremental_load(spark: SparkSession, listing: DataFrame, load_log: DataFram
     The files loaded are recorded in the target's commit record, written after the rows: a run
     that stops before committing leaves rows no reader sees, and its files count as new again.
     """
-    files = new_files(spark, listing, load_log, target).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        load_id = load_id_for(files)
-        sinks.create_table(spark, target)
-        _load_files(spark, files, target, rejects_path, load_id, replace=False)
-    finally:
-        files.unpersist()
+    files = new_files(spark, listing, load_log, target)
+    # The list of files this run loads is fixed before anything is written: it is read from the
+    # target's own commit records, which the run itself extends. It holds three small columns
+    # per file and goes to the shared checkpoint folder, so a lost executor cannot change it.
+    checkpoint_dir(spark)
+    loaded = files.select("path", "landed_at", "archive").checkpoint()
+    load_id = load_id_for(loaded)
+    files = current_files(listing).join(loaded.select("path", "landed_at"), ["path", "landed_at"], "left_semi")
+    sinks.create_table(spark, target)
+    _load_files(spark, files, target, rejects_path, load_id, replace=False, loaded=loaded)
     return load_id
 
 
@@ -129,7 +151,7 @@ def archive_to_table(spark: SparkSession, archives: DataFrame, target: str, reje
     try:
         bad_archives = archive_source.unreadable(unpacked)
         load_id = "archives-" + load_id_for(members, F.col("path"), F.col("archive"), F.xxhash64("content"))
-        parsed = parse_files(members).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parsed_for_load(members)
         try:
             rows = flatten.ball_by_ball(parsed.where(F.col("reason").isNull()))
             rejects = parsed.where(F.col("reason").isNotNull()).select("match_id", "reason").unionByName(bad_archives)
