@@ -151,8 +151,7 @@ def empty_overs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def venue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches and average first-innings score per city."""
-    valid = _valid(spark, tables_dir)
-    return matches.venue_summary(flatten.match_header(valid), flatten.ball_by_ball_all_innings(valid))
+    return matches.venue_summary(_all_innings(spark, tables_dir))
 
 
 def event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,10 +216,7 @@ def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def winner_from_first_innings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out predictions of whether the side batting first wins."""
-    valid = _valid(spark, tables_dir)
-    return prediction.winner_from_first_innings(
-        flatten.match_header(valid), flatten.ball_by_ball_all_innings(valid)
-    )
+    return prediction.winner_from_first_innings(_all_innings(spark, tables_dir))
 
 
 # Sketches -------------------------------------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for validation, headers and the ball tables, over the raw tables.
+"""DuckDB SQL stating the expected result of validation, headers and the ball tables, over the raw tables.
 
 These restate the rules of `validate`, `flatten` and `documents` with DuckDB's JSON functions
 instead of Spark's parser, so a test can compare the two implementations row for row. The input

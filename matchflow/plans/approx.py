@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchflow.plans.deliveries import name_uses
 
 
-def approx_distinct_players(balls: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_players(balls: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct player names per gender (HyperLogLog++, relative std. error `rsd`).
 
     Each task keeps one fixed-size sketch per gender, so the shuffle carries sketches, not names.

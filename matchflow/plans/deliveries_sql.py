@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the delivery-level analytics, over the raw tables."""
+"""DuckDB SQL stating the expected result of the delivery-level analytics, over the raw tables."""
 
 from __future__ import annotations
 

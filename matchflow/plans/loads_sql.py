@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for what the load and stream jobs leave in their targets."""
+"""DuckDB SQL stating the expected result of what the load and stream jobs leave in their targets."""
 
 from matchflow.operators.flatten_sql import BALL_BY_BALL_ALL_INNINGS_SQL, BALL_BY_BALL_SQL, _deliveries_sql
 from matchflow.plans.stored_sql import STORED_ROWS_SCAN_SQL

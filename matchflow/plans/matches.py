@@ -15,25 +15,19 @@ from matchflow.schema import HEADER_COLUMNS
 _DAY_MICROS = 86_400_000_000
 
 
-def venue_summary(header: DataFrame, balls: DataFrame) -> DataFrame:
-    """Matches and average first-innings score per city.
+def venue_summary(balls: DataFrame) -> DataFrame:
+    """Matches and average first-innings score per city, from the ball table of every innings.
 
-    First-innings scores are summed per match from the ball table (a per-match aggregate) and
-    joined to the header on match_id; a match with no first-innings rows scores 0.
+    Every valid match has at least one first-innings row (validation requires a first innings
+    with overs, and an empty over still gives a padded row), so one per-match aggregate over the
+    ball table sees every match: the documents are parsed once and nothing is joined. Each match
+    scores the sum of its first-innings totals, 0 when none is known.
     """
-    first_innings = (
-        balls.where(F.col("innings") == 0)
-        .groupBy("match_id")
-        .agg(F.sum("total_runs").alias("first_innings_runs"))
-    )
-    return (
-        header.select("match_id", "match_city")
-        .join(first_innings, "match_id", "left")
-        .groupBy("match_city")
-        .agg(
-            F.count(F.lit(1)).alias("matches"),
-            F.avg(F.coalesce(F.col("first_innings_runs"), F.lit(0))).alias("first_innings_avg"),
-        )
+    first_innings_runs = F.coalesce(F.sum(F.when(F.col("innings") == 0, F.col("total_runs"))), F.lit(0))
+    per_match = balls.groupBy("match_id", "match_city").agg(first_innings_runs.alias("first_innings_runs"))
+    return per_match.groupBy("match_city").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.avg("first_innings_runs").alias("first_innings_avg"),
     )
 
 

@@ -21,12 +21,21 @@ from matchflow.checkpoints import checkpoint_dir
 FEATURES = ["runs", "extras", "deliveries", "overs", "dot_balls", "boundaries", "gender_index"]
 
 
-def first_innings_features(header: DataFrame, balls: DataFrame) -> DataFrame:
-    """One row per decided match whose winner is a listed team: first-innings figures and label."""
-    first = (
+def first_innings_features(balls: DataFrame) -> DataFrame:
+    """One row per decided match whose winner is a listed team: first-innings figures and label.
+
+    The match header repeats on every ball row, so one per-match aggregate over the first
+    innings gives both the features and the outcome.
+    """
+    per_match = (
         balls.where(F.col("innings") == 0)
         .groupBy("match_id")
         .agg(
+            F.first("gender", ignorenulls=True).alias("gender"),
+            F.first("first_team", ignorenulls=True).alias("team_1"),
+            F.first("second_team", ignorenulls=True).alias("team_2"),
+            F.first("winner_team", ignorenulls=True).alias("winner_team"),
+            F.first("winned_by", ignorenulls=True).alias("winned_by"),
             F.first("batting_team", ignorenulls=True).alias("batting_first"),
             F.coalesce(F.sum("total_runs"), F.lit(0)).cast("double").alias("runs"),
             F.coalesce(F.sum("extras"), F.lit(0)).cast("double").alias("extras"),
@@ -36,13 +45,11 @@ def first_innings_features(header: DataFrame, balls: DataFrame) -> DataFrame:
             F.count(F.when(F.col("batter_runs") >= 4, F.lit(1))).cast("double").alias("boundaries"),
         )
     )
-    decided = header.where(
-        F.col("winned_by").isNotNull()
-        & ((F.col("winner_team") == F.col("team_1")) | (F.col("winner_team") == F.col("team_2")))
-    ).select("match_id", "gender", "winner_team")
+    decided = F.col("winned_by").isNotNull() & (
+        (F.col("winner_team") == F.col("team_1")) | (F.col("winner_team") == F.col("team_2"))
+    )
     return (
-        decided.join(first, "match_id")
-        .where(F.col("batting_first").isNotNull())
+        per_match.where(decided & F.col("batting_first").isNotNull())
         .withColumn("label", (F.col("winner_team") == F.col("batting_first")).cast("double"))
     )
 
@@ -53,15 +60,13 @@ def held_out(match_id, test_fraction: float, seed: int):
     return bucket < F.lit(int(round(test_fraction * 10_000)))
 
 
-def winner_from_first_innings(
-    header: DataFrame, balls: DataFrame, test_fraction: float = 0.25, seed: int = 7
-) -> DataFrame:
+def winner_from_first_innings(balls: DataFrame, test_fraction: float = 0.25, seed: int = 7) -> DataFrame:
     """Scores of held-out matches: whether the side batting first won, predicted and actual.
 
     Columns: match_id, batting_first, runs, label, probability (of a batting-first win),
     prediction, and the held-out accuracy repeated on every row.
     """
-    data = first_innings_features(header, balls).withColumn("held_out", held_out(F.col("match_id"), test_fraction, seed))
+    data = first_innings_features(balls).withColumn("held_out", held_out(F.col("match_id"), test_fraction, seed))
     train = data.where(~F.col("held_out"))
     test = data.where(F.col("held_out"))
     pipeline = Pipeline(
@@ -71,7 +76,7 @@ def winner_from_first_innings(
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
         ]
     )
-    checkpoint_dir(header.sparkSession)
+    checkpoint_dir(balls.sparkSession)
     model = pipeline.fit(train)
     scored = model.transform(test).select(
         "match_id",

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the stored ball table queries, over the `ball_rows` view."""
+"""DuckDB SQL stating the expected result of the stored ball table queries, over the `ball_rows` view."""
 
 _STORED = (
     "overs, FIRST_TEAM, SECOND_TEAM, EVENT_NAME, MATCH_DATE, MATCH_CITY, MATCH_NUMBER, GENDER, WINNER_TEAM, "

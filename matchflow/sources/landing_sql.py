@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the landing folder and load log queries."""
+"""DuckDB SQL stating the expected result of the landing folder and load log queries."""
 
 from matchflow.operators.flatten_sql import CURRENT_FILES_SQL
 
