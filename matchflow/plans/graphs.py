@@ -81,11 +81,18 @@ def team_ratings(
     """PageRank of teams over loser → winner edges: wins over strong teams weigh more.
 
     rating(t) = (1 - d) / n + d * (sum over u→t of rating(u) * w(u,t) / out(u) + dangling / n),
-    where `dangling` is the total rating of teams without out-edges. Iterates until the L1 change
-    falls below `tolerance` (checked every `check_every` iterations); ratings sum to 1.
+    where `dangling` is the total rating of teams without out-edges; ratings sum to 1.
+
+    With teleport and dangling mass both spread evenly, this rating is the fixed point x of
+    x(t) = (1 - d) / n + d * sum over u→t of x(u) * w(u,t) / out(u), divided by its total. So each
+    iteration is one join and one group-by with no global sum, and one sum normalises at the
+    end. Iterates until the L1 change of x falls below `tolerance`, checked every `check_every`
+    iterations.
     """
     spark = header.sparkSession
     checkpoint_dir(spark)
+    # One small row per match, parsed once and shared by the node and edge tables.
+    header = header.select("team_1", "team_2", "winner_team", "winned_by").checkpoint()
     nodes = team_nodes(header).checkpoint()
     n = nodes.count()
     if n == 0:
@@ -93,13 +100,8 @@ def team_ratings(
     edges = result_edges(header)
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     edges = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")).checkpoint()
-    has_out = out_weight.select(F.col("src").alias("team"), F.lit(True).alias("has_out"))
-    ranks = nodes.join(has_out, "team", "left").select(
-        "team", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rating")
-    ).checkpoint()
+    ranks = nodes.select("team", F.lit(1.0 / n).alias("rating")).checkpoint()
     for iteration in range(1, max_iterations + 1):
-        # Total rating of teams without out-edges: one number, spread evenly over all teams.
-        dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rating")))).first()[0] or 0.0
         received = (
             edges.join(ranks.select(F.col("team").alias("src"), "rating"), "src")
             .groupBy("dst")
@@ -109,18 +111,15 @@ def team_ratings(
             ranks.join(received, ranks.team == received.dst, "left")
             .select(
                 "team",
-                "has_out",
-                (
-                    F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce("received", F.lit(0.0)) + F.lit(dangling / n))
-                ).alias("rating"),
+                (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("rating"),
                 F.col("rating").alias("previous"),
             )
             .checkpoint()
         )
-        ranks = updated.select("team", "has_out", "rating")
+        ranks = updated.select("team", "rating")
         if iteration % check_every == 0:
             change = updated.agg(F.sum(F.abs(F.col("rating") - F.col("previous")))).first()[0]
             if change is None or change < tolerance:
                 break
-    return ranks.select("team", "rating")
+    total = ranks.agg(F.sum("rating")).first()[0]
+    return ranks.select("team", (F.col("rating") / F.lit(total)).alias("rating"))

@@ -32,20 +32,17 @@ def venue_summary(balls: DataFrame) -> DataFrame:
 
 
 def event_summary(header: DataFrame) -> DataFrame:
-    """Per event: matches, first and last match date, and distinct teams taking part."""
-    teams = header.select("event_name", F.explode(F.array("team_1", "team_2")).alias("team"))
-    team_counts = teams.groupBy("event_name").agg(F.count_distinct("team").alias("teams"))
-    per_event = header.groupBy("event_name").agg(
-        F.count(F.lit(1)).alias("matches"),
+    """Per event: matches, first and last match date, and distinct teams taking part.
+
+    One aggregate over each match's two team slots: the first slot counts the match, and distinct
+    non-null names count the teams, so the header is read once and nothing is joined.
+    """
+    slots = header.select("event_name", "match_date", F.posexplode(F.array("team_1", "team_2")).alias("slot", "team"))
+    return slots.groupBy("event_name").agg(
+        F.count(F.when(F.col("slot") == 0, F.lit(1))).alias("matches"),
         F.min("match_date").alias("first_date"),
         F.max("match_date").alias("last_date"),
-    )
-    return per_event.join(team_counts, per_event.event_name.eqNullSafe(team_counts.event_name), "left").select(
-        per_event.event_name,
-        "matches",
-        "first_date",
-        "last_date",
-        F.coalesce(team_counts.teams, F.lit(0)).alias("teams"),
+        F.count_distinct("team").alias("teams"),
     )
 
 

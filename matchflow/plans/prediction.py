@@ -66,7 +66,13 @@ def winner_from_first_innings(balls: DataFrame, test_fraction: float = 0.25, see
     Columns: match_id, batting_first, runs, label, probability (of a batting-first win),
     prediction, and the held-out accuracy repeated on every row.
     """
-    data = first_innings_features(balls).withColumn("held_out", held_out(F.col("match_id"), test_fraction, seed))
+    checkpoint_dir(balls.sparkSession)
+    # One row per match: computed once, then split into training and held-out sets.
+    data = (
+        first_innings_features(balls)
+        .withColumn("held_out", held_out(F.col("match_id"), test_fraction, seed))
+        .checkpoint()
+    )
     train = data.where(~F.col("held_out"))
     test = data.where(F.col("held_out"))
     pipeline = Pipeline(
@@ -76,7 +82,6 @@ def winner_from_first_innings(balls: DataFrame, test_fraction: float = 0.25, see
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
         ]
     )
-    checkpoint_dir(balls.sparkSession)
     model = pipeline.fit(train)
     scored = model.transform(test).select(
         "match_id",
