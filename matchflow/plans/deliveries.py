@@ -36,7 +36,9 @@ def innings_totals(balls: DataFrame) -> DataFrame:
         _sum0("total_runs").alias("runs"),
         _sum0("extras").alias("extras"),
         F.count("ball").alias("deliveries"),
-        F.count_distinct("overs").alias("overs"),
+        # Over positions run 0..k-1 and every over gives at least one row (an empty over gives
+        # its padded row), so the number of distinct overs is the greatest position plus one.
+        (F.max("overs") + 1).cast("bigint").alias("overs"),
     )
 
 
@@ -189,9 +191,13 @@ def name_variants(balls: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("uses"))
         .withColumn("canonical", canonical_name(F.col("name")))
     )
-    spellings = forms.groupBy("canonical").agg(F.count(F.lit(1)).alias("forms")).where(F.col("forms") >= 2)
-    return forms.join(spellings, "canonical", "left_semi").select(
-        "canonical", F.col("name").alias("written"), "uses"
+    # A window over the canonical name holds only that name's distinct written forms (a handful),
+    # so counting them needs no second pass over the ball table.
+    per_canonical = Window.partitionBy("canonical")
+    return (
+        forms.withColumn("forms", F.count(F.lit(1)).over(per_canonical))
+        .where(F.col("forms") >= 2)
+        .select("canonical", F.col("name").alias("written"), "uses")
     )
 
 

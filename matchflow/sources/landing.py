@@ -40,10 +40,14 @@ def arrivals(listing: DataFrame) -> DataFrame:
 def current_files(listing: DataFrame) -> DataFrame:
     """The latest landing of each candidate path: the files the loader reads now.
 
-    `row_number() = 1` over (path ordered by landed_at desc) is planned as a partial per-partition
-    group limit before the shuffle, so each map task sends at most one row per path.
+    `row_number() = 1` over (match id ordered by landed_at desc) is planned as a partial
+    per-partition group limit before the shuffle, so each map task sends at most one row per path.
+    A candidate path and its match id determine each other, so the window is keyed by match id:
+    the rows leave this shuffle hash-partitioned by match id, and every later per-match step
+    (innings totals, running scores, per-match features) reuses that partitioning instead of
+    shuffling the exploded ball rows again.
     """
-    latest_first = Window.partitionBy("path").orderBy(F.col("landed_at").desc())
+    latest_first = Window.partitionBy("match_id").orderBy(F.col("landed_at").desc())
     return (
         candidate_files(listing)
         .withColumn("_version_rank", F.row_number().over(latest_first))
