@@ -13,7 +13,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchflow.deploy import ensure_on_executors
@@ -30,6 +30,22 @@ _BATCH_ROWS = 1024
 JSON_MEMBER = r"^[^/]+\.json$"
 
 
+def read_downloads_folder(spark: SparkSession, folder: str, glob: str = "*.zip") -> DataFrame:
+    """An archives table read straight from a downloads folder of zip files.
+
+    Spark's binary file source lists the folder (subfolders included) and keeps file names
+    matching `glob`; each row is one whole file (path, modified_at, length, content). Zips do not
+    split, so one archive is one row and one task downstream.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", True)
+        .load(folder)
+        .select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+    )
+
+
 def file_name(path):
     """Text after the last '/'."""
     return F.regexp_extract(path, r"([^/]*)$", 1)

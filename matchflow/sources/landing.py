@@ -7,7 +7,9 @@ and rows equal in (path, landed_at) are copies of one landing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A file the loader reads lies directly in `landing/` and ends in lower-case `.json`; the name
@@ -15,6 +17,44 @@ from pyspark.sql import functions as F
 CANDIDATE_PATTERN = r"^landing/([^/]+)\.json$"
 
 
+def read_landing_folder(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """A landing listing read straight from a folder of files: one row per file, whole text each.
+
+    Files are read as whole texts (a match document does not split), with path, modification
+    time and size from the file source's metadata. `path` is made relative to the folder's parent,
+    so files directly in a folder named `landing` get paths like `landing/<match_id>.json`.
+    Subfolders are listed too; the candidate rules then decide which files load.
+
+    Spark's file sources never list names starting with `_` or `.`, and give no row for an empty
+    file. Where those files must be seen (a `_`-named match file still loads, an empty one is
+    rejected), read the listing from a complete inventory table instead, with the same columns.
+    """
+    base = folder.rstrip("/")
+    parent = base.rsplit("/", 1)[0] + "/" if "/" in base else ""
+    files = (
+        spark.read.format("text")
+        .option("wholetext", True)
+        .option("recursiveFileLookup", True)
+        .load(base)
+        .select(
+            F.col("_metadata.file_path").alias("full_path"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.col("_metadata.file_size").alias("size"),
+            F.col("value").alias("content"),
+        )
+    )
+    # File paths come back as URIs (file:/..., s3://...); keep the part below the parent folder.
+    relative = F.regexp_extract(F.col("full_path"), rf"{_uri_tail(parent)}(.*)$", 1)
+    return files.select(
+        relative.alias("path"), F.lit(archive).cast("string").alias("archive"), "landed_at", "size", "content"
+    )
+
+
+def _uri_tail(parent: str) -> str:
+    """A pattern matching `parent` without its scheme, as it appears inside a file URI."""
+    return re.escape("/" + parent.split("://", 1)[-1].lstrip("/"))
+
+
 def is_candidate(path: Column) -> Column:
     return path.rlike(CANDIDATE_PATTERN)
 

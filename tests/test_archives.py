@@ -93,3 +93,16 @@ def test_archive_load_flattens_winners_and_rejects_unreadable(spark, archives, s
     assert_same_rows(sinks.read_table(spark, target).collect(), expected)
     rejects = {(r["match_id"], r["reason"]) for r in sinks.read_rejects(spark, target + "-rejects").collect()}
     assert rejects == {("5", "malformed_json"), ("downloads/b5/odis_female_json.zip", "malformed_archive")}
+
+
+def test_downloads_folder_reader(spark, scratch, archives):
+    for path, _, content in ARCHIVES:
+        full = os.path.join(scratch, path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "wb") as f:
+            f.write(content)
+    folder = src.read_downloads_folder(spark, os.path.join(scratch, "downloads"))
+    assert folder.count() == len(ARCHIVES)
+    got = {r["member"]: bytes(r["content"]) for r in src.merge_archives(folder).collect()}
+    want = {r["member"]: bytes(r["content"]) for r in src.merge_archives(archives).collect()}
+    assert got["1.json"] == want["1.json"] and set(got) == set(want)

@@ -159,3 +159,25 @@ def test_union_and_empty_accumulator(spark, files, expected_rows):
     assert empty.count() == 0 and empty.columns == rows.columns
     both = sinks.union_batches(empty, rows.select([F.col(c).cast("string") for c in rows.columns]), rows)
     assert both.count() == 2 * len(expected_rows)
+
+
+def test_landing_folder_reader_feeds_the_same_load(spark, scratch):
+    root = os.path.join(scratch, "drop", "landing")
+    os.makedirs(os.path.join(root, "sub"))
+    rows = [r for r in landing_rows() if r[0].startswith("landing/")]
+    latest = {}
+    for path, _, landed, content in rows:
+        if path not in latest or landed >= latest[path][0]:
+            latest[path] = (landed, content)
+    for path, (_, content) in latest.items():
+        with open(os.path.join(scratch, "drop", path), "w", encoding="utf-8") as f:
+            f.write(content)
+    from matchflow.sources.landing import read_landing_folder
+
+    folder_listing = read_landing_folder(spark, root)
+    # Spark's file sources skip `_`-prefixed names and empty files.
+    visible = {p for p, (_, c) in latest.items() if c and not p.split("/")[-1].startswith("_")}
+    assert {r["path"] for r in folder_listing.collect()} == visible
+    seen = [r for r in rows if r[0] in visible]
+    expected = flatten.ball_by_ball(valid_documents(current_files(listing(spark, seen)))).collect()
+    assert_same_rows(flatten.ball_by_ball(valid_documents(current_files(folder_listing))).collect(), expected)
