@@ -50,6 +50,24 @@ def read_landing_folder(spark: SparkSession, folder: str, archive: str | None =
     )
 
 
+def read_documents_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Match documents of a landing folder with a schema Spark infers from all of them.
+
+    Spark's JSON source reads each `*.json` file directly in the folder as one document and infers
+    one schema across every file: keys seen anywhere become nullable fields. Text that is not
+    one JSON document lands in `_corrupt_record`. The loader itself parses with an explicit schema
+    (see `matchflow.schema`); inference is for exploring documents whose structure is unknown.
+    """
+    return (
+        spark.read.option("multiLine", True)
+        .option("mode", "PERMISSIVE")
+        .option("pathGlobFilter", "*.json")
+        .option("samplingRatio", 1.0)
+        .json(folder)
+        .withColumn("match_id", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.json$", 1))
+    )
+
+
 def _uri_tail(parent: str) -> str:
     """A pattern matching `parent` without its scheme, as it appears inside a file URI."""
     return re.escape("/" + parent.split("://", 1)[-1].lstrip("/"))

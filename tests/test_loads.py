@@ -181,3 +181,22 @@ def test_landing_folder_reader_feeds_the_same_load(spark, scratch):
     seen = [r for r in rows if r[0] in visible]
     expected = flatten.ball_by_ball(valid_documents(current_files(listing(spark, seen)))).collect()
     assert_same_rows(flatten.ball_by_ball(valid_documents(current_files(folder_listing))).collect(), expected)
+
+
+def test_inferred_documents_from_a_folder(spark, scratch):
+    from cases import BASE
+    from helpers import dumps
+    from matchflow.sources.landing import read_documents_inferred
+
+    root = os.path.join(scratch, "landing")
+    os.makedirs(root)
+    for name, content in [("1.json", dumps(BASE)), ("2.json", "{cut"), ("notes.txt", "x"), ("3.JSON", dumps(BASE))]:
+        with open(os.path.join(root, name), "w", encoding="utf-8") as f:
+            f.write(content)
+    docs = read_documents_inferred(spark, root).cache()
+    assert {r["match_id"] for r in docs.select("match_id").collect()} == {"1", "2"}
+    assert "_corrupt_record" in docs.columns
+    good = docs.where("match_id = '1'").select("info.teams", "innings").first()
+    assert good["teams"] == ["Red Kites", "Blue Herons"] and len(good["innings"]) == 2
+    bad = docs.where("match_id = '2'").select("_corrupt_record").first()
+    assert bad[0] == "{cut"
