@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.operators import flatten, validate
-from matchflow.plans import approx, deliveries, graphs, loads, matches, prediction, profile, stored
+from matchflow.plans import approx, deliveries, dismissals, graphs, loads, matches, prediction, profile, stored
 from matchflow.sources import archives, landing, pages
 from matchflow.sources.landing import current_files
 from matchflow.sources.tables import read_table
@@ -146,6 +146,16 @@ def empty_overs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.empty_overs(_all_innings(spark, tables_dir))
 
 
+def bowler_wickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wickets credited to each bowler, per kind of dismissal."""
+    return dismissals.bowler_wickets(dismissals.delivery_events(_valid(spark, tables_dir)))
+
+
+def extras_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extras conceded in each innings, per kind (wides, noballs, byes, legbyes)."""
+    return dismissals.extras_by_kind(dismissals.delivery_events(_valid(spark, tables_dir)))
+
+
 # Match analytics ------------------------------------------------------------------------------
 
 

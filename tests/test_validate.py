@@ -66,3 +66,19 @@ def test_current_files_plan_shuffles_once(spark, tables):
     plan = plan_text(files).split("\n\n")[0]
     assert plan.count("Exchange") == 1
     assert files.where(F.col("match_id") == "1000002").count() == 1
+
+
+def test_hot_path_landing_many_times(spark):
+    from helpers import doc, dumps
+
+    # One path holds a third of the rows: 120 landings, each copied twice, next to 240 other files.
+    hot = [("landing/7000000.json", None, f"2024-01-{1 + i // 24:02d} {i % 24:02d}:00:00", dumps(doc(city=f"C{i}")))
+           for i in range(120)]
+    others = [(f"landing/{7100000 + i}.json", None, "2024-02-01 00:00:00", dumps(doc())) for i in range(240)]
+    files = listing(spark, hot + hot + others).repartition(16)
+    current = landing.current_files(files)
+    rows = {r["path"]: r for r in current.select("path", "landed_at", "content").collect()}
+    assert len(rows) == 241
+    assert '"C119"' in rows["landing/7000000.json"]["content"]
+    plan = plan_text(current)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
