@@ -151,6 +151,11 @@ def bowler_wickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dismissals.bowler_wickets(dismissals.delivery_events(_valid(spark, tables_dir)))
 
 
+def bowler_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs charged to each bowler per six legal deliveries."""
+    return dismissals.bowler_economy(dismissals.delivery_events(_valid(spark, tables_dir)))
+
+
 def extras_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extras conceded in each innings, per kind (wides, noballs, byes, legbyes)."""
     return dismissals.extras_by_kind(dismissals.delivery_events(_valid(spark, tables_dir)))

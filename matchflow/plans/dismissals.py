@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 # The delivery fields these reports read, at their positions in the document.
 EVENTS_SCHEMA = (
     "innings ARRAY<STRUCT<team: STRING, overs: ARRAY<STRUCT<deliveries: ARRAY<STRUCT<"
-    "bowler: STRING, extras: MAP<STRING, INT>, wickets: ARRAY<STRUCT<player_out: STRING, kind: STRING>>"
+    "bowler: STRING, runs: STRUCT<total: INT>, extras: MAP<STRING, INT>, "
+    "wickets: ARRAY<STRUCT<player_out: STRING, kind: STRING>>"
     ">>>>>>"
 )
 
+# Extras that make a delivery illegal (it is bowled again), and extras not charged to the bowler.
+ILLEGAL_EXTRAS = ["wides", "noballs"]
+FIELDING_EXTRAS = ["byes", "legbyes"]
+
 # Dismissals not credited to the bowler under the laws of cricket.
 NOT_BOWLER_CREDITED = ["run out", "retired hurt", "retired out", "obstructing the field"]
 
 
 def delivery_events(valid: DataFrame) -> DataFrame:
     """One row per delivery of every innings of valid documents (which still carry `content`):
-    match_id, innings, batting_team, overs, ball, bowler, extras (map) and wickets (array).
+    match_id, innings, batting_team, overs, ball, bowler, total_runs, extras (map) and wickets (array).
 
     Positions are 0-based array positions, as in the typed ball table, so rows line up with its key.
     """
@@ -37,7 +42,8 @@ def delivery_events(valid: DataFrame) -> DataFrame:
     )
     return balls.select(
         "match_id", "innings", "batting_team", "overs", "ball",
-        F.col("d.bowler").alias("bowler"), F.col("d.extras").alias("extras"), F.col("d.wickets").alias("wickets"),
+        F.col("d.bowler").alias("bowler"), F.col("d.runs.total").alias("total_runs"),
+        F.col("d.extras").alias("extras"), F.col("d.wickets").alias("wickets"),
     )
 
 
@@ -58,3 +64,31 @@ def extras_by_kind(events: DataFrame) -> DataFrame:
         F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"),
         F.count(F.lit(1)).alias("deliveries"),
     )
+
+
+def bowler_economy(events: DataFrame) -> DataFrame:
+    """Per bowler: legal deliveries, runs charged and runs per six legal deliveries.
+
+    A delivery is legal unless its extras include wides or noballs. Runs charged are the total
+    minus byes and leg-byes (nulls counted as 0). Economy is NULL for a bowler with no legal delivery.
+    """
+    extras = F.coalesce(F.col("extras"), F.create_map().cast("map<string,int>"))
+    illegal = F.exists(F.map_keys(extras), lambda k: k.isin(ILLEGAL_EXTRAS))
+    fielding = F.aggregate(
+        F.map_values(F.map_filter(extras, lambda k, v: k.isin(FIELDING_EXTRAS))),
+        F.lit(0),
+        lambda acc, v: acc + F.coalesce(v, F.lit(0)),
+    )
+    charged = F.coalesce(F.col("total_runs"), F.lit(0)) - fielding
+    per_bowler = (
+        events.where(F.col("bowler").isNotNull())
+        .groupBy("bowler")
+        .agg(
+            F.count(F.when(~illegal, F.lit(1))).alias("legal_deliveries"),
+            F.sum(charged).cast("bigint").alias("runs_charged"),
+        )
+    )
+    return per_bowler.withColumn(
+        "economy",
+        F.when(F.col("legal_deliveries") > 0, F.lit(6.0) * F.col("runs_charged") / F.col("legal_deliveries")),
+    )

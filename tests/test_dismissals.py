@@ -48,3 +48,26 @@ def test_extras_by_kind(spark, sf_small, documents):
     got = {(r["match_id"], r["innings"], r["batting_team"], r["kind"]): (r["runs"], r["deliveries"])
            for r in jobs.extras_by_kind(spark, sf_small).collect()}
     assert got == {k: (runs[k], count[k]) for k in runs}
+
+
+def test_bowler_economy(spark, sf_small, documents):
+    legal = collections.Counter()
+    charged = collections.Counter()
+    for doc in documents.values():
+        for inn in doc["innings"]:
+            for over in inn.get("overs") or []:
+                for d in (over or {}).get("deliveries") or []:
+                    bowler = d.get("bowler")
+                    if bowler is None:
+                        continue
+                    extras = d.get("extras") or {}
+                    legal[bowler] += 0 if ("wides" in extras or "noballs" in extras) else 1
+                    total = (d.get("runs") or {}).get("total") or 0
+                    charged[bowler] += total - (extras.get("byes") or 0) - (extras.get("legbyes") or 0)
+    got = {r["bowler"]: (r["legal_deliveries"], r["runs_charged"], r["economy"])
+           for r in jobs.bowler_economy(spark, sf_small).collect()}
+    assert set(got) == set(legal)
+    for bowler in legal:
+        economy = 6.0 * charged[bowler] / legal[bowler] if legal[bowler] else None
+        assert got[bowler][:2] == (legal[bowler], charged[bowler])
+        assert got[bowler][2] == pytest.approx(economy) if economy is not None else got[bowler][2] is None
