@@ -52,15 +52,19 @@ def merge_latest(
     if not touched:
         return
     existing = spark.read.schema(f"{schema}, {BUCKET} INT").parquet(path) if _exists(spark, path) else None
-    candidates = updates
+    # Rows of one key come from one source and one version: the greatest version wins, and on a
+    # tie the update wins over the stored copy, so re-applying an update leaves the table as it was.
+    candidates = updates.withColumn("_source", F.lit(1))
     if existing is not None:
-        candidates = existing.where(F.col(BUCKET).isin(touched)).unionByName(updates)
-    newest = candidates.groupBy(key).agg(F.max(version).alias("_newest"))
+        stored = existing.where(F.col(BUCKET).isin(touched)).withColumn("_source", F.lit(0))
+        candidates = stored.unionByName(candidates)
+    rank = F.struct(F.col(version), F.col("_source"))
+    per_key = Window.partitionBy(key)
     merged = (
-        candidates.join(newest, key)
-        .where(F.col(version) == F.col("_newest"))
-        .drop("_newest")
-        .dropDuplicates()
+        candidates.withColumn("_rank", rank)
+        .withColumn("_best", F.max("_rank").over(per_key))
+        .where(F.col("_rank") == F.col("_best"))
+        .drop("_rank", "_best", "_source")
     )
     # Materialise before overwriting the buckets it was read from.
     checkpoint_dir(spark)
