@@ -72,6 +72,17 @@ def committed_files(spark: SparkSession, target: str) -> DataFrame:
     return records.where(F.col("path").isNotNull())
 
 
+def load_log(spark: SparkSession, target: str) -> DataFrame:
+    """The target's loads in the shape of a load log: (load_id, path, archive, loaded_at).
+
+    One row per file a committed load took. `load_id` is a 64-bit hash of the load's id, so logs
+    written by this library and logs kept elsewhere can be unioned and compared by path.
+    """
+    return committed_files(spark, target).select(
+        F.xxhash64(LOAD_COLUMN).alias("load_id"), "path", "archive", "loaded_at"
+    )
+
+
 def _committed_ids(spark: SparkSession, target: str) -> DataFrame:
     records = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target.rstrip('/')}/{COMMITS}")
     return records.where(F.col("path").isNull()).select(LOAD_COLUMN).distinct()

@@ -97,6 +97,8 @@ def incremental_load(spark: SparkSession, listing: DataFrame, load_log: DataFram
 
     The files loaded are recorded in the target's commit record, written after the rows: a run
     that stops before committing leaves rows no reader sees, and its files count as new again.
+    `sinks.load_log(spark, target)` reads those records in the load log's shape; later runs skip
+    paths found there as well as in `load_log`.
     """
     files = new_files(spark, listing, load_log, target)
     # The list of files this run loads is fixed before anything is written: it is read from the

@@ -88,8 +88,11 @@ def test_incremental_load_skips_logged_paths_and_reruns_add_nothing(spark, scrat
     # The second run sees the first run's commit record as part of the log.
     loads.incremental_load(spark, files, log, target, target + "-rejects")
     assert_same_rows(sinks.read_table(spark, target).collect(), expected)
-    logged = {r["path"] for r in sinks.committed_files(spark, target).collect()}
-    assert "landing/1000001.json" not in logged and "landing/2000001.json" in logged
+    logged = sinks.load_log(spark, target)
+    assert logged.columns == ["load_id", "path", "archive", "loaded_at"]
+    paths = [r["path"] for r in logged.collect()]
+    assert "landing/1000001.json" not in paths and "landing/2000001.json" in paths
+    assert len(paths) == len(set(paths)) == new.count()
 
 
 def test_incremental_load_after_a_stopped_run_loads_each_file_once(spark, scratch, files):
