@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.plans.deliveries import name_uses
+from matchflow.checkpoints import checkpoint_dir
 
 
 def approx_distinct_players(balls: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -42,10 +42,15 @@ def heavy_batters(balls: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Batters who faced at least `min_share` of all rows with a batter, with their row counts.
 
     Counts come from a partial-then-final group-by (exact, so never above the true count). The
-    total N is one distributed count, brought back as a single number and used as a literal in
-    the threshold.
+    per-batter table (one small row per batter) is checkpointed, so the deliveries are read once;
+    the total N is the sum of its counts, brought back as one number for the threshold.
     """
-    faced = balls.where(F.col("batter").isNotNull())
-    total = faced.count()
-    per_batter = faced.groupBy("batter").agg(F.count(F.lit(1)).alias("deliveries"))
+    checkpoint_dir(balls.sparkSession)
+    per_batter = (
+        balls.where(F.col("batter").isNotNull())
+        .groupBy("batter")
+        .agg(F.count(F.lit(1)).alias("deliveries"))
+        .checkpoint()
+    )
+    total = per_batter.agg(F.sum("deliveries")).first()[0] or 0
     return per_batter.where(F.col("deliveries") >= F.lit(min_share * total)).select("batter", "deliveries")
