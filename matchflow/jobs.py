@@ -156,6 +156,11 @@ def bowler_economy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dismissals.bowler_economy(dismissals.delivery_events(_valid(spark, tables_dir)))
 
 
+def partnerships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs and deliveries of each partnership between falls of wicket."""
+    return dismissals.partnerships(dismissals.delivery_events(_valid(spark, tables_dir)))
+
+
 def extras_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extras conceded in each innings, per kind (wides, noballs, byes, legbyes)."""
     return dismissals.extras_by_kind(dismissals.delivery_events(_valid(spark, tables_dir)))

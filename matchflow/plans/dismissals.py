@@ -7,13 +7,13 @@ documents only, so the rules that decide whether a file loads stay exactly those
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The delivery fields these reports read, at their positions in the document.
 EVENTS_SCHEMA = (
     "innings ARRAY<STRUCT<team: STRING, overs: ARRAY<STRUCT<deliveries: ARRAY<STRUCT<"
-    "bowler: STRING, runs: STRUCT<total: INT>, extras: MAP<STRING, INT>, "
+    "batter: STRING, bowler: STRING, non_striker: STRING, runs: STRUCT<total: INT>, extras: MAP<STRING, INT>, "
     "wickets: ARRAY<STRUCT<player_out: STRING, kind: STRING>>"
     ">>>>>>"
 )
@@ -28,7 +28,8 @@ NOT_BOWLER_CREDITED = ["run out", "retired hurt", "retired out", "obstructing th
 
 def delivery_events(valid: DataFrame) -> DataFrame:
     """One row per delivery of every innings of valid documents (which still carry `content`):
-    match_id, innings, batting_team, overs, ball, bowler, total_runs, extras (map) and wickets (array).
+    match_id, innings, batting_team, overs, ball, batter, non_striker, bowler, total_runs, extras (map)
+    and wickets (array).
 
     Positions are 0-based array positions, as in the typed ball table, so rows line up with its key.
     """
@@ -42,6 +43,7 @@ def delivery_events(valid: DataFrame) -> DataFrame:
     )
     return balls.select(
         "match_id", "innings", "batting_team", "overs", "ball",
+        F.col("d.batter").alias("batter"), F.col("d.non_striker").alias("non_striker"),
         F.col("d.bowler").alias("bowler"), F.col("d.runs.total").alias("total_runs"),
         F.col("d.extras").alias("extras"), F.col("d.wickets").alias("wickets"),
     )
@@ -92,3 +94,33 @@ def bowler_economy(events: DataFrame) -> DataFrame:
         "economy",
         F.when(F.col("legal_deliveries") > 0, F.lit(6.0) * F.col("runs_charged") / F.col("legal_deliveries")),
     )
+
+
+def partnerships(events: DataFrame) -> DataFrame:
+    """Runs and deliveries of each partnership: the stand between two falls of wicket in an innings.
+
+    A delivery belongs to partnership k when k wickets fell on earlier deliveries of its innings
+    (a running count over a window per innings, which holds one innings at most). Per partnership:
+    runs (nulls as 0), deliveries, and the distinct batters who were at the crease, in code point
+    order; `ended_by_wicket` tells whether a wicket closed it.
+    """
+    earlier = (
+        Window.partitionBy("match_id", "innings")
+        .orderBy("overs", "ball")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    fell = F.coalesce(F.size("wickets"), F.lit(0))
+    fell = F.when(fell < 0, F.lit(0)).otherwise(fell)
+    numbered = events.withColumn("fell", fell).withColumn(
+        "partnership", F.coalesce(F.sum("fell").over(earlier), F.lit(0)).cast("int")
+    )
+    at_crease = F.array_compact(F.array("batter", "non_striker"))
+    return (
+        numbered.groupBy("match_id", "innings", "batting_team", "partnership")
+        .agg(
+            F.coalesce(F.sum("total_runs"), F.lit(0)).cast("bigint").alias("runs"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set(at_crease)))).alias("batters"),
+            (F.sum("fell") > 0).alias("ended_by_wicket"),
+        )
+    )

@@ -71,3 +71,25 @@ def test_bowler_economy(spark, sf_small, documents):
         economy = 6.0 * charged[bowler] / legal[bowler] if legal[bowler] else None
         assert got[bowler][:2] == (legal[bowler], charged[bowler])
         assert got[bowler][2] == pytest.approx(economy) if economy is not None else got[bowler][2] is None
+
+
+def test_partnerships(spark, sf_small, documents):
+    expected = {}
+    for match_id, doc in documents.items():
+        for i, inn in enumerate(doc["innings"]):
+            fallen = 0
+            for over in inn.get("overs") or []:
+                for d in (over or {}).get("deliveries") or []:
+                    key = (match_id, i, inn.get("team"), fallen)
+                    runs, count, names, ended = expected.get(key, (0, 0, set(), False))
+                    names = names | {n for n in (d.get("batter"), d.get("non_striker")) if n is not None}
+                    wickets = len(d.get("wickets") or [])
+                    total = (d.get("runs") or {}).get("total") or 0
+                    expected[key] = (runs + total, count + 1, names, ended or wickets > 0)
+                    fallen += wickets
+    got = {
+        (r["match_id"], r["innings"], r["batting_team"], r["partnership"]):
+        (r["runs"], r["deliveries"], set(r["batters"]), r["ended_by_wicket"])
+        for r in jobs.partnerships(spark, sf_small).collect()
+    }
+    assert got == expected
