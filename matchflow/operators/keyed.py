@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchflow.checkpoints import checkpoint_dir
+from matchflow.operators.paths import folder_exists
 
 BUCKET = "key_bucket"
 
@@ -22,8 +23,7 @@ def bucket_of(key: str, buckets: int):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+    return folder_exists(spark, path)
 
 
 def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:

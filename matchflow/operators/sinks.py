@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchflow.operators.paths import folder_exists
 from matchflow.schema import ALL_TEXT_SCHEMA, STORED_NAMES, STORED_SCHEMA
 
 LOAD_COLUMN = "load"
@@ -97,9 +98,7 @@ def create_table(spark: SparkSession, target: str, schema: T.StructType = STORED
 
 def table_exists(spark: SparkSession, target: str) -> bool:
     """Whether the target folder holds a committed table."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{COMMITS}")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+    return folder_exists(spark, f"{target.rstrip('/')}/{COMMITS}")
 
 
 def read_table(spark: SparkSession, target: str, schema: T.StructType = STORED_SCHEMA) -> DataFrame:
