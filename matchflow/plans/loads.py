@@ -8,7 +8,7 @@ rows as one load partition committed after its rows are written (see `matchflow.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchflow.checkpoints import checkpoint_dir
@@ -177,16 +177,20 @@ UPSERT_SCHEMA = (
 )
 
 
-def version_rows(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed first-innings rows of each valid version, and (match_id, reason) of invalid ones.
+def version_rows(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed first-innings rows of the newest valid version of each match, and (match_id, reason)
+    of every invalid version, from versions already parsed and validated each on its own.
 
-    Each version (distinct path and landed_at) is validated on its own; only the greatest valid
-    version of each match is flattened.
+    The newest valid version per match is picked with `row_number() = 1`, planned as a group limit
+    before the shuffle, so a match landing many times sends one version per map task.
     """
-    parsed = parse_files(versions)
-    valid = parsed.where(F.col("reason").isNull())
-    newest = valid.groupBy("match_id").agg(F.max("landed_at").alias("landed_at"))
-    latest_valid = valid.join(newest, ["match_id", "landed_at"], "left_semi")
+    newest_first = Window.partitionBy("match_id").orderBy(F.col("landed_at").desc())
+    latest_valid = (
+        parsed.where(F.col("reason").isNull())
+        .withColumn("_pick", F.row_number().over(newest_first))
+        .where(F.col("_pick") == 1)
+        .drop("_pick")
+    )
     balls = flatten.deliveries(latest_valid, all_innings=False, carry=("landed_at",))
     rows = flatten.to_typed(balls.withColumn("version_landed_at", F.col("landed_at")), extra=("version_landed_at",))
     rejected = parsed.where(F.col("reason").isNotNull()).select("match_id", "reason")
@@ -196,12 +200,20 @@ def version_rows(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
 def upsert_revised_matches(
     spark: SparkSession, listing: DataFrame, table_path: str, rejects_path: str, buckets: int = 64
 ) -> None:
-    """Merge each newly landed valid version of a match into the keyed typed table by match_id."""
+    """Merge each newly landed valid version of a match into the keyed typed table by match_id.
+
+    Versions are parsed once and cached without their text; the rejects, the merge's bucket list
+    and the merged rows are all computed from that cache.
+    """
     versions = arrivals(listing)
-    rows, rejected = version_rows(versions)
     load_id = load_id_for(versions)
-    sinks.write_rejects(rejected, rejects_path, load_id)
-    keyed.merge_latest(spark, rows, table_path, "match_id", "version_landed_at", UPSERT_SCHEMA, buckets)
+    parsed = parsed_for_load(versions)
+    try:
+        rows, rejected = version_rows(parsed)
+        sinks.write_rejects(rejected, rejects_path, load_id)
+        keyed.merge_latest(spark, rows, table_path, "match_id", "version_landed_at", UPSERT_SCHEMA, buckets)
+    finally:
+        parsed.unpersist()
 
 
 def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
