@@ -131,8 +131,9 @@ def ranked_json_members(unpacked: DataFrame, accepted: DataFrame, allowed: list[
     members = unpacked.where(F.col("error").isNull() & F.col("member").rlike(JSON_MEMBER)).select(
         "archive", "member", "content"
     )
-    # One row per accepted archive: a small side, bounded by the number of downloaded zip files.
-    return members.join(F.broadcast(order), members.archive == order.path).select(
+    # One row per accepted archive. Usually tiny, so Spark broadcasts it after checking its size
+    # against the broadcast threshold; a downloads folder with very many batches gets a shuffle join.
+    return members.join(order, members.archive == order.path).select(
         "archive", "member", "content", F.struct("name_rank", "modified_at", "path").alias("pool_order")
     )
 
