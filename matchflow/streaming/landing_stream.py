@@ -21,8 +21,12 @@ from matchflow.sources.landing import candidate_files
 LISTING_SCHEMA = "path STRING, archive STRING, landed_at TIMESTAMP, size BIGINT, content STRING"
 
 
-def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the landing rows of Parquet listing files as they appear in `folder`."""
+def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int = 64) -> DataFrame:
+    """Stream the landing rows of Parquet listing files as they appear in `folder`.
+
+    Each micro-batch takes at most `files_per_trigger` new listing files, oldest first, which
+    bounds the work of one batch however far the stream has fallen behind.
+    """
     return (
         spark.readStream.schema(LISTING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)

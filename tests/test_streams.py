@@ -36,15 +36,15 @@ def test_ingest_on_arrival_flattens_each_arrival_once(spark, scratch):
     df = _stage(spark, source, rows)
     expected = flatten.ball_by_ball(valid_documents(arrivals(df))).collect()
     target, checkpoint = os.path.join(scratch, "balls"), os.path.join(scratch, "cp")
-    ls.ingest_on_arrival(ls.landing_stream(spark, source), target, target + "-rejects", checkpoint)
+    ls.ingest_on_arrival(ls.landing_stream(spark, source, files_per_trigger=1), target, target + "-rejects", checkpoint)
     assert_same_rows(sinks.read_table(spark, target).collect(), expected)
     # A restart with nothing new adds nothing.
-    ls.ingest_on_arrival(ls.landing_stream(spark, source), target, target + "-rejects", checkpoint)
+    ls.ingest_on_arrival(ls.landing_stream(spark, source, files_per_trigger=1), target, target + "-rejects", checkpoint)
     assert_same_rows(sinks.read_table(spark, target).collect(), expected)
     # A new file arriving later is picked up on the next run, once.
     extra = listing(spark, [("landing/5000001.json", None, "2024-05-01 00:00:00", rows[0][3])])
     extra.coalesce(1).write.mode("append").parquet(source)
-    ls.ingest_on_arrival(ls.landing_stream(spark, source), target, target + "-rejects", checkpoint)
+    ls.ingest_on_arrival(ls.landing_stream(spark, source, files_per_trigger=1), target, target + "-rejects", checkpoint)
     more = flatten.ball_by_ball(valid_documents(arrivals(extra))).collect()
     assert_same_rows(sinks.read_table(spark, target).collect(), expected + more)
     rejected = sinks.read_rejects(spark, target + "-rejects").select("match_id").distinct().count()
@@ -55,8 +55,8 @@ def test_dedupe_keeps_one_row_per_landing(spark, scratch):
     source = os.path.join(scratch, "in")
     df = _stage(spark, source, landing_rows())
     sink, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    ls.dedupe_files(ls.landing_stream(spark, source), sink, checkpoint)
-    ls.dedupe_files(ls.landing_stream(spark, source), sink, checkpoint)
+    ls.dedupe_files(ls.landing_stream(spark, source, files_per_trigger=1), sink, checkpoint)
+    ls.dedupe_files(ls.landing_stream(spark, source, files_per_trigger=1), sink, checkpoint)
     got = spark.read.schema(ls.LISTING_SCHEMA).parquet(sink).collect()
     assert_same_rows(got, df.dropDuplicates(["path", "landed_at"]).collect())
 
@@ -65,7 +65,7 @@ def test_rejects_by_hour_matches_batch(spark, scratch):
     source = os.path.join(scratch, "in")
     df = _stage(spark, source, landing_rows())
     sink, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    ls.rejects_by_hour(ls.landing_stream(spark, source), sink, checkpoint)
+    ls.rejects_by_hour(ls.landing_stream(spark, source, files_per_trigger=1), sink, checkpoint)
     expected = (
         parse_files(arrivals(df))
         .groupBy(F.window("landed_at", "1 hour"))
@@ -80,8 +80,8 @@ def test_team_runs_follow_latest_version_whatever_the_arrival_order(spark, scrat
     rows = landing_rows()
     df = _stage(spark, source, rows)
     state, checkpoint = os.path.join(scratch, "state"), os.path.join(scratch, "cp")
-    ls.team_runs(ls.landing_stream(spark, source), state, checkpoint)
-    ls.team_runs(ls.landing_stream(spark, source), state, checkpoint)
+    ls.team_runs(ls.landing_stream(spark, source, files_per_trigger=1), state, checkpoint)
+    ls.team_runs(ls.landing_stream(spark, source, files_per_trigger=1), state, checkpoint)
     balls = flatten.ball_by_ball_all_innings(valid_documents(current_files(df)))
     expected = (
         balls.where(F.col("batting_team").isNotNull())
@@ -96,7 +96,7 @@ def test_hourly_watermarked_counts_close_and_drop_late_files(spark, scratch):
     source = os.path.join(scratch, "in")
     _stage(spark, source, landing_rows())
     sink, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
-    ls.hourly_watermarked(ls.landing_stream(spark, source), sink, checkpoint)
+    ls.hourly_watermarked(ls.landing_stream(spark, source, files_per_trigger=1), sink, checkpoint)
     got = spark.read.schema("window_start TIMESTAMP, window_end TIMESTAMP, files BIGINT, bytes BIGINT").parquet(sink)
     for r in got.collect():
         assert r["window_end"] > r["window_start"] and r["files"] >= 1
