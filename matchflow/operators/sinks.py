@@ -161,6 +161,29 @@ def replace_catalog_table(rows: DataFrame, name: str) -> None:
     rows.select(*STORED_NAMES).write.mode("overwrite").saveAsTable(name)
 
 
+# External databases ------------------------------------------------------------------------------
+
+
+def write_jdbc(
+    rows: DataFrame,
+    url: str,
+    table: str,
+    mode: str = "append",
+    properties: dict[str, str] | None = None,
+    batch_size: int = 10_000,
+    connections: int = 8,
+) -> None:
+    """Append to (`mode="append"`) or replace (`mode="overwrite"`) a table in an external database.
+
+    Rows go straight from the executors in batched inserts: at most `connections` partitions write
+    at once, each sending `batch_size` rows per round trip. The table is created if missing.
+    """
+    if mode not in {"append", "overwrite"}:
+        raise ValueError("mode must be 'append' or 'overwrite'")
+    options = {"batchsize": str(batch_size), "numPartitions": str(connections), **(properties or {})}
+    rows.select(*STORED_NAMES).write.mode(mode).jdbc(url, table, properties=options)
+
+
 def empty_accumulator(spark: SparkSession) -> DataFrame:
     """A zero-row table of the 16 stored names, all nullable text."""
     return spark.createDataFrame([], ALL_TEXT_SCHEMA)
