@@ -14,91 +14,134 @@ import pytest
 from matchflow import jobs
 
 
-def is_int(v): return isinstance(v, int) and not isinstance(v, bool)
-def is_str(v): return isinstance(v, str)
-def absent(d, k): return not isinstance(d, dict) or d.get(k) is None
+def _is_int(v) -> bool:
+    return isinstance(v, int) and not isinstance(v, bool)
 
-def reason(text):
+
+def _texts(v) -> bool:
+    """A list of strings (nulls allowed)."""
+    return isinstance(v, list) and all(x is None or isinstance(x, str) for x in v)
+
+
+def _wrong_type(value, kind) -> bool:
+    """True when a present value does not have the JSON type `kind` (str, int or dict)."""
+    if value is None:
+        return False
+    if kind is int:
+        return not _is_int(value)
+    return not isinstance(value, kind)
+
+
+def _bad_delivery(d) -> bool:
+    if d is None:
+        return False
+    if not isinstance(d, dict):
+        return True
+    if any(_wrong_type(d.get(k), str) for k in ("batter", "bowler", "non_striker")):
+        return True
+    runs = d.get("runs")
+    if runs is None:
+        return False
+    return not isinstance(runs, dict) or any(_wrong_type(runs.get(k), int) for k in ("batter", "extras", "total"))
+
+
+def _bad_innings(innings) -> bool:
+    if innings is None:
+        return False
+    if not isinstance(innings, list):
+        return True
+    for inn in innings:
+        if inn is None:
+            continue
+        if not isinstance(inn, dict) or _wrong_type(inn.get("team"), str):
+            return True
+        overs = inn.get("overs")
+        if overs is None:
+            continue
+        if not isinstance(overs, list):
+            return True
+        for over in overs:
+            if over is None:
+                continue
+            if not isinstance(over, dict):
+                return True
+            deliveries = over.get("deliveries")
+            if deliveries is None:
+                continue
+            if not isinstance(deliveries, list) or any(_bad_delivery(d) for d in deliveries):
+                return True
+    return False
+
+
+def _bad_info(info) -> bool:
+    if info is None:
+        return False
+    if not isinstance(info, dict):
+        return True
+    for key in ("dates", "teams"):
+        if info.get(key) is not None and not _texts(info[key]):
+            return True
+    if _wrong_type(info.get("city"), str) or _wrong_type(info.get("gender"), str):
+        return True
+    event = info.get("event")
+    if event is not None:
+        if not isinstance(event, dict) or _wrong_type(event.get("name"), str):
+            return True
+        number = event.get("match_number")
+        if number is not None and not isinstance(number, (str, int, float)):
+            return True
+    outcome = info.get("outcome")
+    if outcome is not None:
+        if not isinstance(outcome, dict):
+            return True
+        if _wrong_type(outcome.get("winner"), str) or _wrong_type(outcome.get("result"), str):
+            return True
+        margin = outcome.get("by")
+        if margin is not None and (
+            not isinstance(margin, dict) or any(_wrong_type(margin.get(k), int) for k in ("runs", "wickets"))
+        ):
+            return True
+    return False
+
+
+def reason(text: str) -> str | None:
     """First failing check of one document, restated in plain Python."""
     try:
         doc = json.loads(text)
-    except Exception:
+    except ValueError:
+        return "malformed_json"
+    if not isinstance(doc, dict) or _bad_info(doc.get("info")) or _bad_innings(doc.get("innings")):
         return "malformed_json"
-    if not isinstance(doc, dict): return "malformed_json"
     info = doc.get("info")
-    # type checks on read paths
-    def bad():
-        if info is not None and not isinstance(info, dict): return True
-        i = info or {}
-        if i.get("dates") is not None and (not isinstance(i["dates"], list) or any(x is not None and not is_str(x) for x in i["dates"])): return True
-        for k in ("city", "gender"):
-            if i.get(k) is not None and not is_str(i[k]): return True
-        ev = i.get("event")
-        if ev is not None:
-            if not isinstance(ev, dict): return True
-            if ev.get("name") is not None and not is_str(ev["name"]): return True
-            mn = ev.get("match_number")
-            if mn is not None and not (is_str(mn) or is_int(mn) or isinstance(mn, float)): return True
-        oc = i.get("outcome")
-        if oc is not None:
-            if not isinstance(oc, dict): return True
-            for k in ("winner", "result"):
-                if oc.get(k) is not None and not is_str(oc[k]): return True
-            by = oc.get("by")
-            if by is not None:
-                if not isinstance(by, dict): return True
-                for k in ("runs", "wickets"):
-                    if by.get(k) is not None and not is_int(by[k]): return True
-        if i.get("teams") is not None and (not isinstance(i["teams"], list) or any(x is not None and not is_str(x) for x in i["teams"])): return True
-        inns = doc.get("innings")
-        if inns is not None:
-            if not isinstance(inns, list): return True
-            for inn in inns:
-                if inn is None: continue
-                if not isinstance(inn, dict): return True
-                if inn.get("team") is not None and not is_str(inn["team"]): return True
-                ovs = inn.get("overs")
-                if ovs is None: continue
-                if not isinstance(ovs, list): return True
-                for o in ovs:
-                    if o is None: continue
-                    if not isinstance(o, dict): return True
-                    ds = o.get("deliveries")
-                    if ds is None: continue
-                    if not isinstance(ds, list): return True
-                    for d in ds:
-                        if d is None: continue
-                        if not isinstance(d, dict): return True
-                        for k in ("batter", "bowler", "non_striker"):
-                            if d.get(k) is not None and not is_str(d[k]): return True
-                        r = d.get("runs")
-                        if r is not None:
-                            if not isinstance(r, dict): return True
-                            for k in ("batter", "extras", "total"):
-                                if r.get(k) is not None and not is_int(r[k]): return True
-        return False
-    if bad(): return "malformed_json"
-    if doc.get("meta") is None: return "missing_meta"
-    if info is None: return "missing_info"
-    if not info.get("dates"): return "missing_date"
-    ev = info.get("event")
-    if ev is not None and ev.get("name") is None: return "missing_event_name"
-    if info.get("gender") is None: return "missing_gender"
-    oc = info.get("outcome")
-    if oc is None or (oc.get("winner") is None and oc.get("result") is None): return "missing_outcome"
-    if oc.get("winner") is not None:
-        by = oc.get("by")
-        if by is None or (by.get("runs") is None and by.get("wickets") is None): return "missing_margin"
+    if doc.get("meta") is None:
+        return "missing_meta"
+    if info is None:
+        return "missing_info"
+    if not info.get("dates"):
+        return "missing_date"
+    event = info.get("event")
+    if event is not None and event.get("name") is None:
+        return "missing_event_name"
+    if info.get("gender") is None:
+        return "missing_gender"
+    outcome = info.get("outcome")
+    if outcome is None or (outcome.get("winner") is None and outcome.get("result") is None):
+        return "missing_outcome"
+    if outcome.get("winner") is not None:
+        margin = outcome.get("by")
+        if margin is None or (margin.get("runs") is None and margin.get("wickets") is None):
+            return "missing_margin"
     teams = info.get("teams")
-    if teams is None or len(teams) < 2: return "missing_teams"
-    inns = doc.get("innings")
-    if not inns or inns[0] is None or not inns[0].get("overs"): return "missing_overs"
-    for o in inns[0]["overs"]:
-        if o is None or o.get("deliveries") is None: return "missing_deliveries"
+    if teams is None or len(teams) < 2:
+        return "missing_teams"
+    innings = doc.get("innings")
+    if not innings or innings[0] is None or not innings[0].get("overs"):
+        return "missing_overs"
+    if any(over is None or over.get("deliveries") is None for over in innings[0]["overs"]):
+        return "missing_deliveries"
     return None
 
 
-
 def _text(v):
     return "NULL" if v is None else str(v)
 
