@@ -196,3 +196,41 @@ def test_validation_and_ball_table_match_python(spark, data_root, scale):
             expected_rows.update(_stored_rows(content))
     got_rows = collections.Counter(tuple(r) for r in jobs.ball_by_ball(spark, folder).collect())
     assert got_rows == expected_rows
+
+
+def test_archive_load_matches_python(spark, data_root, scratch):
+    import io
+    import zipfile
+
+    from matchflow.operators import sinks
+    from matchflow.plans import loads
+    from matchflow.sources.tables import read_table
+
+    folder = os.path.join(data_root, "sf0.1")
+    archives = duckdb.connect().execute(
+        f"select path, modified_at, content from read_parquet('{folder}/archives.parquet')"
+    ).fetchall()
+    rank = {"odis_female_json.zip": 0, "odis_male_json.zip": 1}
+    accepted = sorted(
+        (a for a in archives if a[0].rsplit("/", 1)[-1] in rank),
+        key=lambda a: (rank[a[0].rsplit("/", 1)[-1]], a[1], a[0]),
+    )
+    pooled, unreadable = {}, set()
+    for path, _, content in accepted:
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content))
+        except zipfile.BadZipFile:
+            unreadable.add(path)
+            continue
+        for info in archive.infolist():
+            if not info.is_dir() and re.match(r"^[^/]+\.json$", info.filename):
+                pooled[info.filename] = archive.read(info).decode("utf-8", errors="replace")
+    expected = collections.Counter()
+    for content in pooled.values():
+        if reason(content) is None:
+            expected.update(_stored_rows(content))
+    target = os.path.join(scratch, "balls")
+    loads.archive_to_table(spark, read_table(spark, folder, "archives"), target, target + "-rejects")
+    assert collections.Counter(tuple(r) for r in sinks.read_table(spark, target).collect()) == expected
+    rejects = {r["match_id"] for r in sinks.read_rejects(spark, target + "-rejects").where("reason = 'malformed_archive'").collect()}
+    assert rejects == unreadable
