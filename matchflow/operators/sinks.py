@@ -9,6 +9,11 @@ Rows of a load become visible only once its commit record exists; a load that st
 writing rows and committing leaves an uncommitted partition that readers skip, and its files are
 simply loaded again by the next run. Every write of a load overwrites only that load's partition,
 so retrying a load with the same id replaces its earlier attempt instead of adding to it.
+
+A replacing load is committed with a record that marks it as a replace: readers then see only
+loads committed at or after the latest replace. Nothing is deleted, so a replace that stops
+midway leaves the earlier table exactly as it was, and the replace itself becomes visible in
+the single step of writing its commit record.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from matchflow.schema import ALL_TEXT_SCHEMA, STORED_NAMES, STORED_SCHEMA
 
 LOAD_COLUMN = "load"
 COMMITS = "_loads"
-COMMIT_SCHEMA = "path STRING, landed_at TIMESTAMP, archive STRING, loaded_at TIMESTAMP, load STRING"
+COMMIT_SCHEMA = "path STRING, landed_at TIMESTAMP, archive STRING, loaded_at TIMESTAMP, replaces BOOLEAN, load STRING"
 
 
 def _with_load(schema: T.StructType) -> T.StructType:
@@ -40,37 +45,50 @@ def write_load(rows: DataFrame, path: str, load_id: str) -> None:
     )
 
 
-def replace_all(rows: DataFrame, path: str, load_id: str) -> None:
-    """Replace the whole folder with `rows` as the single partition `load=<load_id>`."""
-    (
-        rows.withColumn(LOAD_COLUMN, F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(path)
-    )
-
-
-def _commit_rows(spark: SparkSession, files: DataFrame | None) -> DataFrame:
+def _commit_rows(spark: SparkSession, files: DataFrame | None, replaces: bool) -> DataFrame:
     """The commit record: one marker row (path NULL) for the load itself plus one row per file."""
     marker = spark.createDataFrame([(None, None, None)], "path STRING, landed_at TIMESTAMP, archive STRING")
     if files is not None:
         marker = marker.unionByName(files.select("path", "landed_at", "archive"))
-    return marker.withColumn("loaded_at", F.current_timestamp()).coalesce(1)
+    return (
+        marker.withColumn("loaded_at", F.current_timestamp())
+        .withColumn("replaces", F.lit(replaces))
+        .coalesce(1)
+    )
 
 
-def commit_load(spark: SparkSession, target: str, load_id: str, files: DataFrame | None = None) -> None:
+def commit_load(
+    spark: SparkSession, target: str, load_id: str, files: DataFrame | None = None, replaces: bool = False
+) -> None:
     """Record load `load_id` as committed, with the files it loaded (path, landed_at, archive).
 
-    The record is written as one file, so the commit is a single rename.
+    The record is written as one file, so the commit is a single rename. With `replaces`, the
+    load supersedes every load committed before it.
     """
-    write_load(_commit_rows(spark, files), f"{target.rstrip('/')}/{COMMITS}", load_id)
+    write_load(_commit_rows(spark, files, replaces), f"{target.rstrip('/')}/{COMMITS}", load_id)
+
+
+def _records(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(COMMIT_SCHEMA).parquet(f"{target.rstrip('/')}/{COMMITS}")
+
+
+def _visible_ids(spark: SparkSession, target: str) -> DataFrame:
+    """Ids of committed loads that no later replace has superseded.
+
+    The commit log holds one marker per load, so the time of the latest replace is one small
+    aggregate, returned as a single value.
+    """
+    markers = _records(spark, target).where(F.col("path").isNull())
+    latest_replace = markers.where(F.coalesce("replaces", F.lit(False))).agg(F.max("loaded_at")).first()[0]
+    if latest_replace is not None:
+        markers = markers.where(F.col("loaded_at") >= F.lit(latest_replace))
+    return markers.select(LOAD_COLUMN).distinct()
 
 
 def committed_files(spark: SparkSession, target: str) -> DataFrame:
-    """Commit records of the target: one row per file loaded, with its load id."""
-    records = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target.rstrip('/')}/{COMMITS}")
-    return records.where(F.col("path").isNotNull())
+    """Commit records of the loads visible in the target: one row per file loaded, with its load id."""
+    files = _records(spark, target).where(F.col("path").isNotNull())
+    return files.join(_visible_ids(spark, target), LOAD_COLUMN, "left_semi")
 
 
 def load_log(spark: SparkSession, target: str) -> DataFrame:
@@ -84,11 +102,6 @@ def load_log(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def _committed_ids(spark: SparkSession, target: str) -> DataFrame:
-    records = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target.rstrip('/')}/{COMMITS}")
-    return records.where(F.col("path").isNull()).select(LOAD_COLUMN).distinct()
-
-
 def create_table(spark: SparkSession, target: str, schema: T.StructType = STORED_SCHEMA) -> None:
     """Create the target folder if it is missing: an empty, committed load named `created`."""
     if not table_exists(spark, target):
@@ -102,10 +115,9 @@ def table_exists(spark: SparkSession, target: str) -> bool:
 
 
 def read_table(spark: SparkSession, target: str, schema: T.StructType = STORED_SCHEMA) -> DataFrame:
-    """Rows of every committed load, in the table's columns (load ids dropped)."""
+    """Rows of every visible committed load, in the table's columns (load ids dropped)."""
     rows = spark.read.schema(_with_load(schema)).parquet(target)
-    committed = _committed_ids(spark, target)
-    return rows.join(committed, LOAD_COLUMN, "left_semi").select(*schema.names)
+    return rows.join(_visible_ids(spark, target), LOAD_COLUMN, "left_semi").select(*schema.names)
 
 
 def append(spark: SparkSession, rows: DataFrame, target: str, load_id: str, files: DataFrame | None = None) -> None:
@@ -116,9 +128,14 @@ def append(spark: SparkSession, rows: DataFrame, target: str, load_id: str, file
 
 
 def replace(spark: SparkSession, rows: DataFrame, target: str, load_id: str, files: DataFrame | None = None) -> None:
-    """Replace all earlier loads of the target with `rows` as load `load_id`."""
-    replace_all(rows, target, load_id)
-    replace_all(_commit_rows(spark, files), f"{target.rstrip('/')}/{COMMITS}", load_id)
+    """Replace all earlier loads of the target with `rows` as load `load_id`.
+
+    The rows are written as the load's own partition and the load is committed as a replace;
+    earlier loads stay on storage but are no longer read.
+    """
+    create_table(spark, target, T.StructType([f for f in rows.schema.fields]))
+    write_load(rows, target, load_id)
+    commit_load(spark, target, load_id, files, replaces=True)
 
 
 def write_rejects(rejects: DataFrame, path: str, load_id: str) -> None:

@@ -203,3 +203,15 @@ def test_inferred_documents_from_a_folder(spark, scratch):
     assert good["teams"] == ["Red Kites", "Blue Herons"] and len(good["innings"]) == 2
     bad = docs.where("match_id = '2'").select("_corrupt_record").first()
     assert bad[0] == "{cut"
+
+
+def test_replace_stopped_before_commit_keeps_the_earlier_table(spark, scratch, files, expected_rows):
+    target = os.path.join(scratch, "balls")
+    sinks.append(spark, _earlier(spark), target, "earlier")
+    rows = flatten.ball_by_ball(valid_documents(current_files(files)))
+    sinks.write_load(rows, target, "replace-stopped")
+    assert_same_rows(sinks.read_table(spark, target).collect(), _earlier(spark).collect())
+    sinks.replace(spark, rows, target, "replace-done")
+    assert_same_rows(sinks.read_table(spark, target).collect(), expected_rows)
+    sinks.append(spark, _earlier(spark), target, "after")
+    assert_same_rows(sinks.read_table(spark, target).collect(), expected_rows + _earlier(spark).collect())
