@@ -85,11 +85,15 @@ def reload_replace(spark: SparkSession, listing: DataFrame, target: str, rejects
 
 
 def new_files(spark: SparkSession, listing: DataFrame, load_log: DataFrame, target: str) -> DataFrame:
-    """Current files whose path is in neither the given load log nor the target's own commits."""
+    """Current files whose path is in neither the given load log nor the target's own commits.
+
+    Logged paths are made distinct first: the partial aggregate collapses a path logged many
+    times to one row per map task before the shuffle, so a hot path cannot pile onto one task.
+    """
     logged = load_log.select("path")
     if sinks.table_exists(spark, target):
         logged = logged.unionByName(sinks.committed_files(spark, target).select("path"))
-    return current_files(listing).join(logged, "path", "left_anti")
+    return current_files(listing).join(logged.distinct(), "path", "left_anti")
 
 
 def incremental_load(spark: SparkSession, listing: DataFrame, load_log: DataFrame, target: str, rejects_path: str) -> str:
@@ -114,8 +118,8 @@ def incremental_load(spark: SparkSession, listing: DataFrame, load_log: DataFram
 
 
 def skip_loaded(listing: DataFrame, load_log: DataFrame) -> DataFrame:
-    """Current files whose path equals no load log path."""
-    return current_files(listing).join(load_log.select("path"), "path", "left_anti").select(
+    """Current files whose path equals no load log path (logged paths made distinct map-side first)."""
+    return current_files(listing).join(load_log.select("path").distinct(), "path", "left_anti").select(
         "path", "match_id", "landed_at"
     )
 
