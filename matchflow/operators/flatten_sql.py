@@ -165,7 +165,8 @@ SELECT match_id, innings, overs, ball, team_1 AS first_team, team_2 AS second_te
        CAST(json_extract(over_json, '$.deliveries[' || ball || '].runs.batter') AS INTEGER) AS batter_runs,
        CAST(json_extract(over_json, '$.deliveries[' || ball || '].runs.total') AS INTEGER) AS total_runs,
        CAST(json_extract(over_json, '$.deliveries[' || ball || '].runs.extras') AS INTEGER) AS extras,
-       batting_team, match_date_text, match_number_text
+       batting_team, match_date_text, match_number_text,
+       json_extract(over_json, '$.deliveries[' || ball || ']') AS delivery_json
 FROM balls
 """
 

@@ -87,3 +87,15 @@ SELECT gender, CAST(count(DISTINCT name) AS DOUBLE) AS players FROM (
   SELECT gender, unnest([batter, bowler, non_striker]) AS name FROM {_BALLS})
 WHERE name IS NOT NULL AND gender IS NOT NULL GROUP BY gender
 """
+
+NAME_VARIANTS_SQL = f"""
+WITH b AS ({BALL_BY_BALL_ALL_INNINGS_SQL}),
+names AS (
+  SELECT batter AS name FROM b WHERE batter IS NOT NULL
+  UNION ALL SELECT bowler FROM b WHERE bowler IS NOT NULL
+  UNION ALL SELECT non_striker FROM b WHERE non_striker IS NOT NULL
+),
+forms AS (SELECT name, count(*) AS uses, lower(nfc_normalize(trim(name))) AS canonical FROM names GROUP BY name)
+SELECT canonical, name AS written, uses FROM forms
+WHERE canonical IN (SELECT canonical FROM forms GROUP BY canonical HAVING count(*) >= 2)
+"""
