@@ -96,3 +96,21 @@ SELECT match_id, days, first_date, earliest_date, coalesce(first_date > earliest
               THEN TRY_CAST(list_min(json_extract_string(c, '$.info.dates[*]')) AS DATE) END AS earliest_date
   FROM ({VALID_MATCHES_SQL}) WHERE json_array_length(c, '$.info.dates') >= 2)
 """
+
+TEAM_GROUPS_SQL = f"""
+WITH RECURSIVE h AS ({MATCH_HEADER_SQL}),
+nodes AS (
+  SELECT team_1 AS team FROM h WHERE team_1 IS NOT NULL
+  UNION SELECT team_2 FROM h WHERE team_2 IS NOT NULL
+),
+edges AS (
+  SELECT team_1 AS src, team_2 AS dst FROM h WHERE team_1 IS NOT NULL AND team_2 IS NOT NULL
+  UNION SELECT team_2, team_1 FROM h WHERE team_1 IS NOT NULL AND team_2 IS NOT NULL
+),
+reach(team, label) AS (
+  SELECT team, team FROM nodes
+  UNION SELECT e.dst, r.label FROM reach r JOIN edges e ON r.team = e.src
+),
+groups AS (SELECT team, min(label) AS group_name FROM reach GROUP BY team)
+SELECT team, group_name, count(*) OVER (PARTITION BY group_name) AS group_size FROM groups
+"""
