@@ -1,21 +1,31 @@
 """A keyed table on Parquet where newer versions of a key replace older ones.
 
-The table is partitioned into hash buckets of the key. A merge reads only the buckets its updates
-touch, keeps per key the rows of the greatest version, and rewrites just those buckets with
-dynamic partition overwrite, so the cost of a merge follows the size of the update, not of the
-table. Applying the same updates twice leaves the table unchanged, and a merge that stopped
-halfway is completed by running it again.
+The table is split into hash buckets of the key. A merge reads only the buckets its updates
+touch, keeps per key the rows of the greatest version, and writes those buckets again as a new
+generation:
+
+    <table>/gen=<g>/key_bucket=<b>/part-*.parquet     bucket b as rewritten by merge g
+    <table>/_generations/gen=<g>/...                   commit record: the buckets merge g wrote
+
+Readers take each bucket from its latest committed generation. Nothing is deleted, so a merge
+that stops at any point leaves the table as it was, and the merge becomes visible in the single
+step of writing its commit record. The cost of a merge follows the size of the update, not of
+the table, and applying the same updates twice leaves the table unchanged.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchflow.checkpoints import checkpoint_dir
 from matchflow.operators.paths import folder_exists
 
 BUCKET = "key_bucket"
+GENERATION = "gen"
+GENERATIONS = "_generations"
+GENERATION_SCHEMA = f"{BUCKET} INT, committed_at TIMESTAMP, {GENERATION} STRING"
 
 
 def bucket_of(key: str, buckets: int):
@@ -23,14 +33,32 @@ def bucket_of(key: str, buckets: int):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    return folder_exists(spark, path)
+    return folder_exists(spark, f"{path.rstrip('/')}/{GENERATIONS}")
+
+
+def _current_generations(spark: SparkSession, path: str) -> DataFrame:
+    """(key_bucket, gen) of the latest committed generation of each bucket: one row per bucket."""
+    records = spark.read.schema(GENERATION_SCHEMA).parquet(f"{path.rstrip('/')}/{GENERATIONS}")
+    latest_first = Window.partitionBy(BUCKET).orderBy(F.col("committed_at").desc(), F.col(GENERATION).desc())
+    return (
+        records.withColumn("_pick", F.row_number().over(latest_first))
+        .where(F.col("_pick") == 1)
+        .select(BUCKET, GENERATION)
+    )
+
+
+def _read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of the current generation of every bucket, with the bucket column."""
+    rows = spark.read.schema(f"{schema}, {GENERATION} STRING, {BUCKET} INT").parquet(path)
+    current = _current_generations(spark, path)
+    return rows.join(current, [GENERATION, BUCKET], "left_semi").drop(GENERATION)
 
 
 def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows of the keyed table (bucket column dropped); empty if it does not exist yet."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, {BUCKET} INT").parquet(path).drop(BUCKET)
+    return _read_current(spark, path, schema).drop(BUCKET)
 
 
 def merge_latest(
@@ -51,12 +79,11 @@ def merge_latest(
     touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    existing = spark.read.schema(f"{schema}, {BUCKET} INT").parquet(path) if _exists(spark, path) else None
     # Rows of one key come from one source and one version: the greatest version wins, and on a
     # tie the update wins over the stored copy, so re-applying an update leaves the table as it was.
     candidates = updates.withColumn("_source", F.lit(1))
-    if existing is not None:
-        stored = existing.where(F.col(BUCKET).isin(touched)).withColumn("_source", F.lit(0))
+    if _exists(spark, path):
+        stored = _read_current(spark, path, schema).where(F.col(BUCKET).isin(touched)).withColumn("_source", F.lit(0))
         candidates = stored.unionByName(candidates)
     rank = F.struct(F.col(version), F.col("_source"))
     per_key = Window.partitionBy(key)
@@ -66,15 +93,12 @@ def merge_latest(
         .where(F.col("_rank") == F.col("_best"))
         .drop("_rank", "_best", "_source")
     )
-    # Materialise before overwriting the buckets it was read from.
-    checkpoint_dir(spark)
-    merged = merged.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
+    generation = uuid.uuid4().hex
+    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{path.rstrip('/')}/{GENERATION}={generation}")
+    record = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} INT").select(
+        BUCKET, F.current_timestamp().alias("committed_at")
     )
+    record.coalesce(1).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{GENERATIONS}/{GENERATION}={generation}")
 
 
 def _fields(schema: str) -> list[str]:

@@ -215,3 +215,16 @@ def test_replace_stopped_before_commit_keeps_the_earlier_table(spark, scratch, f
     assert_same_rows(sinks.read_table(spark, target).collect(), expected_rows)
     sinks.append(spark, _earlier(spark), target, "after")
     assert_same_rows(sinks.read_table(spark, target).collect(), expected_rows + _earlier(spark).collect())
+
+
+def test_keyed_merge_stopped_before_commit_changes_nothing(spark, scratch, files):
+    from matchflow.operators import keyed
+
+    table = os.path.join(scratch, "keyed")
+    loads.upsert_revised_matches(spark, files, table, table + "-rejects")
+    before = loads.read_upserted(spark, table).collect()
+    # A merge that wrote its generation but stopped before the commit record.
+    stray = spark.createDataFrame([("1000001", 0)], "match_id STRING, key_bucket INT")
+    stray.write.partitionBy("key_bucket").parquet(os.path.join(table, "gen=stopped"))
+    assert_same_rows(loads.read_upserted(spark, table).collect(), before)
+    assert keyed.read_keyed(spark, os.path.join(scratch, "missing"), loads.UPSERT_SCHEMA).count() == 0
