@@ -141,8 +141,11 @@ def team_totals(spark: SparkSession, state_path: str) -> DataFrame:
 def hourly_watermarked(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "2 hours") -> StreamingQuery:
     """Hourly landing counts emitted once the watermark closes each hour.
 
-    Landings more than `lateness` behind the greatest landing time seen are dropped as too late;
-    state only covers open hours, so it stays bounded however long the stream runs.
+    The watermark trails the greatest landing time seen by `lateness`. Repeated rows of one landing
+    count once. A landing older than the watermark is dropped as too late. As the query has two
+    stateful steps, Spark judges lateness against the previous batch's watermark, so a late landing
+    in the batch right after the watermark moved may still be counted, in an hour emitted at
+    once. State only covers open hours, so it stays bounded however long the stream runs.
     """
     late_tolerant = (
         candidate_files(stream)

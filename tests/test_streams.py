@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -100,3 +101,29 @@ def test_hourly_watermarked_counts_close_and_drop_late_files(spark, scratch):
     got = spark.read.schema("window_start TIMESTAMP, window_end TIMESTAMP, files BIGINT, bytes BIGINT").parquet(sink)
     for r in got.collect():
         assert r["window_end"] > r["window_start"] and r["files"] >= 1
+
+
+def test_hourly_watermark_drops_late_files_and_emits_closed_hours(spark, scratch):
+    source = os.path.join(scratch, "in")
+    body = landing_rows()[0][3]
+    first = [(f"landing/{8000000 + i}.json", None, t, body)
+             for i, t in enumerate(["2024-06-01 10:00:00", "2024-06-01 10:30:00", "2024-06-01 11:15:00",
+                                    "2024-06-01 12:05:00"])]
+    # The second listing file holds one landing far behind the watermark and one that moves it on.
+    second = [("landing/8000010.json", None, "2024-06-01 06:00:00", body),
+              ("landing/8000011.json", None, "2024-06-01 15:00:00", body)]
+    third = [("landing/8000020.json", None, "2024-06-01 07:00:00", body)]
+    for rows in (first, second, third):
+        listing(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        time.sleep(1.1)  # distinct modification times keep the files in arrival order
+    sink, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    ls.hourly_watermarked(ls.landing_stream(spark, source, files_per_trigger=1), sink, checkpoint)
+    got = {
+        (r["window_start"].hour, r["files"])
+        for r in spark.read.schema("window_start TIMESTAMP, window_end TIMESTAMP, files BIGINT, bytes BIGINT")
+        .parquet(sink).collect()
+    }
+    # Lateness is judged one batch behind: the 06:00 landing, read in the batch right after the
+    # watermark reached 10:05, still counts; the 07:00 landing, read a batch later, is dropped. The
+    # final watermark (15:00 minus 2 hours) closes the hours up to 13:00; the 15:00 hour stays open.
+    assert got == {(6, 1), (10, 2), (11, 1), (12, 1)}
