@@ -161,6 +161,11 @@ def partnerships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dismissals.partnerships(dismissals.delivery_events(_valid(spark, tables_dir)))
 
 
+def innings_run_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, legal deliveries and run rate of every innings, with the chasing side's target."""
+    return dismissals.innings_run_rate(dismissals.delivery_events(_valid(spark, tables_dir)))
+
+
 def extras_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extras conceded in each innings, per kind (wides, noballs, byes, legbyes)."""
     return dismissals.extras_by_kind(dismissals.delivery_events(_valid(spark, tables_dir)))

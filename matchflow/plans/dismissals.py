@@ -124,3 +124,29 @@ def partnerships(events: DataFrame) -> DataFrame:
             (F.sum("fell") > 0).alias("ended_by_wicket"),
         )
     )
+
+
+def innings_run_rate(events: DataFrame) -> DataFrame:
+    """Per innings: runs, legal deliveries, runs per six legal deliveries, and the target.
+
+    A delivery is legal unless its extras include wides or noballs; runs sum the totals (nulls
+    as 0). The second innings carries the target, one more than the first innings' runs; other
+    innings have none. Innings are totalled first, so the window that finds the first innings'
+    runs holds only the few innings of one match.
+    """
+    extras = F.coalesce(F.col("extras"), F.create_map().cast("map<string,int>"))
+    illegal = F.exists(F.map_keys(extras), lambda k: k.isin(ILLEGAL_EXTRAS))
+    per_innings = events.groupBy("match_id", "innings", "batting_team").agg(
+        F.coalesce(F.sum("total_runs"), F.lit(0)).cast("bigint").alias("runs"),
+        F.count(F.when(~illegal, F.lit(1))).alias("legal_deliveries"),
+    )
+    first_runs = F.max(F.when(F.col("innings") == 0, F.col("runs"))).over(Window.partitionBy("match_id"))
+    return per_innings.select(
+        "match_id",
+        "innings",
+        "batting_team",
+        "runs",
+        "legal_deliveries",
+        F.when(F.col("legal_deliveries") > 0, F.lit(6.0) * F.col("runs") / F.col("legal_deliveries")).alias("run_rate"),
+        F.when(F.col("innings") == 1, first_runs + 1).alias("target"),
+    )

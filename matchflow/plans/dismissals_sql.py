@@ -58,3 +58,17 @@ SELECT match_id, innings, batting_team, CAST(partnership AS INTEGER) AS partners
        sum(fell) > 0 AS ended_by_wicket
 FROM n GROUP BY match_id, innings, batting_team, partnership
 """
+
+INNINGS_RUN_RATE_SQL = f"""
+WITH i AS (
+  SELECT match_id, innings, batting_team, CAST(coalesce(sum(total_runs), 0) AS BIGINT) AS runs,
+         count(*) FILTER (WHERE json_extract(delivery_json, '$.extras.wides') IS NULL
+                            AND json_extract(delivery_json, '$.extras.noballs') IS NULL) AS legal_deliveries
+  FROM ({_DELIVERIES}) GROUP BY match_id, innings, batting_team
+)
+SELECT match_id, innings, batting_team, runs, legal_deliveries,
+       CASE WHEN legal_deliveries > 0 THEN 6.0 * runs / legal_deliveries END AS run_rate,
+       CASE WHEN innings = 1 THEN max(CASE WHEN innings = 0 THEN runs END) OVER (PARTITION BY match_id) + 1 END
+         AS target
+FROM i
+"""

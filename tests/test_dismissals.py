@@ -93,3 +93,30 @@ def test_partnerships(spark, sf_small, documents):
         for r in jobs.partnerships(spark, sf_small).collect()
     }
     assert got == expected
+
+
+def test_innings_run_rate(spark, sf_small, documents):
+    expected = {}
+    for match_id, doc in documents.items():
+        totals = []
+        for i, inn in enumerate(doc["innings"]):
+            runs = legal = seen = 0
+            for over in inn.get("overs") or []:
+                for d in (over or {}).get("deliveries") or []:
+                    d = d or {}
+                    seen += 1
+                    runs += (d.get("runs") or {}).get("total") or 0
+                    extras = d.get("extras") or {}
+                    legal += 0 if ("wides" in extras or "noballs" in extras) else 1
+            totals.append((i, inn.get("team"), runs, legal, seen))
+        first = next((runs for i, _, runs, _, seen in totals if i == 0 and seen), None)
+        for i, team, runs, legal, seen in totals:
+            if seen:
+                target = first + 1 if i == 1 and first is not None else None
+                expected[(match_id, i)] = (team, runs, legal, 6.0 * runs / legal if legal else None, target)
+    got = {(r["match_id"], r["innings"]): (r["batting_team"], r["runs"], r["legal_deliveries"], r["run_rate"], r["target"])
+           for r in jobs.innings_run_rate(spark, sf_small).collect()}
+    assert set(got) == set(expected)
+    for key, (team, runs, legal, rate, target) in expected.items():
+        assert got[key][:3] == (team, runs, legal) and got[key][4] == target
+        assert got[key][3] == pytest.approx(rate) if rate is not None else got[key][3] is None
