@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -46,6 +45,3 @@ def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
     if part:
         yield start, part
 
-
-def sha256_hex(value: bytes) -> str:
-    return hashlib.sha256(value).hexdigest()
