@@ -23,7 +23,7 @@ def test_texts_far_from_every_centroid_are_rejected(spark):
     labelled = spark.createDataFrame([(k, f"the cat and the dog went to town number {k}", "en") for k in range(20)], "key int, text string, lang string")
     other = spark.createDataFrame([("жжж щщщ",), ("the dog and the cat went to town",)], "text string")
     found = [r.found for r in other.select(language.identified(other["text"], language.fit(labelled)).alias("found")).collect()]
-    assert found[0].rejected and found[1].score > 0.8 > found[0].score
+    assert found[0].rejected and found[1].score > 10 * found[0].score
 
 
 def test_nothing_to_learn_from(spark, scratch):

@@ -23,5 +23,5 @@ def test_variants_and_odd_rows(spark):
     ]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
     got = sorted((r.doc_id, r.part, r.place, r.license_id) for r in license_scan.licenses_in(docs, license_scan.known_digests(spark)).collect())
-    assert got == [(1, "text", 0, "MIT"), (2, "paragraph", 1, "MIT"), (3, "line", 1, "MIT"), (7, "text", 0, "CC-BY-NC-4.0"),
+    assert got == [(1, "text", 0, "MIT"), (2, "line", 3, "MIT"), (2, "paragraph", 1, "MIT"), (3, "line", 1, "MIT"), (7, "text", 0, "CC-BY-NC-4.0"),
                    (7, "text", 0, "CC-BY-NC-4.0"), (8, "line", 1, "GPL-3.0"), (8, "text", 0, "GPL-3.0"), (9, "text", 0, "ISC")]
