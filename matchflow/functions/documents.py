@@ -6,10 +6,13 @@ functions stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchflow.schema import CORRUPT_COLUMN, DOCUMENT_SCHEMA, JSON_OPTIONS
+from matchflow.schema import CORRUPT_COLUMN, DOCUMENT_SCHEMA, JSON_OPTIONS, TYPED_TEXT_SCHEMA
 
 # Rejection reasons, in the order the checks run; a document gets the first one that applies.
 REASONS: list[str] = [
@@ -30,9 +33,38 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 INTEGER_TEXT = r"^-?[0-9]+$"
 
 
+def _is(value: Column, *types: str) -> Column:
+    """Whether a JSON value is absent, null or of one of the given types."""
+    return value.isNull() | F.schema_of_variant(value).rlike(f"^({'|'.join(('VOID', *types))})")
+
+
+def _all(values: Column, test: Callable[[Column], Column]) -> Column:
+    return F.coalesce(F.forall(values, test), F.lit(True))
+
+
+def is_one_document(content: Column) -> Column:
+    """Whether the text is one JSON value with text wherever the loader reads text."""
+    wrapped = F.from_json(F.concat(F.lit('{"d":['), content, F.lit('],"e":1}')), TYPED_TEXT_SCHEMA, JSON_OPTIONS)
+
+    def right(found: Column) -> Column:
+        doc = F.get(found["d"], 0)
+        info = doc["info"]
+        text = [info["city"], info["gender"], info["event"]["name"], info["outcome"]["winner"], info["outcome"]["result"]]
+        is_text = lambda value: _is(value, "STRING")
+        players = lambda ball: is_text(ball["batter"]) & is_text(ball["bowler"]) & is_text(ball["non_striker"])
+        innings = lambda i: is_text(i["team"]) & _all(i["overs"], lambda over: _all(over["deliveries"], players))
+        return (
+            found[CORRUPT_COLUMN].isNull() & (F.size(found["d"]) == 1) & (found["e"] == 1)
+            & reduce(Column.__and__, map(is_text, text)) & _is(info["event"]["match_number"], "STRING", "BIGINT", "DECIMAL", "DOUBLE")
+            & _all(info["dates"], is_text) & _all(info["teams"], is_text) & _all(doc["innings"], innings)
+        )
+
+    return F.exists(F.array(wrapped), right)
+
+
 def parse_document(content: Column) -> Column:
-    """Parse document text into the document struct; NULL for empty text."""
-    return F.from_json(content, DOCUMENT_SCHEMA, JSON_OPTIONS)
+    """Parse document text into the document struct; NULL for text that isn't one well-typed document."""
+    return F.when(is_one_document(content), F.from_json(content, DOCUMENT_SCHEMA, JSON_OPTIONS))
 
 
 def _empty(arr: Column) -> Column:

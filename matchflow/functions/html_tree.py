@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from html.parser import HTMLParser
 
+TABLE_TAGS = {"table", "tbody", "thead", "tfoot", "tr", "td", "th", "caption", "html", "body"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 # Start tags that close an open `p` (block-level elements).
@@ -158,6 +159,8 @@ class _TreeBuilder(HTMLParser):
                 return
             if tag in {"li", "td", "th", "tr", "p"} and self.stack[i].tag in {"table", "ul", "ol"}:
                 return
+            if tag not in TABLE_TAGS and self.stack[i].tag in {"td", "th", "table"}:
+                return  # a stray end tag inside a cell closes nothing outside it
 
 
 def parse_html(text: str | None) -> Element:

@@ -20,7 +20,7 @@ def parse_object(text: str | None):
         return None
     try:
         value = json.loads(text, parse_constant=_reject_constant)
-    except ValueError:
+    except (ValueError, RecursionError):  # nested deeper than the parser goes
         return None
     return value if isinstance(value, dict) else None
 

@@ -9,8 +9,8 @@ generation:
 
 Readers take each bucket from its latest committed generation. Nothing is deleted, so a merge
 that stops at any point leaves the table as it was, and the merge becomes visible in the single
-step of writing its commit record. The cost of a merge follows the size of the update, not of
-the table, and applying the same updates twice leaves the table unchanged.
+step of writing its commit record. The number of buckets is fixed when the table is created and kept
+with its commit records. A merge rewrites the buckets that its keys fall into, and applying the same updates twice leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -25,7 +25,10 @@ from matchflow.operators.paths import folder_exists
 BUCKET = "key_bucket"
 GENERATION = "gen"
 GENERATIONS = "_generations"
-GENERATION_SCHEMA = f"{BUCKET} INT, committed_at TIMESTAMP, {GENERATION} STRING"
+GENERATION_SCHEMA = f"{BUCKET} INT, buckets INT, committed_at TIMESTAMP, {GENERATION} STRING"
+#: A new table gets a bucket for about so many of the rows it starts with, and at least `FEWEST_BUCKETS`.
+ROWS_PER_BUCKET = 50_000
+FEWEST_BUCKETS = 64
 
 
 def bucket_of(key: str, buckets: int):
@@ -36,6 +39,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return folder_exists(spark, f"{path.rstrip('/')}/{GENERATIONS}")
 
 
+def _bucket_count(spark: SparkSession, path: str) -> int | None:
+    """The number of buckets of an existing table."""
+    if not _exists(spark, path):
+        return None
+    return spark.read.schema(GENERATION_SCHEMA).parquet(f"{path.rstrip('/')}/{GENERATIONS}").agg(F.max("buckets")).first()[0]
+
+
 def _current_generations(spark: SparkSession, path: str) -> DataFrame:
     """(key_bucket, gen) of the latest committed generation of each bucket: one row per bucket."""
     records = spark.read.schema(GENERATION_SCHEMA).parquet(f"{path.rstrip('/')}/{GENERATIONS}")
@@ -68,14 +78,17 @@ def merge_latest(
     key: str,
     version: str,
     schema: str,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> None:
     """Merge `updates` into the keyed table: per key, only rows of the greatest `version` stay.
 
     `updates` may hold several rows per (key, version) (for example all balls of one match
     version); rows of one key and version replace all rows of that key with a smaller version.
+    `buckets` only counts for a new table.
     """
-    updates = updates.select(*[f.split(" ")[0] for f in _fields(schema)]).withColumn(BUCKET, bucket_of(key, buckets))
+    updates = updates.select(*[f.split(" ")[0] for f in _fields(schema)])
+    buckets = _bucket_count(spark, path) or buckets or max(FEWEST_BUCKETS, updates.count() // ROWS_PER_BUCKET)
+    updates = updates.withColumn(BUCKET, bucket_of(key, buckets))
     touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
     if not touched:
         return
@@ -96,7 +109,7 @@ def merge_latest(
     generation = uuid.uuid4().hex
     merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{path.rstrip('/')}/{GENERATION}={generation}")
     record = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} INT").select(
-        BUCKET, F.current_timestamp().alias("committed_at")
+        BUCKET, F.lit(buckets).alias("buckets"), F.current_timestamp().alias("committed_at")
     )
     record.coalesce(1).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{GENERATIONS}/{GENERATION}={generation}")
 

@@ -3,12 +3,13 @@
 A target table is a Parquet folder on shared storage, laid out one partition per load:
 
     <target>/load=<id>/part-*.parquet      rows written by load <id>
-    <target>/_loads/load=<id>/...          commit record of load <id>: the files it loaded
+    <target>/_files/load=<id>/part-*.parquet   the files that load <id> took
+    <target>/_loads/load=<id>/...          commit record of load <id>: one row
 
 Rows of a load become visible only once its commit record exists; a load that stopped between
 writing rows and committing leaves an uncommitted partition that readers skip, and its files are
-simply loaded again by the next run. Every write of a load overwrites only that load's partition,
-so retrying a load with the same id replaces its earlier attempt instead of adding to it.
+simply loaded again by the next run. Every run has an id of its own (`new_load_id`), so no load ever
+touches the rows or the record of another.
 
 A replacing load is committed with a record that marks it as a replace: readers then see only
 loads committed at or after the latest replace. Nothing is deleted, so a replace that stops
@@ -18,6 +19,8 @@ the single step of writing its commit record.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +30,14 @@ from matchflow.schema import ALL_TEXT_SCHEMA, STORED_NAMES, STORED_SCHEMA
 
 LOAD_COLUMN = "load"
 COMMITS = "_loads"
-COMMIT_SCHEMA = "path STRING, landed_at TIMESTAMP, archive STRING, loaded_at TIMESTAMP, replaces BOOLEAN, load STRING"
+FILES = "_files"
+COMMIT_SCHEMA = "loaded_at TIMESTAMP, replaces BOOLEAN, load STRING"
+FILES_SCHEMA = "path STRING, landed_at TIMESTAMP, archive STRING, load STRING"
+
+
+def new_load_id() -> str:
+    """An id that no other load has."""
+    return uuid.uuid4().hex
 
 
 def _with_load(schema: T.StructType) -> T.StructType:
@@ -45,27 +55,18 @@ def write_load(rows: DataFrame, path: str, load_id: str) -> None:
     )
 
 
-def _commit_rows(spark: SparkSession, files: DataFrame | None, replaces: bool) -> DataFrame:
-    """The commit record: one marker row (path NULL) for the load itself plus one row per file."""
-    marker = spark.createDataFrame([(None, None, None)], "path STRING, landed_at TIMESTAMP, archive STRING")
-    if files is not None:
-        marker = marker.unionByName(files.select("path", "landed_at", "archive"))
-    return (
-        marker.withColumn("loaded_at", F.current_timestamp())
-        .withColumn("replaces", F.lit(replaces))
-        .coalesce(1)
-    )
-
-
 def commit_load(
     spark: SparkSession, target: str, load_id: str, files: DataFrame | None = None, replaces: bool = False
 ) -> None:
     """Record load `load_id` as committed, with the files it loaded (path, landed_at, archive).
 
-    The record is written as one file, so the commit is a single rename. With `replaces`, the
-    load supersedes every load committed before it.
+    The list of files is written first, in as many parts as it has. The commit itself is one row in
+    one file, so it is a single rename. With `replaces`, the load supersedes every earlier one.
     """
-    write_load(_commit_rows(spark, files, replaces), f"{target.rstrip('/')}/{COMMITS}", load_id)
+    if files is not None:
+        write_load(files.select("path", "landed_at", "archive"), f"{target.rstrip('/')}/{FILES}", load_id)
+    record = spark.range(1, numPartitions=1).select(F.current_timestamp().alias("loaded_at"), F.lit(replaces).alias("replaces"))
+    write_load(record, f"{target.rstrip('/')}/{COMMITS}", load_id)
 
 
 def _records(spark: SparkSession, target: str) -> DataFrame:
@@ -73,22 +74,24 @@ def _records(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _visible_ids(spark: SparkSession, target: str) -> DataFrame:
-    """Ids of committed loads that no later replace has superseded.
+    """Ids (and commit times) of committed loads that no later replace has superseded.
 
     The commit log holds one marker per load, so the time of the latest replace is one small
     aggregate, returned as a single value.
     """
-    markers = _records(spark, target).where(F.col("path").isNull())
+    markers = _records(spark, target)
     latest_replace = markers.where(F.coalesce("replaces", F.lit(False))).agg(F.max("loaded_at")).first()[0]
     if latest_replace is not None:
         markers = markers.where(F.col("loaded_at") >= F.lit(latest_replace))
-    return markers.select(LOAD_COLUMN).distinct()
+    return markers.select(LOAD_COLUMN, "loaded_at")
 
 
 def committed_files(spark: SparkSession, target: str) -> DataFrame:
     """Commit records of the loads visible in the target: one row per file loaded, with its load id."""
-    files = _records(spark, target).where(F.col("path").isNotNull())
-    return files.join(_visible_ids(spark, target), LOAD_COLUMN, "left_semi")
+    folder = f"{target.rstrip('/')}/{FILES}"
+    if not folder_exists(spark, folder):
+        return spark.createDataFrame([], f"{FILES_SCHEMA}, loaded_at TIMESTAMP")
+    return spark.read.schema(FILES_SCHEMA).parquet(folder).join(_visible_ids(spark, target), LOAD_COLUMN)
 
 
 def load_log(spark: SparkSession, target: str) -> DataFrame:

@@ -3,11 +3,13 @@
 Each iteration is a join plus a group-by over the edge list; after every iteration the new
 vertex table is checkpointed to the session's checkpoint folder, so lineage stays one step long
 and a lost executor only costs the current step. The driver loop runs once per iteration (the
-graph diameter for components, until convergence for ratings), never once per row.
+logarithm of the longest chain for components, until convergence for ratings), never once per row.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,12 @@ def team_nodes(header: DataFrame) -> DataFrame:
     return teams.where(F.col("team").isNotNull()).distinct()
 
 
-def team_groups(header: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def team_groups(header: DataFrame) -> DataFrame:
     """Connected components of the played-against graph, each named by its least team name.
 
-    Min-label propagation: every team starts labelled with its own name and repeatedly takes the
-    least label among itself and its neighbours until no label changes.
+    Every team starts labelled with its own name. It then takes the least label among itself and its
+    neighbours, and the label that its label's own team has, until no label changes. Taking the label's
+    label doubles the distance covered, so the number of rounds grows with the logarithm of a chain's length.
     """
     spark = header.sparkSession
     checkpoint_dir(spark)
@@ -34,24 +37,19 @@ def team_groups(header: DataFrame, max_iterations: int = 1000) -> DataFrame:
     edges = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     edges = edges.where(F.col("src") != F.col("dst")).checkpoint()
     labels = team_nodes(header).select("team", F.col("team").alias("label")).checkpoint()
-    for _ in range(max_iterations):
+    changed = True
+    while changed:
         offered = edges.join(labels, edges.src == labels.team).select(
             F.col("dst").alias("team"), F.col("label").alias("offer")
         )
         best = offered.groupBy("team").agg(F.min("offer").alias("offer"))
-        updated = (
-            labels.join(best, "team", "left")
-            .select(
-                "team",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                F.col("label").alias("previous"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("previous")).limit(1).count()
+        nearer = labels.join(best, "team", "left").select(
+            "team", F.least("label", F.coalesce("offer", "label")).alias("nearer"), F.col("label").alias("previous")
+        ).checkpoint()
+        of_label = nearer.select(F.col("team").alias("nearer"), F.col("nearer").alias("label"))
+        updated = nearer.join(of_label, "nearer").select("team", "label", "previous").checkpoint()
+        changed = updated.where(F.col("label") != F.col("previous")).limit(1).count() > 0
         labels = updated.select("team", "label")
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("team", F.col("label").alias("group_name"), "group_size")
 
@@ -75,7 +73,6 @@ def team_ratings(
     header: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 1000,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank of teams over loser → winner edges: wins over strong teams weigh more.
@@ -101,7 +98,7 @@ def team_ratings(
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     edges = edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")).checkpoint()
     ranks = nodes.select("team", F.lit(1.0 / n).alias("rating")).checkpoint()
-    for iteration in range(1, max_iterations + 1):
+    for iteration in itertools.count(1):
         received = (
             edges.join(ranks.select(F.col("team").alias("src"), "rating"), "src")
             .groupBy("dst")

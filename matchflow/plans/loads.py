@@ -19,21 +19,6 @@ from matchflow.sources import archives as archive_source
 from matchflow.sources.landing import arrivals, current_files
 
 
-def load_id_for(files: DataFrame, *identity) -> str:
-    """A load id determined by the set of files loaded: their count and an order-free hash of
-    their identity columns (default path and landed_at).
-
-    A load that is retried over the same files gets the same id, so its writes replace the
-    earlier attempt's.
-    """
-    identity = identity or (F.col("path"), F.col("landed_at"))
-    row = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.bit_xor(F.xxhash64(*identity)), F.lit(0)).alias("h"),
-    ).first()
-    return f"{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
 def parsed_for_load(files: DataFrame) -> DataFrame:
     """Parsed documents kept for both outputs of a load (rows and rejects).
 
@@ -70,7 +55,7 @@ def _load_files(
 def landing_to_table(spark: SparkSession, listing: DataFrame, target: str, rejects_path: str) -> str:
     """Load every current landed file into the target table (appending); returns the load id."""
     files = current_files(listing)
-    load_id = load_id_for(files)
+    load_id = sinks.new_load_id()
     sinks.create_table(spark, target)
     _load_files(spark, files, target, rejects_path, load_id, replace=False)
     return load_id
@@ -79,7 +64,7 @@ def landing_to_table(spark: SparkSession, listing: DataFrame, target: str, rejec
 def reload_replace(spark: SparkSession, listing: DataFrame, target: str, rejects_path: str) -> str:
     """Rebuild the target table from the landing folder, replacing every earlier load."""
     files = current_files(listing)
-    load_id = load_id_for(files)
+    load_id = sinks.new_load_id()
     _load_files(spark, files, target, rejects_path, load_id, replace=True)
     return load_id
 
@@ -110,7 +95,7 @@ def incremental_load(spark: SparkSession, listing: DataFrame, load_log: DataFram
     # per file and goes to the shared checkpoint folder, so a lost executor cannot change it.
     checkpoint_dir(spark)
     loaded = files.select("path", "landed_at", "archive").checkpoint()
-    load_id = load_id_for(loaded)
+    load_id = sinks.new_load_id()
     files = current_files(listing).join(loaded.select("path", "landed_at"), ["path", "landed_at"], "left_semi")
     sinks.create_table(spark, target)
     _load_files(spark, files, target, rejects_path, load_id, replace=False, loaded=loaded)
@@ -156,7 +141,7 @@ def archive_to_table(spark: SparkSession, archives: DataFrame, target: str, reje
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad_archives = archive_source.unreadable(unpacked)
-        load_id = "archives-" + load_id_for(members, F.col("path"), F.col("archive"), F.xxhash64("content"))
+        load_id = sinks.new_load_id()
         parsed = parsed_for_load(members)
         try:
             rows = flatten.ball_by_ball(parsed.where(F.col("reason").isNull()))
@@ -202,7 +187,7 @@ def version_rows(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def upsert_revised_matches(
-    spark: SparkSession, listing: DataFrame, table_path: str, rejects_path: str, buckets: int = 64
+    spark: SparkSession, listing: DataFrame, table_path: str, rejects_path: str, buckets: int | None = None
 ) -> None:
     """Merge each newly landed valid version of a match into the keyed typed table by match_id.
 
@@ -210,7 +195,7 @@ def upsert_revised_matches(
     and the merged rows are all computed from that cache.
     """
     versions = arrivals(listing)
-    load_id = load_id_for(versions)
+    load_id = sinks.new_load_id()
     parsed = parsed_for_load(versions)
     try:
         rows, rejected = version_rows(parsed)

@@ -39,8 +39,21 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowComments": "false",
     "allowUnquotedFieldNames": "false",
+    "allowNonNumericNumbers": "false",
 }
 
+# The text fields of a document once more, kept with their JSON types. Reading a field as STRING also
+# takes numbers and objects, so the types are checked on this copy. The document is the only element
+# of `d` and `e` follows it, which no text with more than one JSON value in it gives.
+TYPED_TEXT_SCHEMA = f"""
+d ARRAY<STRUCT<info: STRUCT<
+  dates: ARRAY<VARIANT>, city: VARIANT, event: STRUCT<name: VARIANT, match_number: VARIANT>, gender: VARIANT,
+  outcome: STRUCT<winner: VARIANT, result: VARIANT>, teams: ARRAY<VARIANT>>,
+ innings: ARRAY<STRUCT<team: VARIANT, overs: ARRAY<STRUCT<deliveries: ARRAY<STRUCT<
+  batter: VARIANT, bowler: VARIANT, non_striker: VARIANT>>>>>>>>,
+e INT, {CORRUPT_COLUMN} STRING
+"""
+
 # The 16 columns of the stored ball table, in stored order, with their stored types.
 STORED_COLUMNS: list[tuple[str, T.DataType]] = [
     ("overs", T.LongType()),

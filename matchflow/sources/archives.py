@@ -9,7 +9,9 @@ is spread over the cluster by ordinary shuffles.
 from __future__ import annotations
 
 import io
+import lzma
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,7 +29,7 @@ _BATCH_BYTES = 64 * 1024 * 1024
 _BATCH_ROWS = 1024
 
 # A member the loader reads: directly in the archive root, ending in lower-case `.json`.
-JSON_MEMBER = r"^[^/]+\.json$"
+JSON_MEMBER = r"^[^/]*\.json\z"
 
 
 def read_downloads_folder(spark: SparkSession, folder: str, glob: str = "*.zip") -> DataFrame:
@@ -89,7 +91,7 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 try:
                     content = archive.read(info)
                     add(path, info.filename, len(content), content, None)
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError) as exc:
+                except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, ValueError, EOFError, RuntimeError) as exc:
                     add(path, info.filename, None, None, f"malformed_archive: {type(exc).__name__}")
                 if held >= _BATCH_BYTES or len(rows["archive"]) >= _BATCH_ROWS:
                     yield flush()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A file the loader reads lies directly in `landing/` and ends in lower-case `.json`; the name
 # without that suffix is the match id. Upper-case `.JSON`, `.json.part` and subfolders do not match.
-CANDIDATE_PATTERN = r"^landing/([^/]+)\.json$"
+CANDIDATE_PATTERN = r"^landing/([^/]*)\.json\z"
 
 
 def read_landing_folder(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:

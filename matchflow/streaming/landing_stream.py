@@ -49,19 +49,28 @@ def _run(writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of this checkpoint; a restart keeps it."""
+    return spark.read.schema("id STRING").json(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+
+
 def ingest_on_arrival(stream: DataFrame, target: str, rejects_path: str, checkpoint: str) -> StreamingQuery:
-    """Validate and flatten every arrival on its own; append its rows and rejects per batch."""
+    """Validate and flatten every arrival on its own; append its rows and rejects per batch.
+
+    A batch's load id names the stream and the batch: a replayed batch replaces its own earlier
+    attempt, and several streams can feed one table.
+    """
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        load_id = f"stream-{epoch_id:010d}"
-        parsed = parse_files(batch).persist()
+        load_id = f"stream-{stream_id(spark, checkpoint)}-{epoch_id:010d}"
+        parsed = parse_files(batch).drop("content").persist()
         try:
             rows = flatten.ball_by_ball(parsed.where(F.col("reason").isNull()))
             sinks.write_rejects(parsed.where(F.col("reason").isNotNull()), rejects_path, load_id)
             sinks.create_table(spark, target)
             sinks.write_load(rows, target, load_id)
-            sinks.commit_load(spark, target, load_id, batch.select("path", "landed_at", "archive"))
+            sinks.commit_load(spark, target, load_id, parsed.select("path", "landed_at", "archive"))
         finally:
             parsed.unpersist()
 
@@ -100,7 +109,7 @@ def rejects_by_hour(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQ
 TEAM_STATE_SCHEMA = "path STRING, landed_at TIMESTAMP, match_id STRING, batting_team STRING, runs BIGINT"
 
 
-def team_runs(stream: DataFrame, state_path: str, checkpoint: str, buckets: int = 64) -> StreamingQuery:
+def team_runs(stream: DataFrame, state_path: str, checkpoint: str, buckets: int | None = None) -> StreamingQuery:
     """Keep per-path team run contributions of the newest landing of each path.
 
     Each arrival contributes its runs per batting team (nothing if it is invalid) plus one marker
@@ -111,7 +120,7 @@ def team_runs(stream: DataFrame, state_path: str, checkpoint: str, buckets: int
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_files(batch)
+        parsed = parse_files(batch).drop("content").persist()
         valid = parsed.where(F.col("reason").isNull())
         balls = flatten.deliveries(valid, all_innings=True, carry=("path", "landed_at"))
         runs = (
@@ -119,11 +128,14 @@ def team_runs(stream: DataFrame, state_path: str, checkpoint: str, buckets: int
             .groupBy("path", "landed_at", "match_id", "batting_team")
             .agg(F.coalesce(F.sum("total_runs"), F.lit(0)).cast("bigint").alias("runs"))
         )
-        markers = batch.select(
+        markers = parsed.select(
             "path", "landed_at", "match_id", F.lit(None).cast("string").alias("batting_team"),
             F.lit(None).cast("bigint").alias("runs"),
         )
-        keyed.merge_latest(spark, runs.unionByName(markers), state_path, "path", "landed_at", TEAM_STATE_SCHEMA, buckets)
+        try:
+            keyed.merge_latest(spark, runs.unionByName(markers), state_path, "path", "landed_at", TEAM_STATE_SCHEMA, buckets)
+        finally:
+            parsed.unpersist()
 
     return _run(stream_arrivals(stream).writeStream.foreachBatch(merge_batch), checkpoint)
 

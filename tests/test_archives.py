@@ -106,3 +106,16 @@ def test_downloads_folder_reader(spark, scratch, archives):
     got = {r["member"]: bytes(r["content"]) for r in src.merge_archives(folder).collect()}
     want = {r["member"]: bytes(r["content"]) for r in src.merge_archives(archives).collect()}
     assert got["1.json"] == want["1.json"] and set(got) == set(want)
+
+
+def test_damaged_member_leaves_the_others(spark):
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("1.json", "a" * 5000)
+        zf.writestr("2.json", TWO)
+    # Deliberately corrupted for the test: the first member's compressed bytes are overwritten.
+    data = bytearray(out.getvalue())
+    data[36:44] = b"\xff" * 8
+    table = spark.createDataFrame([("downloads/b1/odis_female_json.zip", bytes(data))], "path STRING, content BINARY")
+    got = {r["member"]: r["error"] for r in src.unpack(table).collect()}
+    assert got["2.json"] is None and got["1.json"].startswith("malformed_archive")

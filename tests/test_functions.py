@@ -48,3 +48,23 @@ def test_canonical_names(spark):
     df = spark.createDataFrame([(" José Ñúñez ",), (decomposed,), ("JOSÉ ÑÚÑEZ",), (None,)], "n STRING")
     got = [r[0] for r in df.select(canonical_name("n")).collect()]
     assert got == ["josé ñúñez", "josé ñúñez", "josé ñúñez", None]
+
+
+def test_very_deep_json_is_skipped():
+    from matchflow.functions.json_shape import parse_object
+
+    assert parse_object('{"a":' * 200_000 + "1" + "}" * 200_000) is None
+
+
+def test_stray_end_tag_in_a_cell_keeps_the_table():
+    from matchflow.functions.html_tree import parse_html
+
+    def cells(element):
+        return (element.tag == "td") + sum(cells(child) for child in element.children)
+
+    def depth(element, tag):
+        return element.tag == tag or any(depth(child, tag) for child in element.children)
+
+    root = parse_html("<div><table><tr><td>a</div></td><td>b</td></tr></table></div>")
+    table = next(e for e in root.children[0].children if e.tag == "table") if root.children[0].tag == "div" else root
+    assert cells(table) == 2 and depth(table, "td")

@@ -42,12 +42,28 @@ def test_append_keeps_earlier_rows_and_adds_every_ball(spark, scratch, files, ex
     assert rejects == {k: v for k, v in EXPECTED_REASONS.items() if v}
 
 
-def test_retried_load_replaces_its_own_attempt(spark, scratch, files, expected_rows):
+def test_every_load_adds_its_rows(spark, scratch, files, expected_rows):
     target = os.path.join(scratch, "balls")
     first = loads.landing_to_table(spark, files, target, target + "-rejects")
     second = loads.landing_to_table(spark, files, target, target + "-rejects")
-    assert first == second
-    assert_same_rows(sinks.read_table(spark, target).collect(), expected_rows)
+    assert first != second
+    assert_same_rows(sinks.read_table(spark, target).collect(), expected_rows + expected_rows)
+
+
+def test_append_after_a_replace_never_revives_replaced_rows(spark, scratch, files, expected_rows):
+    target = os.path.join(scratch, "balls")
+    sinks.append(spark, _earlier(spark), target, "earlier")
+    loads.reload_replace(spark, files, target, target + "-rejects")
+    loads.landing_to_table(spark, files, target, target + "-rejects")
+    assert_same_rows(sinks.read_table(spark, target).collect(), expected_rows + expected_rows)
+
+
+def test_keyed_table_keeps_its_bucket_count(spark, scratch, files):
+    table = os.path.join(scratch, "keyed")
+    loads.upsert_revised_matches(spark, files, table, table + "-rejects", buckets=8)
+    before = loads.read_upserted(spark, table).collect()
+    loads.upsert_revised_matches(spark, files, table, table + "-rejects", buckets=3)
+    assert_same_rows(loads.read_upserted(spark, table).collect(), before)
 
 
 def test_create_if_missing_gives_empty_table(spark, scratch):

@@ -127,3 +127,12 @@ def test_hourly_watermark_drops_late_files_and_emits_closed_hours(spark, scratch
     # watermark reached 10:05, still counts; the 07:00 landing, read a batch later, is dropped. The
     # final watermark (15:00 minus 2 hours) closes the hours up to 13:00; the 15:00 hour stays open.
     assert got == {(6, 1), (10, 2), (11, 1), (12, 1)}
+
+
+def test_two_streams_feed_one_table(spark, scratch):
+    source, target = os.path.join(scratch, "in"), os.path.join(scratch, "balls")
+    df = _stage(spark, source, landing_rows(), slices=1)
+    expected = flatten.ball_by_ball(valid_documents(arrivals(df))).collect()
+    for checkpoint in ("one", "two"):
+        ls.ingest_on_arrival(ls.landing_stream(spark, source), target, target + "-rejects", os.path.join(scratch, checkpoint))
+    assert_same_rows(sinks.read_table(spark, target).collect(), expected + expected)

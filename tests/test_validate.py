@@ -82,3 +82,29 @@ def test_hot_path_landing_many_times(spark):
     assert '"C119"' in rows["landing/7000000.json"]["content"]
     plan = plan_text(current)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def _changed(old, new):
+    from cases import BASE
+    from helpers import dumps
+
+    text = dumps(BASE)
+    assert old in text
+    return text.replace(old, new, 1)
+
+
+def test_texts_that_are_not_one_well_typed_document(spark):
+    from cases import BASE
+    from helpers import dumps
+    from matchflow.operators.validate import parse_files
+
+    good = dumps(BASE)
+    batter, city, gender = (f'"{key}": ' if f'"{key}": ' in good else f'"{key}":' for key in ("batter", "city", "gender"))
+    # All texts are made up: valid documents, and the same with one fault each.
+    bad = [good + " tail", good + good, good + ',{"a": 1}', "[" + good + "]", good[:-1] + ', "unread": NaN}', _changed(gender, gender + "5, \"x\": "),
+           _changed(city, city + "{}, \"x\": "), _changed(batter + '"', batter + '7, "x": "'), _changed('"dates"', '"dates": [20240101], "x"'), "5", '"text"', " ", "\ufeff" + good]
+    fine = [good, " " + good + "\n", _changed(city, city + 'null, "x": ')]
+    rows = spark.createDataFrame(list(enumerate(fine + bad)), "match_id INT, content STRING")
+    got = {r["match_id"]: r["reason"] for r in parse_files(rows).collect()}
+    assert [got[k] for k in range(len(fine))] == [None] * len(fine)
+    assert [got[k + len(fine)] for k in range(len(bad))] == ["malformed_json"] * len(bad)
