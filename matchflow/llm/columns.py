@@ -8,8 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.checkpoints import work_path
+from matchflow.deploy import ensure_on_executors
 
 SLICE_BYTES = 4 << 20
+#: Texts can be long, so fewer of them go to Python at a time than Spark's defaults allow.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
+
+
+def ready_for_texts(spark: SparkSession) -> None:
+    """Make this package known to the executors, and keep the batches of text sent to Python small."""
+    ensure_on_executors(spark)
+    for name, value in BATCH_SETTINGS.items():
+        spark.conf.set(name, value)
 
 
 def free_name(frame: DataFrame, base: str) -> str:

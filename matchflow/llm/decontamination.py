@@ -16,8 +16,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.deploy import ensure_on_executors
-from matchflow.llm.columns import byte_slices, free_name
+from matchflow.llm.columns import byte_slices, free_name, ready_for_texts
 from matchflow.llm.fm_index import FMIndex
 from matchflow.sources.tables import read_table
 
@@ -124,7 +123,7 @@ def benchmark_found(text: Column, benchmark: DataFrame) -> Column:
     has none. A null id still marks words but isn't listed. Null texts have no words.
     """
     spark = benchmark.sparkSession
-    ensure_on_executors(spark)
+    ready_for_texts(spark)
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = math.ceil(size / BLOCK_BYTES) or 1

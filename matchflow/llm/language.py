@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.deploy import ensure_on_executors
-from matchflow.llm.columns import byte_slices, stored
+from matchflow.llm.columns import byte_slices, ready_for_texts, stored
 from matchflow.sources.tables import read_table
 
 BUCKETS = 4096
@@ -148,7 +147,7 @@ def identified(text: Column, centroids: Centroids | None) -> Column:
 
 def language_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every text of `documents`, learned from the two thirds that aren't held out."""
-    ensure_on_executors(spark)
+    ready_for_texts(spark)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     documents = read_table(spark, tables, "documents")
     centroids = fit(documents.filter(~held_out).select(F.col("doc_id").alias("key"), "text", "lang"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.deploy import ensure_on_executors
+from matchflow.llm.columns import ready_for_texts
 from matchflow.sources.tables import read_table
 
 #: Paths that score below this share of the best path are no prose.
@@ -159,6 +159,6 @@ def extracted(html: Column) -> Column:
 
 def main_text_of_pages(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every row of `pages`."""
-    ensure_on_executors(spark)
+    ready_for_texts(spark)
     rows = read_table(spark, tables, "pages").select("page_id", "url", extracted(F.col("html")).alias("text"))
     return rows.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.deploy import ensure_on_executors
-from matchflow.llm.columns import stored
+from matchflow.llm.columns import ready_for_texts, stored
 from matchflow.llm.shingles import REGISTERS, likely_similar, mixed, registers, shingle_set
 from matchflow.sources.tables import read_table
 
@@ -174,7 +173,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     component_id is the smallest doc_id that links lead to. Texts without words link with nothing. Rows
     that repeat a doc_id count as one document; a row without doc_id stays alone.
     """
-    ensure_on_executors(documents.sparkSession)
+    ready_for_texts(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     sketches = stored(texts.select("doc_id", F.arrow_udf(sketch_texts, SKETCH)("text").alias("s")).select("doc_id", "s.*"), "sketches")
     usable = sketches.filter("n_shingles > 0 and doc_id is not null")

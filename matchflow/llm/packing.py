@@ -12,8 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.deploy import ensure_on_executors
-from matchflow.llm.columns import stored
+from matchflow.llm.columns import ready_for_texts, stored
 from matchflow.sources.tables import read_table
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -90,7 +89,7 @@ def packed(items: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     pieces = stored(items.select("doc_id", "n_tokens", F.posexplode(starts).alias("piece", "start")).select(
         "doc_id", F.col("piece").cast("bigint").alias("piece"), "start", F.least(F.col("n_tokens") - F.col("start"), F.lit(longest)).alias("n_tokens")), "pieces")
     groups = pieces.count() // GROUP_PIECES + 1
-    ensure_on_executors(spark)
+    ready_for_texts(spark)
 
     def pack_group(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("piece", "ascending")])

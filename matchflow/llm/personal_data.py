@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.deploy import ensure_on_executors
 from matchflow.llm import semi_markov
-from matchflow.llm.columns import free_name
+from matchflow.llm.columns import free_name, ready_for_texts
 from matchflow.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -240,7 +239,7 @@ def redacted(text: Column) -> Column:
 
 def redact_documents(documents: DataFrame) -> DataFrame:
     """`documents` without the personal data in `text`. A column n_chars follows the new length."""
-    ensure_on_executors(documents.sparkSession)
+    ready_for_texts(documents.sparkSession)
     new = free_name(documents, "redacted")
     rows = documents.withColumn(new, redacted(F.col("text")))
     changed = {"text": F.col(new)}
@@ -260,7 +259,7 @@ def _joined(spans: Column) -> Column:
 def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     """Where every text of `documents` holds personal data: counts and digest of the strict spans, and
     all spans as kind:start:end."""
-    ensure_on_executors(spark)
+    ready_for_texts(spark)
     rows = read_table(spark, tables, "documents").select("doc_id", personal_data(F.col("text")).alias("found"))
     count = lambda kind: F.size(F.filter("found.strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return rows.select("doc_id", *map(count, KINDS), F.sha2(_joined(F.col("found.strict")), 256).alias("base_sha256"),

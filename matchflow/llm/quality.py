@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.deploy import ensure_on_executors
-from matchflow.llm.columns import free_name, stored
+from matchflow.llm.columns import free_name, ready_for_texts, stored
 from matchflow.sources.tables import read_table
 
 WINDOW_WORDS = 8
@@ -71,8 +70,11 @@ def measure_texts(texts: pa.Array) -> pa.Array:
 
 
 def measured(text: Column) -> Column:
-    """A struct of `MEASURES` for each text; all zero for a null or empty one."""
-    return F.arrow_udf(measure_texts, f"struct<{MEASURES.replace(' bigint', ':bigint')}>")(text)
+    """A struct of `MEASURES` for each text; all zero for a null or empty one.
+
+    Declared nondeterministic, so that Spark doesn't measure again in every filter on the result.
+    """
+    return F.arrow_udf(measure_texts, f"struct<{MEASURES.replace(' bigint', ':bigint')}>").asNondeterministic()(text)
 
 
 def _shares(at: str) -> dict[str, Column]:
@@ -135,7 +137,7 @@ def keep_good(documents: DataFrame) -> DataFrame:
     Null and empty texts fail. Null languages and sources form groups of their own. Repeated rows
     are judged alike.
     """
-    ensure_on_executors(documents.sparkSession)
+    ready_for_texts(documents.sparkSession)
     limits = stored(thresholds(stored(
         documents.select("lang", "source", measured(F.col("text")).alias("m")), "quality-measures")), "quality-limits")
     measures = free_name(documents, "measures")
@@ -146,7 +148,7 @@ def keep_good(documents: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """The verdict on every text of `documents`, with the measures behind it."""
-    ensure_on_executors(spark)
+    ready_for_texts(spark)
     measures = stored(read_table(spark, tables, "documents").select(
         "doc_id", "lang", "source", measured(F.col("text")).alias("m")), "quality-measures")
     verdicts = with_verdict(measures, "m", stored(thresholds(measures), "quality-limits"), "kept")

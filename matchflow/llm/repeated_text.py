@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.deploy import ensure_on_executors
-from matchflow.llm.columns import stored
+from matchflow.llm.columns import ready_for_texts, stored
 from matchflow.llm.near_duplicates import in_blocks, whole_groups
 from matchflow.llm.shingles import mixed
 from matchflow.llm.suffix_order import MOST_SYMBOLS, repeated_starts
@@ -113,7 +112,7 @@ def search_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Spans (doc_id, start, end; in bytes, overlapping) of `documents` (doc_id, text) that some string
     of `REPEAT_BYTES` covers which also starts elsewhere. doc_id must be unique and not null."""
-    ensure_on_executors(documents.sparkSession)
+    ready_for_texts(documents.sparkSession)
     raw = documents.select("doc_id", F.explode(F.arrow_udf(find_anchors, ANCHORS)("text")).alias("a")).select("doc_id", "a.*")
     again = raw.groupBy("anchor").count().filter("count > 1").select("anchor")
     found = stored(raw.join(again, "anchor", "left_semi"), "anchors")
