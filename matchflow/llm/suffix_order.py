@@ -23,7 +23,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     ones = np.arange(1, n + (n % 3 == 1), 3)  # one past the end where that keeps both halves apart
     sample = np.concatenate([ones, np.arange(2, n, 3)])
     triples = (text[sample] * size + text[sample + 1]) * size + text[sample + 2]
-    order = np.argsort(triples, kind="stable")
+    order = np.argsort(triples)
     names = np.empty(len(sample), np.int64)
     names[order] = 1 + np.cumsum(np.diff(triples[order], prepend=triples[order[0]]) != 0)
     if names.max() < len(sample):
@@ -35,7 +35,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     rest = np.arange(0, n, 3)
     by_next = lambda at: text[at] * (n + 3) + rank[at + 1]
     by_second = lambda at: (text[at] * size + text[at + 1]) * (n + 3) + rank[at + 2]
-    rest = rest[np.argsort(by_next(rest), kind="stable")]
+    rest = rest[np.argsort(by_next(rest))]
     first, second = sample[sample % 3 == 1], sample[sample % 3 == 2]
     place = np.arange(len(rest)) + np.searchsorted(by_next(first), by_next(rest)) + np.searchsorted(by_second(second), by_second(rest))
     merged = np.empty(n, np.int64)
