@@ -1,8 +1,8 @@
 """Removing long strings of bytes that occur more than once in the corpus.
 
 Sorting every suffix of a corpus at once would move each byte many times over. Most suffixes can't
-matter, and a rule on content finds those that can: within any `REPEAT_BYTES` bytes, the 64-byte piece
-with the smallest hash is an anchor, so equal strings have equal anchors at equal offsets.
+matter, and a rule on content finds those that can: the anchor of a string of `REPEAT_BYTES` bytes is its
+64-byte piece with the smallest hash, so equal strings have equal anchors at equal offsets.
 
 1. Anchors that occur once are dropped, with all strings around them.
 2. Where the whole surroundings of an anchor occur again, every string there repeats.
@@ -24,29 +24,36 @@ from pyspark.sql import functions as F
 from matchflow.llm.columns import ready_for_texts, stored
 from matchflow.llm.near_duplicates import in_blocks, whole_groups
 from matchflow.llm.shingles import mixed
-from matchflow.llm.suffix_order import MOST_SYMBOLS, repeated_starts
+from matchflow.llm.suffix_order import repeated_starts
 from matchflow.sources.tables import read_table
 
 REPEAT_BYTES = 200
 PIECE_BYTES = 64
 SURROUNDINGS_BLOCK = 1024
+#: Small anchors are searched together up to this many bytes, which a processor's cache holds.
+SEARCH_BYTES = 1 << 16
 
 ANCHORS = "array<struct<anchor:bigint,around:bigint,start:int,end:int>>"
 _RATE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
-    """Smallest or largest of each `width` neighbouring values."""
-    padded = np.concatenate([values, np.full(-len(values) % width, fill, np.uint64)]).reshape(-1, width)
-    from_left = pick.accumulate(padded, axis=1).ravel()
-    from_right = pick.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
+def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of each `width` neighbouring values."""
+    padded = np.concatenate([values, np.full(-len(values) % width, np.iinfo(np.uint64).max)]).reshape(-1, width)
+    from_left = np.minimum.accumulate(padded, axis=1).ravel()
+    from_right = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
     count = len(values) - width + 1
-    return pick(from_right[:count], from_left[width - 1 : width - 1 + count])
+    return np.minimum(from_right[:count], from_left[width - 1 : width - 1 + count])
 
 
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each anchor and of its surroundings, and where the surroundings start and end."""
+    """Hash of each anchor and of its surroundings, and where the surroundings start and end.
+
+    The surroundings are all strings of `REPEAT_BYTES` bytes that have this anchor, so every such string
+    of the text lies in the surroundings of exactly one anchor.
+    """
     n = len(text)
     if n < REPEAT_BYTES:
         return (np.zeros(0, np.int64),) * 4
@@ -55,11 +62,12 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(data) * powers[:n])])
     back = np.cumprod(np.full(n + 1, _INVERSE))
     hashes = mixed((sums[PIECE_BYTES:] - sums[:-PIECE_BYTES]) * back[: n - PIECE_BYTES + 1])
-    width = REPEAT_BYTES - PIECE_BYTES + 1
-    least = _sliding(hashes, width, np.minimum, np.iinfo(np.uint64).max)
-    edge = np.zeros(width - 1, np.uint64)
-    at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum, 0) == hashes)
-    start, end = np.maximum(at + PIECE_BYTES - REPEAT_BYTES, 0), np.minimum(at + REPEAT_BYTES, n)
+    # The low half holds the position, so the first of equal pieces is the smallest.
+    placed = hashes & _HIGH | np.arange(len(hashes), dtype=np.uint64)
+    anchor = (_sliding_least(placed, REPEAT_BYTES - PIECE_BYTES + 1) & ~_HIGH).astype(np.int64)
+    start = np.flatnonzero(np.diff(anchor, prepend=-1))
+    end = np.append(start[1:], len(anchor)) - 1 + REPEAT_BYTES
+    at = anchor[start]
     around = mixed((sums[end] - sums[start]) * back[start]) + mixed(((at - start) * 1024 + end - at).astype(np.uint64))
     return hashes[at].view(np.int64), around.view(np.int64), start, end
 
@@ -100,7 +108,7 @@ def search_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     waiting, size = [], 0
     for table in whole_groups(batches, ["anchor", "block_a", "block_b"]):
         more = table["bytes"].nbytes + len(table)
-        if waiting and size + more > MOST_SYMBOLS // 2:
+        if waiting and size + more > SEARCH_BYTES:
             yield _search(waiting)
             waiting, size = [], 0
         waiting.append(table)

@@ -8,6 +8,15 @@ import numpy as np
 MOST_SYMBOLS = 2_000_000
 
 
+def sorted_places(keys: np.ndarray, bound: int) -> np.ndarray:
+    """Places of `keys` (each below `bound`) in ascending order. Where a key and its place fit into one
+    number, sorting those numbers is several times faster than sorting places by key."""
+    bits = len(keys).bit_length()
+    if bound << bits >= 1 << 63:
+        return np.argsort(keys)
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Start positions of the suffixes of `symbols` (each 1 up to `MOST_SYMBOLS`), sorted.
 
@@ -23,7 +32,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     ones = np.arange(1, n + (n % 3 == 1), 3)  # one past the end where that keeps both halves apart
     sample = np.concatenate([ones, np.arange(2, n, 3)])
     triples = (text[sample] * size + text[sample + 1]) * size + text[sample + 2]
-    order = np.argsort(triples)
+    order = sorted_places(triples, size**3)
     names = np.empty(len(sample), np.int64)
     names[order] = 1 + np.cumsum(np.diff(triples[order], prepend=triples[order[0]]) != 0)
     if names.max() < len(sample):
@@ -35,7 +44,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     rest = np.arange(0, n, 3)
     by_next = lambda at: text[at] * (n + 3) + rank[at + 1]
     by_second = lambda at: (text[at] * size + text[at + 1]) * (n + 3) + rank[at + 2]
-    rest = rest[np.argsort(by_next(rest))]
+    rest = rest[sorted_places(by_next(rest), size * (n + 3))]
     first, second = sample[sample % 3 == 1], sample[sample % 3 == 2]
     place = np.arange(len(rest)) + np.searchsorted(by_next(first), by_next(rest)) + np.searchsorted(by_second(second), by_second(rest))
     merged = np.empty(n, np.int64)
@@ -54,10 +63,7 @@ def repeated_starts(data: np.ndarray, usable: np.ndarray, identity: np.ndarray,
     """
     order = suffix_order(data.astype(np.int64) + 1)
     order = order[usable[order]]
-    eight = np.zeros(len(data) + length + 8, np.uint64)
-    padded = np.concatenate([data, np.zeros(length + 16, np.uint8)]).astype(np.uint64)
-    for k in range(8):
-        eight |= padded[k : k + len(eight)] << np.uint64(8 * k)
+    eight = np.ndarray(len(data) + length, np.uint64, np.concatenate([data, np.zeros(length + 8, np.uint8)]), strides=(1,))
     alike = np.arange(len(order) - 1) if len(order) else np.zeros(0, np.int64)
     for at in [*range(0, length - 8, 8), length - 8]:
         alike = alike[eight[order[alike] + at] == eight[order[alike + 1] + at]]
