@@ -84,7 +84,7 @@ def find_anchors(texts: pa.Array) -> pa.Array:
 def _runs(positions: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Maximal stretches covered by strings of `length` at sorted distinct `positions`."""
     first = np.flatnonzero(np.diff(positions, prepend=-length - 1) > length)
-    last = np.append(first[1:], len(positions)) - 1
+    last = np.flatnonzero(np.diff(positions, append=np.iinfo(np.int64).max) > length)
     return positions[first], positions[last] + length
 
 

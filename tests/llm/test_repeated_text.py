@@ -46,3 +46,13 @@ def test_spans_match_a_plain_count(spark, scratch, monkeypatch, block):
     texts |= {50: texts[4], 51: texts[4][:700] + "!" + texts[4][700:], 52: texts[4][100:], 53: passages[2] * 2}
     rows = rt.repeated_text(spark, write_documents(spark, scratch, texts)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == plain_result(texts)
+
+
+def test_short_common_passages_stay(spark, scratch):
+    rng = random.Random(1)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = letters(199)
+    texts = {k: letters(300) + "|-"[k] + passage + "+*"[k] + letters(300) for k in range(2)}
+    rows = rt.repeated_text(spark, write_documents(spark, scratch, texts)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == plain_result(texts)
+    assert not any(r.n_removed for r in rows)
