@@ -55,12 +55,12 @@ def band_keys(sketches: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64).ravel()))
 
 
-def in_blocks(rows: DataFrame, group: str, key: str, block: int) -> DataFrame:
+def in_blocks(rows: DataFrame, group: str, key: list[str], block: int) -> DataFrame:
     """`rows` of groups with at least two members, with columns block_a and block_b. Members of a group
     are dealt into blocks of about `block`, and each goes to every pair of blocks that has its own."""
     sizes = rows.groupBy(group).agg(F.count("*").alias("members")).filter("members > 1")
     blocks = F.ceil(F.col("members") / block)
-    dealt = rows.join(sizes, group).withColumn("own", F.pmod(F.xxhash64(key), blocks))
+    dealt = rows.join(sizes, group).withColumn("own", F.pmod(F.xxhash64(*key), blocks))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
     return dealt.withColumns({"block_a": F.least("own", "other"), "block_b": F.greatest("own", "other")}).drop("members", "own", "other")
 
@@ -138,7 +138,7 @@ def _edges(groups: Iterator[pa.Table], confirm: bool) -> Iterator[pa.RecordBatch
 
 def links(rows: DataFrame, group: str, block: int, confirm: bool) -> DataFrame:
     keys = [group, "block_a", "block_b"]
-    dealt = in_blocks(rows, group, "doc_id", block).repartition(*keys).sortWithinPartitions(*keys)
+    dealt = in_blocks(rows, group, ["doc_id"], block).repartition(*keys).sortWithinPartitions(*keys)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _edges(whole_groups(batches, keys), confirm)
@@ -191,10 +191,16 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """`documents` with one row of each group of near-duplicates, the one with the smallest doc_id."""
+    """`documents` with one row of each group of near-duplicates, the one with the smallest doc_id.
+
+    Of rows that repeat both doc_id and text one stays. A row without doc_id always stays.
+    """
     groups = near_duplicate_groups(documents)
-    others = stored(groups.filter("doc_id != component_id").select("doc_id"), "duplicates")
-    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
+    marked = stored(groups.groupBy("doc_id").agg(
+        F.bool_and(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows")).filter("not stays or rows > 1"), "duplicates")
+    single = documents.join(marked, "doc_id", "left_anti").select(*documents.columns)
+    repeated = documents.join(marked.filter("stays"), "doc_id", "left_semi").select(*documents.columns)
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

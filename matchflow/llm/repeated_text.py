@@ -33,6 +33,7 @@ SURROUNDINGS_BLOCK = 1024
 #: Small anchors are searched together up to this many bytes, which a processor's cache holds.
 SEARCH_BYTES = 1 << 16
 
+TEXT_KEY = ["document", "version"]
 ANCHORS = "array<struct<anchor:bigint,around:bigint,start:int,end:int>>"
 _RATE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -96,12 +97,12 @@ def _search(tables: list[pa.Table]) -> pa.RecordBatch:
     data = np.frombuffer(b"".join(part + b"\xff" for part in parts), np.uint8)
     inside = np.arange(len(data)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
     usable = inside + REPEAT_BYTES <= np.repeat(sizes, sizes + 1)
-    ids, document = np.unique(table["doc_id"].to_numpy(), return_inverse=True)
-    place = np.repeat(document * (1 << 32) + table["start"].to_numpy(), sizes + 1) + inside
+    ids, document = np.unique(np.stack([table[name].to_numpy() for name in TEXT_KEY], axis=1), axis=0, return_inverse=True)
+    place = np.repeat(document.ravel() * (1 << 32) + table["start"].to_numpy(), sizes + 1) + inside
     found = np.unique(place[repeated_starts(data, usable, place, REPEAT_BYTES)])
     start, end = _runs(found, REPEAT_BYTES)
     offset = start & 0xFFFFFFFF
-    return pa.record_batch([pa.array(ids[start >> 32]), pa.array(offset), pa.array(offset + end - start)], ["doc_id", "start", "end"])
+    return pa.record_batch([*ids[start >> 32].T.copy(), offset, offset + end - start], [*TEXT_KEY, "start", "end"])
 
 
 def search_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,25 +118,33 @@ def search_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield _search(waiting)
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """Spans (doc_id, start, end; in bytes, overlapping) of `documents` (doc_id, text) that some string
-    of `REPEAT_BYTES` covers which also starts elsewhere. doc_id must be unique and not null."""
-    ready_for_texts(documents.sparkSession)
-    raw = documents.select("doc_id", F.explode(F.arrow_udf(find_anchors, ANCHORS)("text")).alias("a")).select("doc_id", "a.*")
+def with_text_key(documents: DataFrame) -> DataFrame:
+    """doc_id and text of `documents`, with the columns `TEXT_KEY`, which tell texts apart even where rows
+    share a doc_id or have none. Rows equal in both share a key, and all their strings repeat alike."""
+    return documents.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("document"),
+                            F.xxhash64("text", "doc_id").alias("version"))
+
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """Spans (document, version, start, end; in bytes, overlapping) of `texts` (see `with_text_key`) that
+    some string of `REPEAT_BYTES` covers which also starts elsewhere."""
+    ready_for_texts(texts.sparkSession)
+    raw = texts.select(*TEXT_KEY, F.explode(F.arrow_udf(find_anchors, ANCHORS)("text")).alias("a")).select(*TEXT_KEY, "a.*")
     again = raw.groupBy("anchor").count().filter("count > 1").select("anchor")
     found = stored(raw.join(again, "anchor", "left_semi"), "anchors")
-    around = stored(found.groupBy("anchor", "around").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "end")).alias("at")), "surroundings")
-    whole = found.join(around.filter("times > 1").select("anchor", "around"), ["anchor", "around"], "left_semi").select("doc_id", "start", "end")
+    around = stored(found.groupBy("anchor", "around").agg(F.count("*").alias("times"), F.min(F.struct(*TEXT_KEY, "start", "end")).alias("at")), "surroundings")
+    whole = found.join(around.filter("times > 1").select("anchor", "around"), ["anchor", "around"], "left_semi").select(*TEXT_KEY, "start", "end")
     mixed_anchors = around.groupBy("anchor").count().filter("count > 1").select("anchor")
     edges = around.join(mixed_anchors, "anchor", "left_semi").select("anchor", "at.*")
-    by_document = edges.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("edges"))
-    text = F.col("text").cast("binary")
-    cut = documents.select("doc_id", text.alias("text")).join(by_document, "doc_id").select("doc_id", "text", F.explode("edges").alias("e")).select(
-        "doc_id", "e.anchor", "e.start", F.substring("text", F.col("e.start") + 1, F.col("e.end") - F.col("e.start")).alias("bytes"))
+    by_text = edges.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("anchor", "start", "end")).alias("edges"))
+    once = texts.select(*TEXT_KEY, F.col("text").cast("binary").alias("text")).join(by_text, TEXT_KEY)
+    cut = once.select(*TEXT_KEY, "text", F.explode("edges").alias("e")).select(
+        *TEXT_KEY, "e.anchor", "e.start", F.substring("text", F.col("e.start") + 1, F.col("e.end") - F.col("e.start")).alias("bytes"))
     keys = ["anchor", "block_a", "block_b"]
-    dealt = in_blocks(stored(cut, "edges"), "anchor", "doc_id", SURROUNDINGS_BLOCK).repartition(*keys).sortWithinPartitions(*keys)
-    partial = dealt.mapInArrow(search_surroundings, "doc_id bigint, start bigint, end bigint")
-    return whole.select("doc_id", F.col("start").cast("bigint"), F.col("end").cast("bigint")).union(partial)
+    # The start counts too when blocks are dealt, so one long text with a common anchor is spread as well.
+    dealt = in_blocks(stored(cut, "edges"), "anchor", [*TEXT_KEY, "start"], SURROUNDINGS_BLOCK).repartition(*keys).sortWithinPartitions(*keys)
+    partial = dealt.mapInArrow(search_surroundings, "document bigint, version bigint, start bigint, end bigint")
+    return whole.select(*TEXT_KEY, F.col("start").cast("bigint"), F.col("end").cast("bigint")).union(partial)
 
 
 def remove_spans(table: pa.Array, spans: pa.Array) -> pa.Array:
@@ -156,8 +165,8 @@ def remove_spans(table: pa.Array, spans: pa.Array) -> pa.Array:
 
 def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
     """What every text of `documents` loses when repeated strings go, and the digest of what stays."""
-    documents = read_table(spark, tables, "documents").select("doc_id", "text")
-    spans = stored(repeated_spans(documents).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
+    texts = with_text_key(read_table(spark, tables, "documents"))
+    spans = stored(repeated_spans(texts).groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
     removed = F.arrow_udf(remove_spans, "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string,spans:array<struct<start:bigint,end:bigint>>>")
-    rows = documents.join(spans, "doc_id", "left").select("doc_id", removed(F.col("text").cast("binary"), "spans").alias("found"))
+    rows = texts.join(spans, TEXT_KEY, "left").select("doc_id", removed(F.col("text").cast("binary"), "spans").alias("found"))
     return rows.select("doc_id", "found.*")

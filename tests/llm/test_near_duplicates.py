@@ -66,10 +66,11 @@ def test_long_chain_is_one_component(spark):
 
 def test_rows_that_stay(spark):
     text = " ".join(f"w{k}" for k in range(50))
-    docs = spark.createDataFrame([(5, text, "en", "a", 1, 1), (3, text, "en", "a", 1, 2), (None, text, None, None, None, 3), (9, None, None, None, None, 4)],
+    docs = spark.createDataFrame([(5, text, "en", "a", 1, 1), (3, text, "en", "a", 1, 2), (None, text, None, None, None, 3), (9, None, None, None, None, 4),
+                                  (3, text, "en", "a", 1, 2), (9, None, None, None, None, 4), (None, "", None, None, None, 5)],
                                  DOCUMENTS + ", component_id int")
     kept = nd.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and sorted(r[5] for r in kept.collect()) == [2, 3, 4]
+    assert kept.columns == docs.columns and sorted(r[5] for r in kept.collect()) == [2, 3, 4, 5]
     assert nd.drop_near_duplicates(docs.limit(0)).count() == 0
 
 

@@ -56,3 +56,15 @@ def test_short_common_passages_stay(spark, scratch):
     rows = rt.repeated_text(spark, write_documents(spark, scratch, texts)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == plain_result(texts)
     assert not any(r.n_removed for r in rows)
+
+
+def test_rows_that_share_or_lack_an_id(spark, scratch):
+    rng = random.Random(2)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage, own, twice = letters(250), letters(300), letters(220)
+    texts = [(1, own + passage), (1, letters(500)), (None, passage), (None, letters(400)), (7, twice), (7, twice), (0, letters(300))]
+    spark.createDataFrame(texts, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = rt.repeated_text(spark, scratch).collect()
+    expected = plain_result(dict(enumerate(text for _, text in texts)))
+    assert sorted(map(repr, ((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows))) == sorted(
+        repr((doc_id, *expected[k])) for k, (doc_id, _) in enumerate(texts))
