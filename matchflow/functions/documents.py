@@ -29,8 +29,8 @@ REASONS: list[str] = [
     "missing_deliveries",
 ]
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INTEGER_TEXT = r"^-?[0-9]+$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _is(value: Column, *types: str) -> Column:

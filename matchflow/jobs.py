@@ -2,7 +2,7 @@
 
 The folder holds one Parquet table per name: `match_files` (the landing folder listing with file
 contents), `archives` (downloaded zip files), `index_pages` (fetched download pages), `load_log`
-(earlier loads) and `ball_rows` (the stored ball table). Each job returns a lazy DataFrame.
+(earlier loads), `ball_rows` (the stored ball table) and `match_overs` (overs allotted to each match). Each job returns a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.operators import flatten, validate
-from matchflow.plans import approx, deliveries, dismissals, graphs, loads, matches, prediction, profile, stored
+from matchflow.plans import approx, changes, deliveries, dismissals, graphs, loads, matches, prediction, profile, run_rates, stored
 from matchflow.sources import archives, landing, pages
 from matchflow.sources.landing import current_files
 from matchflow.sources.tables import read_table
@@ -302,6 +302,24 @@ def archive_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.archive_links(read_table(spark, tables_dir, "index_pages"))
 
 
+# Run rates and changes --------------------------------------------------------------------------
+
+
+def required_run_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run rate the chasing side still needs after every ball."""
+    return run_rates.required_run_rate(_valid(spark, tables_dir), read_table(spark, tables_dir, "match_overs"))
+
+
+def event_net_run_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net run rate of each team in each event."""
+    return run_rates.event_net_run_rate(_valid(spark, tables_dir), read_table(spark, tables_dir, "match_overs"))
+
+
+def ball_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each landed version of a match changed in the keyed ball table."""
+    return changes.ball_table_changes(_listing(spark, tables_dir))
+
+
 # Load log -------------------------------------------------------------------------------------
 
 

@@ -73,6 +73,8 @@ def deliveries(valid: DataFrame, all_innings: bool = False, carry: tuple[str, ..
         F.col("d.runs.batter").alias("batter_runs"),
         F.col("d.runs.total").alias("total_runs"),
         F.col("d.runs.extras").alias("extras"),
+        F.col("d.extras").alias("extras_json"),
+        F.col("d.wickets").alias("wickets_json"),
     )
 
 

@@ -1,8 +1,8 @@
 """Wickets and extras of each delivery, which the ball table leaves out.
 
 These reports read two more delivery fields, `wickets` (who was out and how) and `extras` (runs
-by kind: wides, noballs, byes, legbyes). They are read by a second, narrow parse of the valid
-documents only, so the rules that decide whether a file loads stay exactly those of validation.
+by kind: wides, noballs, byes, legbyes). The document parse keeps both as JSON text, which is read here
+for the few deliveries that have any.
 """
 
 from __future__ import annotations
@@ -10,13 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The delivery fields these reports read, at their positions in the document.
-EVENTS_SCHEMA = (
-    "innings ARRAY<STRUCT<team: STRING, overs: ARRAY<STRUCT<deliveries: ARRAY<STRUCT<"
-    "batter: STRING, bowler: STRING, non_striker: STRING, runs: STRUCT<total: INT>, extras: MAP<STRING, INT>, "
-    "wickets: ARRAY<STRUCT<player_out: STRING, kind: STRING>>"
-    ">>>>>>"
-)
+from matchflow.operators import flatten
+
+EXTRAS_SCHEMA = "MAP<STRING, INT>"
+WICKETS_SCHEMA = "ARRAY<STRUCT<player_out: STRING, kind: STRING>>"
 
 # Extras that make a delivery illegal (it is bowled again), and extras not charged to the bowler.
 ILLEGAL_EXTRAS = ["wides", "noballs"]
@@ -27,25 +24,14 @@ NOT_BOWLER_CREDITED = ["run out", "retired hurt", "retired out", "obstructing th
 
 
 def delivery_events(valid: DataFrame) -> DataFrame:
-    """One row per delivery of every innings of valid documents (which still carry `content`):
-    match_id, innings, batting_team, overs, ball, batter, non_striker, bowler, total_runs, extras (map)
-    and wickets (array).
+    """One row per delivery of every innings of valid documents: match_id, innings, batting_team, overs,
+    ball, batter, non_striker, bowler, total_runs, extras (map) and wickets (array).
 
     Positions are 0-based array positions, as in the typed ball table, so rows line up with its key.
     """
-    events = valid.select("match_id", F.from_json("content", EVENTS_SCHEMA).alias("e"))
-    innings = events.select("match_id", F.posexplode("e.innings").alias("innings", "inn"))
-    overs = innings.select(
-        "match_id", "innings", F.col("inn.team").alias("batting_team"), F.posexplode("inn.overs").alias("overs", "o")
-    )
-    balls = overs.select(
-        "match_id", "innings", "batting_team", "overs", F.posexplode("o.deliveries").alias("ball", "d")
-    )
-    return balls.select(
-        "match_id", "innings", "batting_team", "overs", "ball",
-        F.col("d.batter").alias("batter"), F.col("d.non_striker").alias("non_striker"),
-        F.col("d.bowler").alias("bowler"), F.col("d.runs.total").alias("total_runs"),
-        F.col("d.extras").alias("extras"), F.col("d.wickets").alias("wickets"),
+    return flatten.deliveries(valid, all_innings=True).where(F.col("ball").isNotNull()).select(
+        "match_id", "innings", "batting_team", "overs", "ball", "batter", "non_striker", "bowler", "total_runs",
+        F.from_json("extras_json", EXTRAS_SCHEMA).alias("extras"), F.from_json("wickets_json", WICKETS_SCHEMA).alias("wickets"),
     )
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 # Every document path the loader reads, with the JSON type it expects there. Keys the loader
-# never reads (venue, match_type, extras objects, wickets, ...) are left out, so the parser skips
-# them without building values. `_corrupt_record` receives the text of any document that is not
+# never reads (venue, match_type, ...) are left out, so the parser skips them without building values.
+# A delivery's extras and wickets are kept as JSON text: any value fits there, so they never decide
+# whether a document loads, and only the reports that need them read them. `_corrupt_record` receives the text of any document that is not
 # one JSON object or holds a wrong JSON type at a path listed here.
 DOCUMENT_DDL = """
 meta STRING,
@@ -22,7 +23,8 @@ innings ARRAY<STRUCT<
   overs: ARRAY<STRUCT<
     deliveries: ARRAY<STRUCT<
       batter: STRING, bowler: STRING, non_striker: STRING,
-      runs: STRUCT<batter: INT, extras: INT, total: INT>>>>>>>,
+      runs: STRUCT<batter: INT, extras: INT, total: INT>,
+      extras: STRING, wickets: STRING>>>>>>,
 _corrupt_record STRING
 """
 
