@@ -3,7 +3,8 @@
 Every text node has a path of tags from the root. Running prose gathers under few paths, with long
 texts and much punctuation; menus and notices have short texts and little. The paths that score high
 name the element that holds the article, and its text is kept, apart from parts whose tag or class
-says that they are something else.
+says that they are something else. A tag or class that holds most of the page's prose says no such
+thing: it wraps the article.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,46 +26,75 @@ from matchflow.sources.tables import read_table
 LEAST_SCORE = 0.2
 #: The article is the smallest element with at least this share of the prose.
 ARTICLE_SHARE = 0.8
+#: A tag or class wraps the article if it holds more than this share of the prose, and at least so many characters of it.
+WRAPPER_SHARE = 0.5
+WRAPPER_CHARS = 80
+#: The same share for comments, footers, consent texts and the like, which can be longer than the article beside them.
+APART_SHARE = 0.95
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNREAD = frozenset("script style noscript template textarea title iframe svg".split())
-OTHER_TAGS = frozenset("head nav header footer aside form button select menu dialog".split()) | UNREAD
+APART_TAGS = frozenset("nav footer aside select menu dialog".split())
+OTHER_TAGS = frozenset("header form button".split()) | APART_TAGS
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 HOLDERS = frozenset(("", "article", "main", "section", "div", "td"))
 OTHER_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*"
-    r"|related|replies|reply|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"(?:^|[_-])(?:(?P<apart>ads?|advert\w*|comments?|consent|cookies?|disqus|footer|newsletter|promo\w*|related|replies|reply|sponsor\w*|subscribe)"
+    r"|banner|breadcrumbs?|header|masthead|menu|modal|nav\w*|notice|popup|share|sharing|sidebar|social|toolbar|widget)(?=$|[_-])", re.IGNORECASE)
 
 _TOKEN = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))|[^>])*+)(?:>|\Z)", re.DOTALL)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_PUNCTUATION = re.compile(r"[.,;:!?]")
+_PUNCTUATION = re.compile(r"[.,;:!?\u060c\u061b\u061f\u0964\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f]")
 
+#: What says that an element is something else than an article, and whether it names text apart from one.
+Mark = tuple[str, bool]
 
 
+class Node(NamedTuple):
+    element: int
+    path: int
+    block: int
+    text: str
+
 
 @dataclass
 class Page:
-    """Elements that can hold an article, numbered in page order, and the text outside other parts."""
+    """Elements that can hold an article or have marks, numbered in page order, and the text in them."""
 
     tags: list[str]
     parents: list[int]
-    #: Holding element, tag path, number of the block the text belongs to, and the text.
-    nodes: list[tuple[int, int, int, str]]
+    marks: list[set[Mark]]
+    nodes: list[Node]
+
+
+def marks_of(tag: str, attributes: str) -> set[Mark]:
+    """The tag and the parts of class names, ids and roles that end in one of `OTHER_WORDS`.
+
+    The part keeps what stands before the word, so that `no-sidebar` isn't taken for `sidebar`.
+    """
+    marks = {(f"<{tag}>", tag in APART_TAGS)} if tag in OTHER_TAGS else set()
+    if tag not in ("html", "body", "main", "article"):
+        for names in _NAMES.findall(attributes):
+            for name in " ".join(names).lower().split():
+                start = 0
+                for word in OTHER_WORDS.finditer(name):
+                    marks.add((name[start : word.end()], bool(word["apart"])))
+                    start = word.end()
+    return marks
 
 
 def read_page(html: str) -> Page:
-    page = Page([""], [0], [])
+    page = Page([""], [0], [set()], [])
     paths: dict[tuple[int, str], int] = {}
-    stack = [("", 0, 0, False)]  # tag, holding element, tag path, whether it is something else than an article
+    stack = [("", 0, 0)]  # tag, element, tag path
     still_open: Counter[str] = Counter()
     block = at = 0
 
     def add(text: str) -> None:
-        _, holder, path, other = stack[-1]
-        if text and not other:
-            page.nodes.append((holder, path, block, unescape(text)))
+        if text:
+            page.nodes.append(Node(*stack[-1][1:], block, unescape(text)))
 
     def close(tag: str, within: tuple[str, ...] = ()) -> None:
         depth = len(stack) - 1 if still_open[tag] else 0
@@ -91,29 +122,71 @@ def read_page(html: str) -> Page:
         if tag in ("li", "td", "tr", "dt", "dd"):
             close(tag, ("ul", "ol", "dl", "table"))
         if tag not in VOID:
-            _, holder, path, other = stack[-1]
-            names = " ".join(x or y or z for x, y, z in _NAMES.findall(m["rest"]))
-            other |= tag in OTHER_TAGS or (tag not in ("html", "body", "main", "article") and bool(OTHER_WORDS.search(names)))
-            if tag in HOLDERS:
+            _, element, path = stack[-1]
+            marks = marks_of(tag, m["rest"])
+            if marks or tag in HOLDERS:
                 page.tags.append(tag)
-                page.parents.append(holder)
-                holder = len(page.tags) - 1
+                page.parents.append(element)
+                page.marks.append(marks)
+                element = len(page.tags) - 1
             if tag not in INLINE:
                 path = paths.setdefault((path, tag), len(paths) + 1)
-            stack.append((tag, holder, path, other))
+            stack.append((tag, element, path))
             still_open[tag] += 1
     add(html[at:])
     return page
 
 
-def path_scores(page: Page) -> dict[int, float]:
+def with_inner(page: Page, sizes: list[int]) -> list[int]:
+    """The size of each element together with all elements in it."""
+    sums = list(sizes)
+    for element in range(len(sums) - 1, 0, -1):
+        sums[page.parents[element]] += sums[element]
+    return sums
+
+
+def within(page: Page, marks: set[Mark]) -> list[bool]:
+    """Whether each element has one of `marks` or lies in an element that has."""
+    inside = [False] * len(page.tags)
+    for element in range(1, len(inside)):
+        inside[element] = inside[page.parents[element]] or not marks.isdisjoint(page.marks[element])
+    return inside
+
+
+def other_parts(page: Page) -> list[bool]:
+    """Whether each element is something else than the article, or part of it."""
+    prose_blocks = {node.block for node in page.nodes if _PUNCTUATION.search(node.text)}
+    sizes = [0] * len(page.tags)
+    for node in page.nodes:
+        sizes[node.element] += len(node.text.strip()) * (node.block in prose_blocks)
+    ends = list(range(1, len(sizes) + 1))
+    for element in range(len(sizes) - 1, 0, -1):
+        ends[page.parents[element]] = max(ends[page.parents[element]], ends[element])
+
+    def others(apart: bool, share: float) -> set[Mark]:
+        sums = with_inner(page, sizes)
+        held: Counter[Mark] = Counter()
+        counted: dict[Mark, int] = {}
+        for element, marks in enumerate(page.marks):
+            for mark in marks:
+                if mark[1] == apart and counted.get(mark, 0) <= element:
+                    held[mark] += sums[element]
+                    counted[mark] = ends[element]
+        return {mark for mark, size in held.items() if size < WRAPPER_CHARS or size <= share * sums[0]}
+
+    apart = others(True, APART_SHARE)
+    sizes = [size * (not inside) for size, inside in zip(sizes, within(page, apart))]
+    return within(page, apart | others(False, WRAPPER_SHARE))
+
+
+def path_scores(nodes: list[Node]) -> dict[int, float]:
     """Text and punctuation per text block under each tag path, smoothed with the neighbouring blocks in
     page order, then multiplied."""
     blocks: dict[int, list[int]] = {}
-    for _, path, block, text in page.nodes:
-        entry = blocks.setdefault(block, [path, 0, 0])
-        entry[1] += len(text.strip())
-        entry[2] += len(_PUNCTUATION.findall(text))
+    for node in nodes:
+        entry = blocks.setdefault(node.block, [node.path, 0, 0])
+        entry[1] += len(node.text.strip())
+        entry[2] += len(_PUNCTUATION.findall(node.text))
     seen = [entry for entry in blocks.values() if entry[1]]
     sums: dict[int, list[float]] = defaultdict(lambda: [0, 0, 0])
     for k, (path, _, _) in enumerate(seen):
@@ -126,25 +199,25 @@ def path_scores(page: Page) -> dict[int, float]:
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by one space; empty if the page has none."""
     page = read_page(html)
-    scores = path_scores(page)
+    other = other_parts(page)
+    nodes = [node for node in page.nodes if not other[node.element]]
+    scores = path_scores(nodes)
     if not scores:
         return ""
     least = LEAST_SCORE * max(scores.values())
-    prose = [0] * len(page.tags)
-    for holder, path, _, text in page.nodes:
-        prose[holder] += len(text.strip()) * (scores.get(path, 0) >= least)
-    for element in range(len(prose) - 1, 0, -1):
-        prose[page.parents[element]] += prose[element]
-    holding = [element for element, size in enumerate(prose) if size >= ARTICLE_SHARE * prose[0]]
-    named = [[e for e in holding if page.tags[e] == tag] for tag in ("article", "main")]
-    article = max(named[0] or named[1] or holding)
+    sizes = [0] * len(page.tags)
+    for node in nodes:
+        sizes[node.element] += len(node.text.strip()) * (scores.get(node.path, 0) >= least)
+    prose = with_inner(page, sizes)
+    named = [[e for e, size in enumerate(prose) if page.tags[e] == tag and size >= ARTICLE_SHARE * prose[0]] for tag in ("article", "main")]
+    article = max(named[0] or named[1] or [e for e, size in enumerate(prose) if size >= ARTICLE_SHARE * prose[0] and page.tags[e] in HOLDERS])
     inside = [False] * len(page.tags)
     for element, parent in enumerate(page.parents):
         inside[element] = element == article or (element > 0 and inside[parent])
     blocks: dict[int, list[str]] = {}
-    for holder, _, block, text in page.nodes:
-        if inside[holder]:
-            blocks.setdefault(block, []).append(text)
+    for node in nodes:
+        if inside[node.element]:
+            blocks.setdefault(node.block, []).append(node.text)
     return " ".join(filter(None, (" ".join("".join(parts).split()) for parts in blocks.values())))
 
 

@@ -25,7 +25,24 @@ def test_article_without_the_rest(article, expected):
     assert main_text(article) == expected
 
 
-@pytest.mark.parametrize("html", ["<div>" * 50_000 + "x" + "</b>" * 50_000, "<" * 200_000, "<p>" * 100_000, "<a b='" * 50_000, "<!--" * 50_000, "&" * 100_000])
+@pytest.mark.parametrize("wrapper", ["form", "div class='elementor-widget'", "div class='page no-sidebar'", "div class='no-comments'", "section id=has-footer"])
+def test_article_inside_a_part_named_otherwise(wrapper):
+    others = f"<div class=sidebar>Read more, now.</div><div id=comments>{f'<p>{PROSE}</p>' * 3}</div><footer>{PROSE}</footer>"
+    html = f"<{wrapper}><nav><a href=/>Home</a></nav><div><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></div>{others}</{wrapper.split()[0]}>"
+    assert main_text(f"<html><head><title>T</title><body>{html}</body></html>") == f"Title {PROSE} {PROSE}"
+
+
+def test_article_split_over_widgets():
+    widgets = "".join(f"<div class='part-widget part-widget-{kind}'>{text}</div>" for kind, text in (
+        ("heading", "<h1>Title</h1>"), ("text", f"<p>{PROSE}</p>"), ("text", f"<p>{PROSE}</p>"), ("nav-menu", "<a href=/>Home</a>")))
+    assert main_text(f"<body><div>{widgets}</div></body>") == f"Title {PROSE} {PROSE}"
+
+
+def test_long_comments_do_not_pass_for_the_article():
+    assert main_text(f"<body><div><h1>Title</h1><p>{PROSE}</p></div><div id=comments>{f'<p>{PROSE}</p>' * 9}</div></body>") == f"Title {PROSE}"
+
+
+@pytest.mark.parametrize("html", ["<div class='" + "ad-" * 100_000 + "'>x", "".join(f"<div class=w{k}-ad>" for k in range(50_000)) + "x", "<div>" * 50_000 + "x" + "</b>" * 50_000, "<" * 200_000, "<p>" * 100_000, "<a b='" * 50_000, "<!--" * 50_000, "&" * 100_000])
 def test_hostile_pages_take_one_pass(html):
     began = time.time()
     main_text(html)
