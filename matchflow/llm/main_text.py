@@ -24,7 +24,7 @@ from matchflow.sources.tables import read_table
 
 #: Paths that score below this share of the best path are no prose.
 LEAST_SCORE = 0.2
-#: The article is the smallest element with at least this share of the prose.
+#: An <article> or <main> is the article if it has at least this share of the prose.
 ARTICLE_SHARE = 0.8
 #: A tag or class wraps the article if it holds more than this share of the prose, and at least so many characters of it.
 WRAPPER_SHARE = 0.5
@@ -38,6 +38,7 @@ APART_TAGS = frozenset("nav footer aside select menu dialog".split())
 OTHER_TAGS = frozenset("header form button".split()) | APART_TAGS
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 HOLDERS = frozenset(("", "article", "main", "section", "div", "td"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 OTHER_WORDS = re.compile(
     r"(?:^|[_-])(?:(?P<apart>ads?|advert\w*|comments?|consent|cookies?|disqus|footer|newsletter|promo\w*|related|replies|reply|sponsor\w*|subscribe)"
     r"|banner|breadcrumbs?|header|masthead|menu|modal|nav\w*|notice|popup|share|sharing|sidebar|social|toolbar|widget)(?=$|[_-])", re.IGNORECASE)
@@ -57,6 +58,7 @@ class Node(NamedTuple):
     path: int
     block: int
     text: str
+    linked: bool
 
 
 @dataclass
@@ -67,6 +69,8 @@ class Page:
     parents: list[int]
     marks: list[set[Mark]]
     nodes: list[Node]
+    #: Tag paths that end in a heading.
+    headings: set[int]
 
 
 def marks_of(tag: str, attributes: str) -> set[Mark]:
@@ -86,7 +90,7 @@ def marks_of(tag: str, attributes: str) -> set[Mark]:
 
 
 def read_page(html: str) -> Page:
-    page = Page([""], [0], [set()], [])
+    page = Page([""], [0], [set()], [], set())
     paths: dict[tuple[int, str], int] = {}
     stack = [("", 0, 0)]  # tag, element, tag path
     still_open: Counter[str] = Counter()
@@ -94,7 +98,7 @@ def read_page(html: str) -> Page:
 
     def add(text: str) -> None:
         if text:
-            page.nodes.append(Node(*stack[-1][1:], block, unescape(text)))
+            page.nodes.append(Node(*stack[-1][1:], block, unescape(text), still_open["a"] > 0))
 
     def close(tag: str, within: tuple[str, ...] = ()) -> None:
         depth = len(stack) - 1 if still_open[tag] else 0
@@ -131,6 +135,8 @@ def read_page(html: str) -> Page:
                 element = len(page.tags) - 1
             if tag not in INLINE:
                 path = paths.setdefault((path, tag), len(paths) + 1)
+                if tag in HEADINGS:
+                    page.headings.add(path)
             stack.append((tag, element, path))
             still_open[tag] += 1
     add(html[at:])
@@ -196,6 +202,17 @@ def path_scores(nodes: list[Node]) -> dict[int, float]:
     return {path: length / count * (1 + marks / count) for path, (count, length, marks) in sums.items()}
 
 
+def opening(page: Page, nodes: list[Node], first: int) -> int:
+    """Where the text that begins with node `first` opens: at the headings before it, unless links stand between."""
+    start = first
+    for k in range(first - 1, -1, -1):
+        if nodes[k].path in page.headings:
+            start = k
+        elif nodes[k].linked:
+            break
+    return start
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by one space; empty if the page has none."""
     page = read_page(html)
@@ -205,12 +222,15 @@ def main_text(html: str) -> str:
     if not scores:
         return ""
     least = LEAST_SCORE * max(scores.values())
+    is_prose = [bool(node.text.strip()) and scores.get(node.path, 0) >= least for node in nodes]
+    first = is_prose.index(True)
+    start = opening(page, nodes, first)
     sizes = [0] * len(page.tags)
-    for node in nodes:
-        sizes[node.element] += len(node.text.strip()) * (scores.get(node.path, 0) >= least)
+    for k, node in enumerate(nodes):
+        sizes[node.element] += len(node.text.strip()) * (is_prose[k] or start <= k < first)
     prose = with_inner(page, sizes)
     named = [[e for e, size in enumerate(prose) if page.tags[e] == tag and size >= ARTICLE_SHARE * prose[0]] for tag in ("article", "main")]
-    article = max(named[0] or named[1] or [e for e, size in enumerate(prose) if size >= ARTICLE_SHARE * prose[0] and page.tags[e] in HOLDERS])
+    article = max(named[0] or named[1] or [e for e, size in enumerate(prose) if size == prose[0] and page.tags[e] in HOLDERS])
     inside = [False] * len(page.tags)
     for element, parent in enumerate(page.parents):
         inside[element] = element == article or (element > 0 and inside[parent])

@@ -42,6 +42,13 @@ def test_long_comments_do_not_pass_for_the_article():
     assert main_text(f"<body><div><h1>Title</h1><p>{PROSE}</p></div><div id=comments>{f'<p>{PROSE}</p>' * 9}</div></body>") == f"Title {PROSE}"
 
 
+@pytest.mark.parametrize("lead", [PROSE, "A short lead."])
+def test_heading_and_lead_before_a_nested_body(lead):
+    body = f"<p>{PROSE}</p>" * 9
+    html = f"<body><div><a href=/>Home</a></div><div><h1>Title</h1><p>{lead}</p><div>{body}</div></div><footer>Site</footer></body>"
+    assert main_text(html) == " ".join(["Title", lead] + [PROSE] * 9)
+
+
 @pytest.mark.parametrize("html", ["<div class='" + "ad-" * 100_000 + "'>x", "".join(f"<div class=w{k}-ad>" for k in range(50_000)) + "x", "<div>" * 50_000 + "x" + "</b>" * 50_000, "<" * 200_000, "<p>" * 100_000, "<a b='" * 50_000, "<!--" * 50_000, "&" * 100_000])
 def test_hostile_pages_take_one_pass(html):
     began = time.time()
