@@ -21,11 +21,11 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 #: Groups with fewer texts use the sketch of the next wider group.
 MIN_GROUP_TEXTS = 200
-#: A measure is unusual beyond the 90th percentile plus this many times its distance from the median.
-SPREADS = 3.0
-#: The shares judged, with the least distance each counts with: where most texts of a group have none
-#: at all, a single repeated line or symbol is still usual.
-SHARES = {"symbol_share": 0.03, "duplicate_line_share": 0.12, "repeat_share": 0.1}
+#: A measure is unusual beyond the median plus this many times the distance between median and quartile.
+SPREADS = 8.0
+#: The shares judged, with the distance from the median that is always usual: where most texts of a
+#: group have none at all, a single repeated line or symbol is no sign of junk.
+SHARES = {"symbol_share": 0.09, "duplicate_line_share": 0.36, "repeat_share": 0.3}
 
 MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_lines bigint, n_dup_lines bigint, n_repeat_words bigint"
 _FIELDS = [part.split()[0] for part in MEASURES.split(", ")]
@@ -94,7 +94,11 @@ def base_failed(at: str) -> Column:
 
 def thresholds(measures: DataFrame) -> DataFrame:
     """One row per language and source of `measures` (lang, source, m): the highest usual value of
-    each share. Only texts that pass the base rules shape the sketches."""
+    each share. Only texts that pass the base rules shape the sketches.
+
+    Junk lies above the median and so can move only the upper quartile, once it passes a quarter of a
+    group. The upper quartile therefore counts only as far from the median as in the whole language and corpus.
+    """
     sound = measures.filter(~base_failed("m")).select("lang", "source", *[c.alias(n) for n, c in _shares("m").items()])
     by_source = stored(sound.groupBy("lang", "source").agg(
         F.count("*").alias("texts"), *[F.kll_sketch_agg_double(n).alias(n) for n in SHARES]), "quality-sketches")
@@ -103,13 +107,17 @@ def thresholds(measures: DataFrame) -> DataFrame:
         *[c for c in frame.columns if c == "lang"], *[F.col(c).alias(f"{tag}_{c}") for c in ("texts", *SHARES)])
     language = wider(by_source.groupBy("lang").agg(*merged), "lang").withColumnRenamed("lang", "of_lang")
     corpus = by_source.agg(*merged).first()
-    whole = {n: F.lit(bytes(corpus[n]) if corpus[n] is not None else None).cast("binary") for n in SHARES}
+    whole = {n: F.lit(bytes(corpus[n]) if corpus["texts"] else None).cast("binary") for n in SHARES}
 
     def limit(name: str) -> Column:
         sketch = (F.when(F.col("texts") >= MIN_GROUP_TEXTS, F.col(name))
                   .when(F.col("lang_texts") >= MIN_GROUP_TEXTS, F.col(f"lang_{name}")).otherwise(whole[name]))
-        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
-        return high + SPREADS * F.greatest(high - middle, F.lit(SHARES[name]))
+        quantile = F.kll_sketch_get_quantile_double
+        of_language = F.when(F.col("lang_texts") >= MIN_GROUP_TEXTS, F.col(f"lang_{name}"))
+        above = F.least(*[quantile(of, F.lit(0.75)) - quantile(of, F.lit(0.5)) for of in (sketch, of_language, whole[name])])
+        middle = quantile(sketch, F.lit(0.5))
+        below = middle - quantile(sketch, F.lit(0.25))
+        return middle + F.greatest(SPREADS * F.greatest(above, below), F.lit(SHARES[name]))
 
     joined = by_source.join(language, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     return joined.select("lang", "source", *[limit(n).alias(n) for n in SHARES])
