@@ -17,10 +17,17 @@ from matchflow.sources.tables import read_table
 EQUIVALENT = (("licence", "license"), ("non commercial", "noncommercial"), ("sub license", "sublicense"), ("organisation", "organization"),
               ("merchantibility", "merchantability"), ("per cent", "percent"), ("copyright owner", "copyright holder"), ("attribution", "by"))
 
+#: A line that states an owner or a year, and an "All rights reserved." on the next one. Licence wording
+#: can begin a line with "copyright notice", "copyright holders" or a list item "(c)" too, and stays.
+COPYRIGHT_LINES = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:(?i:copyright)[ \t:,]*(?:(?i:\(c\)|by\b)|[©\[<{]|\d{4}"
+    r"|(?!Holder|Owner|Notice|Licen[sc]e|Law|Act\b|Statement|Treat|Interest|Protection|Right)\p{Lu}\p{Ll})|(?i:\(c\))[ \t]*(?i:copyright|\d{4})|©)[^\n]*"
+    r"(?:\n\s*[^\p{L}\p{N}\n]*(?i:all rights reserved)[^\p{L}\p{N}\n]*)?$")
+
 
 def canonical(text: Column) -> Column:
     """`text` without copyright lines, in lower case, with single spaces for all else but letters and digits."""
-    lines = F.regexp_replace(text, r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$", "")
+    lines = F.regexp_replace(text, COPYRIGHT_LINES, "")
     words = F.trim(F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT:
         words = F.replace(words, F.lit(spelling), F.lit(usual))

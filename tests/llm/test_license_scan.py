@@ -1,6 +1,7 @@
 """Licence texts are found whatever their case, punctuation, copyright lines or spelling."""
 
 import re
+import textwrap
 
 from matchflow.llm import license_scan
 from matchflow.llm.license_texts import WHOLE, known_texts
@@ -25,3 +26,15 @@ def test_variants_and_odd_rows(spark):
     got = sorted((r.doc_id, r.part, r.place, r.license_id) for r in license_scan.licenses_in(docs, license_scan.known_digests(spark)).collect())
     assert got == [(1, "text", 0, "MIT"), (2, "line", 3, "MIT"), (2, "paragraph", 1, "MIT"), (3, "line", 1, "MIT"), (7, "text", 0, "CC-BY-NC-4.0"),
                    (7, "text", 0, "CC-BY-NC-4.0"), (8, "line", 1, "GPL-3.0"), (8, "text", 0, "GPL-3.0"), (9, "text", 0, "ISC")]
+
+
+def test_standard_wrapping(spark):
+    """Licences wrapped as they are usually published, at widths that start lines with "copyright" or "(c)"."""
+    wrap = lambda text, width: "\n\n".join(textwrap.fill(part, width) for part in text.split("\n\n"))
+    isc = WHOLE["ISC"].replace("provided that the above copyright", "provided that the above\ncopyright")
+    assert "\ncopyright notice and this permission notice appear in all copies." in isc
+    owners = ("Copyright (c) 2020, Jo\nAll rights reserved.", "Copyright 2019-2020 Jo\nCopyright Sam Doe\n\nAll rights reserved.", "(c) 2020 Jo. All rights reserved.", "# © Jo\n# All rights reserved.")
+    texts = [("ISC", isc)] + [(name, f"{owner}\n\n{wrap(text, width)}") for name, text in WHOLE.items() for owner in owners for width in (40, 64, 72, 79)]
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id int, text string")
+    found = license_scan.licenses_in(docs, license_scan.known_digests(spark)).filter("part = 'text'").collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == [(k, name) for k, (name, _) in enumerate(texts)]
