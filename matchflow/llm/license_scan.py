@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm.license_texts import known_texts
+from matchflow.llm.license_texts import DIGESTS, known_texts
 from matchflow.sources.tables import read_table
 
 #: Spellings that licences treat as equal.
 EQUIVALENT = (("licence", "license"), ("non commercial", "noncommercial"), ("sub license", "sublicense"), ("organisation", "organization"),
-              ("merchantibility", "merchantability"), ("per cent", "percent"), ("copyright owner", "copyright holder"), ("attribution", "by"))
+              ("merchantibility", "merchantability"), ("per cent", "percent"), ("copyright owner", "copyright holder"), ("attribution", "by"), ("https", "http"))
 
 #: A line that states an owner or a year, and an "All rights reserved." on the next one. Licence wording
 #: can begin a line with "copyright notice", "copyright holders" or a list item "(c)" too, and stays.
@@ -40,8 +40,10 @@ def digest(text: Column) -> Column:
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per canonical text: digest and license_id."""
-    table = spark.createDataFrame(known_texts() if texts is None else texts, "license_id string, text string")
-    return table.groupBy(digest(F.col("text")).alias("digest")).agg(F.min("license_id").alias("license_id"))
+    table = spark.createDataFrame(known_texts() if texts is None else texts, "license_id string, text string").select("license_id", digest(F.col("text")).alias("digest"))
+    if texts is None:
+        table = table.union(spark.createDataFrame([(k, found) for k, digests in DIGESTS.items() for found in digests], "license_id string, digest string"))
+    return table.groupBy("digest").agg(F.min("license_id").alias("license_id"))
 
 
 def licenses_in(documents: DataFrame, known: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from matchflow.llm import license_scan
 from matchflow.llm.license_texts import WHOLE, known_texts
@@ -38,3 +41,12 @@ def test_standard_wrapping(spark):
     docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id int, text string")
     found = license_scan.licenses_in(docs, license_scan.known_digests(spark)).filter("part = 'text'").collect()
     assert sorted((r.doc_id, r.license_id) for r in found) == [(k, name) for k, (name, _) in enumerate(texts)]
+
+
+@pytest.mark.skipif(not Path("/usr/share/common-licenses/GPL-3").exists(), reason="needs the licence texts that Debian installs")
+def test_full_texts_of_long_licences(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    rows = [(name, Path("/usr/share/common-licenses", file).read_text("utf-8")) for file, name in names.items()]
+    rows += [(name, " ".join(text.split("\n\n", 1)[0].split()) + "\n\n" + text.split("\n\n", 1)[1].replace("https:", "http:")) for name, text in rows]
+    found = license_scan.licenses_in(spark.createDataFrame(rows, "doc_id string, text string"), license_scan.known_digests(spark)).filter("part = 'text'")
+    assert sorted((r.doc_id, r.license_id) for r in found.collect()) == sorted((name, name) for name, _ in rows)
