@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.operators import flatten, validate
-from matchflow.plans import approx, changes, deliveries, dismissals, graphs, loads, matches, prediction, profile, run_rates, stored
-from matchflow.sources import archives, landing, pages
+from matchflow.checkpoints import work_path
+from matchflow.plans import (
+    approx, changes, deliveries, dismissals, form, graphs, loads, matches, overlaps, players, prediction, profile, run_rates, stored, versions)
+from matchflow.sources import archives, landing, pages, records
 from matchflow.sources.landing import current_files
 from matchflow.sources.tables import read_table
 
@@ -320,6 +322,52 @@ def ball_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.ball_table_changes(_listing(spark, tables_dir))
 
 
+# Form and standings -----------------------------------------------------------------------------
+
+
+def runs_with_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, deliveries and matches by event, city and gender, with every subtotal."""
+    return form.runs_with_subtotals(ball_by_ball_all_innings(spark, tables_dir))
+
+
+def batter_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each batter's runs in the year before each match."""
+    return form.batter_form(ball_by_ball_all_innings(spark, tables_dir))
+
+
+def score_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every individual score with its rank and percentile among all scores."""
+    return form.score_ranks(ball_by_ball_all_innings(spark, tables_dir))
+
+
+def winning_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team's unbroken runs of wins."""
+    return form.winning_streaks(match_header(spark, tables_dir))
+
+
+def hat_tricks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bowlers who took wickets with three or more successive deliveries."""
+    return form.hat_tricks(dismissals.delivery_events(_valid(spark, tables_dir)))
+
+
+def event_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of events that run at the same time and need the same teams."""
+    return overlaps.event_overlaps(match_header(spark, tables_dir))
+
+
+def players_between_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated players active between any two months, from one stored summary per month."""
+    path = work_path(spark, "month-summaries")
+    players.store_summaries(ball_by_ball_all_innings(spark, tables_dir), path)
+    return players.players_between(players.read_summaries(spark, path))
+
+
+def united_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of the match records of every fetched batch, and how many records fill them."""
+    batches = records.fetched_batches(_listing(spark, tables_dir), read_table(spark, tables_dir, "archives"))
+    return records.field_report(records.records(batches))
+
+
 # Load log -------------------------------------------------------------------------------------
 
 
@@ -333,6 +381,11 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.load_audit(_listing(spark, tables_dir), read_table(spark, tables_dir, "load_log"))
 
 
+def version_at_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The version of its file that each load took, and how many landed since."""
+    return versions.version_at_load(_listing(spark, tables_dir), read_table(spark, tables_dir, "load_log"))
+
+
 # Stored ball table ----------------------------------------------------------------------------
 
 

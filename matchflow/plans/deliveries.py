@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,10 +162,10 @@ def player_team_roster(balls: DataFrame) -> DataFrame:
     )
 
 
-def name_uses(balls: DataFrame) -> DataFrame:
-    """Every non-NULL batter, bowler and non-striker name, once per appearance, as `name`."""
+def name_uses(balls: DataFrame, *keep: Column) -> DataFrame:
+    """Every non-NULL batter, bowler and non-striker name, once per appearance, as `name`, with the `keep` columns."""
     roles = F.array(F.col("batter"), F.col("bowler"), F.col("non_striker"))
-    return balls.select(F.explode(roles).alias("name")).where(F.col("name").isNotNull())
+    return balls.select(*keep, F.explode(roles).alias("name")).where(F.col("name").isNotNull())
 
 
 @F.pandas_udf(T.StringType())

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from matchflow.operators import flatten, keyed, sinks
@@ -43,7 +44,8 @@ def stream_arrivals(stream: DataFrame) -> DataFrame:
     return candidate_files(stream).dropDuplicates(["path", "landed_at"])
 
 
-def _run(writer, checkpoint: str) -> StreamingQuery:
+def run_to_end(writer, checkpoint: str) -> StreamingQuery:
+    """Run a stream until its input is used up."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
@@ -74,20 +76,36 @@ def ingest_on_arrival(stream: DataFrame, target: str, rejects_path: str, checkpo
         finally:
             parsed.unpersist()
 
-    return _run(stream_arrivals(stream).writeStream.foreachBatch(load_batch), checkpoint)
+    return run_to_end(stream_arrivals(stream).writeStream.foreachBatch(load_batch), checkpoint)
 
 
 def dedupe_files(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Write one row per distinct (path, landed_at) to a Parquet sink (exactly once)."""
     distinct = stream.dropDuplicates(["path", "landed_at"]).select("path", "archive", "landed_at", "size", "content")
-    return _run(distinct.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    return run_to_end(distinct.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+
+
+def publish(writer, sink: str, checkpoint: str) -> StreamingQuery:
+    """Keep the table `sink` equal to the whole result of a complete-mode stream.
+
+    Each batch commits its result as a replace under an id of its own. So readers see one whole result at any time, and a
+    replayed batch replaces its own attempt. `sinks.read_table` reads it.
+    """
+
+    def replace(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        sinks.replace(spark, batch, sink, f"stream-{stream_id(spark, checkpoint)}-{epoch_id:010d}")
+
+    return run_to_end(writer.outputMode("complete").foreachBatch(replace), checkpoint)
+
+
+HOURS_SCHEMA = T.StructType().add("window_start", "timestamp").add("window_end", "timestamp").add("arrivals", "long").add("rejected", "long")
 
 
 def rejects_by_hour(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Arrivals and rejected arrivals per UTC hour of landing, late arrivals included.
 
-    The hourly counts are kept in state without a watermark (one small row per hour), and each
-    batch rewrites the whole, small result table, so a replay cannot double count.
+    The hourly counts are kept in state without a watermark (one small row per hour).
     """
     checked = parse_files(stream_arrivals(stream)).select("landed_at", "reason")
     hourly = checked.groupBy(F.window("landed_at", "1 hour")).agg(
@@ -99,11 +117,28 @@ def rejects_by_hour(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQ
         "arrivals",
         "rejected",
     )
+    return publish(hourly.writeStream, sink, checkpoint)
+
+
+BURSTS_SCHEMA = (T.StructType().add("archive", "string").add("started_at", "timestamp").add("ended_at", "timestamp")
+                 .add("files", "long").add("bytes", "long"))
+
+
+def landing_bursts(listing: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Files that landed in one go, per archive: a burst ends once nothing landed for longer than `pause`.
+
+    Works on a table and on a stream. A late file can join two bursts into one. Every row counts, repeats included, and files
+    of unknown archive form bursts of their own.
+    """
+    return listing.groupBy("archive", F.session_window("landed_at", pause)).agg(
+        F.min("landed_at").alias("started_at"), F.max("landed_at").alias("ended_at"),
+        F.count("*").alias("files"), F.sum("size").alias("bytes"),
+    ).select("archive", "started_at", "ended_at", "files", "bytes")
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
 
-    return _run(hourly.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+def watch_bursts(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Keep the table of bursts up to date as files land. Bursts stay in state (one small row each), so no file is too late."""
+    return publish(landing_bursts(stream).writeStream, sink, checkpoint)
 
 
 TEAM_STATE_SCHEMA = "path STRING, landed_at TIMESTAMP, match_id STRING, batting_team STRING, runs BIGINT"
@@ -137,7 +172,7 @@ def team_runs(stream: DataFrame, state_path: str, checkpoint: str, buckets: int
         finally:
             parsed.unpersist()
 
-    return _run(stream_arrivals(stream).writeStream.foreachBatch(merge_batch), checkpoint)
+    return run_to_end(stream_arrivals(stream).writeStream.foreachBatch(merge_batch), checkpoint)
 
 
 def team_totals(spark: SparkSession, state_path: str) -> DataFrame:
@@ -172,4 +207,4 @@ def hourly_watermarked(stream: DataFrame, sink: str, checkpoint: str, lateness:
         "files",
         "bytes",
     )
-    return _run(hourly.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    return run_to_end(hourly.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)

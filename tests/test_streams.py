@@ -73,7 +73,7 @@ def test_rejects_by_hour_matches_batch(spark, scratch):
         .agg(F.count(F.lit(1)).alias("arrivals"), F.count("reason").alias("rejected"))
         .select("window.start", "window.end", "arrivals", "rejected")
     )
-    assert_same_rows(spark.read.parquet(sink).collect(), expected.collect())
+    assert_same_rows(sinks.read_table(spark, sink, ls.HOURS_SCHEMA).collect(), expected.collect())
 
 
 def test_team_runs_follow_latest_version_whatever_the_arrival_order(spark, scratch):
