@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchflow.schema import CORRUPT_COLUMN, DOCUMENT_SCHEMA, JSON_OPTIONS, TYPED_TEXT_SCHEMA
+from matchflow.schema import CORRUPT_COLUMN, DOCUMENT_SCHEMA, JSON_OPTIONS
 
 # Rejection reasons, in the order the checks run; a document gets the first one that applies.
 REASONS: list[str] = [
@@ -35,36 +35,56 @@ INTEGER_TEXT = r"^-?[0-9]+\z"
 
 def _is(value: Column, *types: str) -> Column:
     """Whether a JSON value is absent, null or of one of the given types."""
-    return value.isNull() | F.schema_of_variant(value).rlike(f"^({'|'.join(('VOID', *types))})")
+    return value.isNull() | F.schema_of_variant(value).isin("VOID", *types)
 
 
 def _all(values: Column, test: Callable[[Column], Column]) -> Column:
     return F.coalesce(F.forall(values, test), F.lit(True))
 
 
-def is_one_document(content: Column) -> Column:
-    """Whether the text is one JSON value with text wherever the loader reads text."""
-    wrapped = F.from_json(F.concat(F.lit('{"d":['), content, F.lit('],"e":1}')), TYPED_TEXT_SCHEMA, JSON_OPTIONS)
+def _is_text(value: Column) -> Column:
+    return _is(value, "STRING")
+
+
+def _well_typed(doc: Column) -> Column:
+    """Whether a document has text wherever the loader reads text. The match number may be a number too."""
+    info = doc["info"]
+    text = [info["city"], info["gender"], info["event"]["name"], info["outcome"]["winner"], info["outcome"]["result"]]
+    number = info["event"]["match_number"]
+    players = lambda ball: _is_text(ball["batter"]) & _is_text(ball["bowler"]) & _is_text(ball["non_striker"])
+    innings = lambda i: _is_text(i["team"]) & _all(i["overs"], lambda over: _all(over["deliveries"], players))
+    return (
+        reduce(Column.__and__, map(_is_text, text)) & (_is(number, "STRING", "BIGINT", "DOUBLE") | F.schema_of_variant(number).startswith("DECIMAL"))
+        & _all(info["dates"], _is_text) & _all(info["teams"], _is_text) & _all(doc["innings"], innings)
+    )
 
-    def right(found: Column) -> Column:
-        doc = F.get(found["d"], 0)
-        info = doc["info"]
-        text = [info["city"], info["gender"], info["event"]["name"], info["outcome"]["winner"], info["outcome"]["result"]]
-        is_text = lambda value: _is(value, "STRING")
-        players = lambda ball: is_text(ball["batter"]) & is_text(ball["bowler"]) & is_text(ball["non_striker"])
-        innings = lambda i: is_text(i["team"]) & _all(i["overs"], lambda over: _all(over["deliveries"], players))
-        return (
-            found[CORRUPT_COLUMN].isNull() & (F.size(found["d"]) == 1) & (found["e"] == 1)
-            & reduce(Column.__and__, map(is_text, text)) & _is(info["event"]["match_number"], "STRING", "BIGINT", "DECIMAL", "DOUBLE")
-            & _all(info["dates"], is_text) & _all(info["teams"], is_text) & _all(doc["innings"], innings)
-        )
 
-    return F.exists(F.array(wrapped), right)
+def _plain_info(info: Column) -> Column:
+    """The match information with its text as STRING."""
+    texts = lambda values: F.transform(values, lambda value: value.cast("string"))
+    text = lambda parent, *names: [parent[name].cast("string").alias(name) for name in names]
+    event, outcome = info["event"], info["outcome"]
+    return F.when(info.isNotNull(), F.struct(
+        texts(info["dates"]).alias("dates"), texts(info["teams"]).alias("teams"), *text(info, "city", "gender"),
+        F.when(event.isNotNull(), F.struct(*text(event, "name", "match_number"))).alias("event"),
+        F.when(outcome.isNotNull(), F.struct(*text(outcome, "winner", "result"), outcome["by"].alias("by"))).alias("outcome")))
 
 
 def parse_document(content: Column) -> Column:
-    """Parse document text into the document struct; NULL for text that isn't one well-typed document."""
-    return F.when(is_one_document(content), F.from_json(content, DOCUMENT_SCHEMA, JSON_OPTIONS))
+    """Parse document text, once, into a struct of meta, info and innings; NULL for text that isn't one well-typed document.
+
+    Team and player names inside `innings` stay VARIANT values that hold text.
+    """
+    found = F.from_json(F.concat(F.lit('{"d":['), content, F.lit('],"e":1}')), DOCUMENT_SCHEMA, JSON_OPTIONS)
+
+    def document(found: Column) -> Column:
+        doc = F.get(found["d"], 0)
+        one = found[CORRUPT_COLUMN].isNull() & (F.size(found["d"]) == 1) & (found["e"] == 1)
+        return F.when(one & doc.isNotNull() & _well_typed(doc), F.struct(
+            doc["meta"].alias("meta"), _plain_info(doc["info"]).alias("info"), doc["innings"].alias("innings")))
+
+    # Inside the array, every use of `found` is the same value, not a copy of the parse.
+    return F.get(F.transform(F.array(found), document), 0)
 
 
 def _empty(arr: Column) -> Column:
@@ -82,7 +102,7 @@ def reject_reason(doc: Column) -> Column:
     margin = outcome.getField("by")
     first_overs = F.get(doc.getField("innings"), 0).getField("overs")
     return (
-        F.when(doc.isNull() | doc.getField(CORRUPT_COLUMN).isNotNull(), F.lit("malformed_json"))
+        F.when(doc.isNull(), F.lit("malformed_json"))
         .when(doc.getField("meta").isNull(), F.lit("missing_meta"))
         .when(info.isNull(), F.lit("missing_info"))
         .when(_empty(info.getField("dates")), F.lit("missing_date"))

@@ -51,7 +51,7 @@ def deliveries(valid: DataFrame, all_innings: bool = False, carry: tuple[str, ..
     overs = innings.select(
         *keep,
         "innings",
-        F.col("inn.team").alias("batting_team"),
+        F.col("inn.team").cast("string").alias("batting_team"),
         F.posexplode(F.col("inn.overs")).alias("overs", "over"),
     )
     balls = overs.select(
@@ -67,9 +67,9 @@ def deliveries(valid: DataFrame, all_innings: bool = False, carry: tuple[str, ..
         "batting_team",
         "overs",
         "ball",
-        F.col("d.batter").alias("batter"),
-        F.col("d.bowler").alias("bowler"),
-        F.col("d.non_striker").alias("non_striker"),
+        F.col("d.batter").cast("string").alias("batter"),
+        F.col("d.bowler").cast("string").alias("bowler"),
+        F.col("d.non_striker").cast("string").alias("non_striker"),
         F.col("d.runs.batter").alias("batter_runs"),
         F.col("d.runs.total").alias("total_runs"),
         F.col("d.runs.extras").alias("extras"),

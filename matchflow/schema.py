@@ -4,35 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+CORRUPT_COLUMN = "_corrupt_record"
+
 # Every document path the loader reads, with the JSON type it expects there. Keys the loader
 # never reads (venue, match_type, ...) are left out, so the parser skips them without building values.
+# Text is read as VARIANT, which keeps its JSON type: reading it as STRING would also take numbers and objects.
 # A delivery's extras and wickets are kept as JSON text: any value fits there, so they never decide
-# whether a document loads, and only the reports that need them read them. `_corrupt_record` receives the text of any document that is not
-# one JSON object or holds a wrong JSON type at a path listed here.
-DOCUMENT_DDL = """
-meta STRING,
-info STRUCT<
-  dates: ARRAY<STRING>,
-  city: STRING,
-  event: STRUCT<name: STRING, match_number: STRING>,
-  gender: STRING,
-  outcome: STRUCT<winner: STRING, result: STRING, `by`: STRUCT<wickets: INT, runs: INT>>,
-  teams: ARRAY<STRING>>,
-innings ARRAY<STRUCT<
-  team: STRING,
+# whether a document loads, and only the reports that need them read them. The document is the only element of `d` and
+# `e` follows it, which no text with more than one JSON value in it gives. `_corrupt_record` receives the text
+# of any document that is not one JSON object or holds a wrong JSON type at a path listed here.
+# Kept as DDL text: `from_json` takes it as is, and building a StructType from DDL needs a session.
+DOCUMENT_SCHEMA = f"""
+d ARRAY<STRUCT<
+ meta: STRING,
+ info: STRUCT<
+  dates: ARRAY<VARIANT>,
+  city: VARIANT,
+  event: STRUCT<name: VARIANT, match_number: VARIANT>,
+  gender: VARIANT,
+  outcome: STRUCT<winner: VARIANT, result: VARIANT, `by`: STRUCT<wickets: INT, runs: INT>>,
+  teams: ARRAY<VARIANT>>,
+ innings: ARRAY<STRUCT<
+  team: VARIANT,
   overs: ARRAY<STRUCT<
-    deliveries: ARRAY<STRUCT<
-      batter: STRING, bowler: STRING, non_striker: STRING,
-      runs: STRUCT<batter: INT, extras: INT, total: INT>,
-      extras: STRING, wickets: STRING>>>>>>,
-_corrupt_record STRING
+   deliveries: ARRAY<STRUCT<
+    batter: VARIANT, bowler: VARIANT, non_striker: VARIANT,
+    runs: STRUCT<batter: INT, extras: INT, total: INT>,
+    extras: STRING, wickets: STRING>>>>>>>>,
+e INT,
+{CORRUPT_COLUMN} STRING
 """
 
-CORRUPT_COLUMN = "_corrupt_record"
-
-# Kept as DDL text: `from_json` takes it as is, and building a StructType from DDL needs a session.
-DOCUMENT_SCHEMA = " ".join(DOCUMENT_DDL.split())
-
 # Parser options: strict JSON (no single quotes, comments or unquoted names) and a column that
 # flags documents the parser could not fully convert.
 JSON_OPTIONS = {
@@ -44,18 +46,6 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
-# The text fields of a document once more, kept with their JSON types. Reading a field as STRING also
-# takes numbers and objects, so the types are checked on this copy. The document is the only element
-# of `d` and `e` follows it, which no text with more than one JSON value in it gives.
-TYPED_TEXT_SCHEMA = f"""
-d ARRAY<STRUCT<info: STRUCT<
-  dates: ARRAY<VARIANT>, city: VARIANT, event: STRUCT<name: VARIANT, match_number: VARIANT>, gender: VARIANT,
-  outcome: STRUCT<winner: VARIANT, result: VARIANT>, teams: ARRAY<VARIANT>>,
- innings: ARRAY<STRUCT<team: VARIANT, overs: ARRAY<STRUCT<deliveries: ARRAY<STRUCT<
-  batter: VARIANT, bowler: VARIANT, non_striker: VARIANT>>>>>>>>,
-e INT, {CORRUPT_COLUMN} STRING
-"""
-
 # The 16 columns of the stored ball table, in stored order, with their stored types.
 STORED_COLUMNS: list[tuple[str, T.DataType]] = [
     ("overs", T.LongType()),
