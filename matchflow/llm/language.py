@@ -29,7 +29,7 @@ REJECTED_SHARE = 0.005
 UNKNOWN = "und"
 
 FOUND = "struct<lang:string,score:double,rejected:boolean>"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # and some numerals, such as ½ and Ⅷ
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -137,7 +137,7 @@ def identified(text: Column, centroids: Centroids | None) -> Column:
             for start, part in byte_slices(texts):
                 best, score = centroids.nearest(part)
                 for k, text in enumerate(part):
-                    if _LETTER.search(text.decode()):
+                    if any(found[0].isalpha() for found in _LETTER.finditer(text.decode())):
                         langs[start + k], scores[start + k] = centroids.languages[best[k]], score[k]
                         rejected[start + k] = score[k] < centroids.least[best[k]]
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores), pa.array(rejected)], ["lang", "score", "rejected"])

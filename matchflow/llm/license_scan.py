@@ -22,7 +22,8 @@ EQUIVALENT = (("licence", "license"), ("non commercial", "noncommercial"), ("sub
 COPYRIGHT_LINES = (
     r"(?m)^[^\p{L}\p{N}\n]*(?:(?i:copyright)[ \t:,]*(?:(?i:\(c\)|by\b)|[©\[<{]|\d{4}"
     r"|(?!Holder|Owner|Notice|Licen[sc]e|Law|Act\b|Statement|Treat|Interest|Protection|Right)\p{Lu}\p{Ll})|(?i:\(c\))[ \t]*(?i:copyright|\d{4})|©)[^\n]*"
-    r"(?:\n\s*[^\p{L}\p{N}\n]*(?i:all rights reserved)[^\p{L}\p{N}\n]*)?$")
+    # Possessive, so that a long run of spaces is read once and not split in every way.
+    r"(?:\n\s*+[^\p{L}\p{N}\n]*+(?i:all rights reserved)[^\p{L}\p{N}\n]*+)?$")
 
 
 def canonical(text: Column) -> Column:

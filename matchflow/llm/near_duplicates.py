@@ -4,7 +4,8 @@
    Texts with equal sets are one class from here on, so exact copies cost nothing more.
 2. Bands of registers put similar classes into common buckets. Within a bucket, the likelihood of two
    sketches tells whether their sets can be similar enough. That gives families.
-3. Within a family, links are confirmed on the full shingle sets of the texts.
+3. The pairs that led to a family are confirmed on the full shingle sets of the texts. Mostly they connect the whole
+   family, and it is done. Only families that fall apart are searched again, all members by full sets.
 
 Large buckets and families are dealt out in blocks, and each pair of blocks is searched in one task. A search
 follows links outwards from one member and compares with members not reached yet, so a group of
@@ -26,11 +27,14 @@ from matchflow.sources.tables import read_table
 
 #: Documents are linked from this many hundredths of common shingles on.
 SIMILAR_PERCENT = 75
-BAND_REGISTERS = 4
-#: Four standard deviations below the similarity asked for, so that the estimate hides no link.
-LIKELY = 0.6
+#: Bands of three miss about one in ten thousand million links.
+BAND_REGISTERS = 3
+#: Over six standard deviations below the similarity asked for: of a thousand million links, the estimate hides about one.
+LIKELY = 0.5
 BUCKET_BLOCK = 8192
 FAMILY_BLOCK = 1024
+#: A text is compared with at most about so many others in one task.
+PARTNERS = 1024
 
 SKETCH = "struct<n_shingles:bigint,digest:binary,registers:binary>"
 
@@ -47,7 +51,9 @@ def sketch_texts(texts: pa.Array) -> pa.Array:
 
 
 def band_keys(sketches: pa.Array) -> pa.Array:
-    table = np.frombuffer(b"".join(sketches.to_pylist()), np.uint16).reshape(len(sketches), -1, BAND_REGISTERS).astype(np.uint64)
+    used = REGISTERS // BAND_REGISTERS * BAND_REGISTERS
+    table = np.frombuffer(b"".join(sketches.to_pylist()), np.uint16).reshape(-1, REGISTERS)[:, :used]
+    table = table.reshape(len(sketches), -1, BAND_REGISTERS).astype(np.uint64)
     keys = np.broadcast_to(np.arange(table.shape[1], dtype=np.uint64), table.shape[:2])
     for k in range(BAND_REGISTERS):
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + table[:, :, k])
@@ -87,18 +93,18 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
 
 
 def reached(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """For each of `count` members the first member that links lead to it from. `linked` compares one
-    member with several."""
-    first, left = np.arange(count), np.arange(count)
+    """For each of `count` members the linked member that it was first reached from; itself where a search
+    starts. `linked` compares one member with several."""
+    before, left = np.arange(count), np.arange(count)
     while len(left):
-        seed, left = left[0], left[1:]
-        waiting = [seed]
+        waiting, left = [left[0]], left[1:]
         while waiting and len(left):
-            hit = linked(waiting.pop(), left)
-            first[left[hit]] = seed
+            one = waiting.pop()
+            hit = linked(one, left)
+            before[left[hit]] = one
             waiting += left[hit].tolist()
             left = left[~hit]
-    return first
+    return before
 
 
 def likely_links(sketches: np.ndarray, sizes: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
@@ -108,8 +114,13 @@ def likely_links(sketches: np.ndarray, sizes: np.ndarray, one: int, others: np.n
     return near
 
 
+def similar(one: np.ndarray, other: np.ndarray) -> bool:
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * both >= SIMILAR_PERCENT * (len(one) + len(other) - both)
+
+
 def _edges(groups: Iterator[pa.Table], confirm: bool) -> Iterator[pa.RecordBatch]:
-    """Links from each reached member of a group to the first one, by sketches or by full sets."""
+    """A link for each reached member of a group, by sketches or by full sets."""
     nodes, roots = [], []
     for table in groups:
         ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
@@ -121,14 +132,13 @@ def _edges(groups: Iterator[pa.Table], confirm: bool) -> Iterator[pa.RecordBatch
         def linked(one: int, others: np.ndarray, sketches=sketches, sizes=sizes, sets=sets) -> np.ndarray:
             hit = likely_links(sketches, sizes, one, others)
             for at in np.flatnonzero(hit) if sets else ():
-                both = len(np.intersect1d(sets[one], sets[others[at]], assume_unique=True))
-                hit[at] = 100 * both >= SIMILAR_PERCENT * (sizes[one] + sizes[others[at]] - both)
+                hit[at] = similar(sets[one], sets[others[at]])
             return hit
 
-        first = reached(len(ids), linked)
-        moved = np.flatnonzero(first != np.arange(len(ids)))
+        before = reached(len(ids), linked)
+        moved = np.flatnonzero(before != np.arange(len(ids)))
         nodes.append(ids[moved])
-        roots.append(ids[first[moved]])
+        roots.append(ids[before[moved]])
         if len(nodes) >= 10_000:
             yield pa.record_batch([np.concatenate(nodes), np.concatenate(roots)], ["node", "root"])
             nodes, roots = [], []
@@ -146,6 +156,34 @@ def links(rows: DataFrame, group: str, block: int, confirm: bool) -> DataFrame:
     return dealt.mapInArrow(search, "node bigint, root bigint").distinct()
 
 
+def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that are linked, of rows sorted so that each root's text (without a node) comes before its nodes' texts."""
+    root_set = np.zeros(0, np.uint64)
+    for batch in batches:
+        nodes, roots = batch.column("node").to_pylist(), batch.column("root").to_pylist()
+        hits = []
+        for at, text in enumerate(batch.column("text").cast(pa.binary())):
+            shingles = shingle_set(text.as_py())
+            if nodes[at] is None:
+                root_set = shingles
+            elif similar(root_set, shingles):
+                hits.append(at)
+        yield pa.record_batch([pa.array([nodes[at] for at in hits], pa.int64()), pa.array([roots[at] for at in hits], pa.int64())], ["node", "root"])
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (node, root) whose texts are linked by their full sets. `texts` has each doc_id once.
+
+    A task holds one set at a time. A root with very many nodes is dealt out with `PARTNERS` of them to a task.
+    """
+    shares = pairs.groupBy("root").agg(F.ceil(F.count("*") / PARTNERS).alias("shares"))
+    nodes = pairs.join(shares, "root").select("root", F.pmod(F.xxhash64("node"), "shares").alias("share"), "node")
+    roots = shares.select("root", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)).alias("share"), F.lit(None).cast("bigint").alias("node"))
+    rows = nodes.join(texts.withColumnRenamed("doc_id", "node"), "node").unionByName(roots.join(texts.withColumnRenamed("doc_id", "root"), "root"))
+    dealt = rows.repartition("root", "share").sortWithinPartitions("root", "share", F.col("node").asc_nulls_first())
+    return dealt.select("node", "root", "text").mapInArrow(_confirm, "node bigint, root bigint")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """One row (node, root) for every node of `edges` that isn't the smallest of its component.
 
@@ -181,13 +219,18 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")), "classes")
     buckets = classes.select("doc_id", F.explode(F.arrow_udf(band_keys, "array<bigint>")("registers")).alias("bucket"))
     shared = buckets.join(buckets.groupBy("bucket").count().filter("count > 1"), "bucket", "left_semi")
-    families = connected(links(shared.join(classes.drop("digest"), "doc_id"), "bucket", BUCKET_BLOCK, confirm=False))
+    likely = stored(links(shared.join(classes.drop("digest"), "doc_id"), "bucket", BUCKET_BLOCK, confirm=False), "likely-links")
+    families = connected(likely)
     members = families.union(families.select(F.col("root").alias("node"), "root").distinct()).select(F.col("node").alias("doc_id"), F.col("root").alias("family"))
-    full = texts.join(members.join(classes.drop("digest"), "doc_id"), "doc_id").dropDuplicates(["doc_id"])
-    roots = connected(links(full, "family", FAMILY_BLOCK, confirm=True))
+    full = stored(texts.join(members, "doc_id").dropDuplicates(["doc_id"]), "family-texts")
+    sure = stored(confirmed(likely, full.select("doc_id", "text")), "sure-links")
+    parts = members.join(connected(sure).select(F.col("node").alias("doc_id"), F.col("root").alias("part")), "doc_id", "left")
+    apart = parts.groupBy("family").agg(F.min(F.coalesce("part", "doc_id")).alias("a"), F.max(F.coalesce("part", "doc_id")).alias("z")).where("a < z").select("family")
+    again = full.join(apart, "family", "left_semi").join(classes.drop("digest"), "doc_id")
+    roots = connected(sure.union(links(again, "family", FAMILY_BLOCK, confirm=True)))
     of_class = classes.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component"))
     return sketches.join(of_class, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ LENGTHS = (512, 1024, 2048, 4096, 8192)
 SEQUENCE_COST = 32
 GROUP_PIECES = 50_000
 
+TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"
+#: A token with the white space after it; the first one also takes that before it.
+TOKEN_WITH_SPACE = rf"(?:^\s+)?(?:{TOKEN})\s*"
+
 
 class Lengths:
     """How many pieces of each length are left, with the longest one up to a bound found fast."""
@@ -73,7 +77,7 @@ def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndar
 
 def token_count(text: Column) -> Column:
     """Words and single other characters, a common stand-in for a tokenizer's count; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")), F.lit(0)).cast("bigint")
+    return F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0)).cast("bigint")
 
 
 def packed(items: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
@@ -107,6 +111,23 @@ def packed(items: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     return pieces.withColumn("group", group).groupBy("group").applyInArrow(pack_group, schema)
 
 
+def sequences(documents: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
+    """Training sequences packed from `documents` (doc_id, text): one row each with bin, length, n_tokens and parts.
+
+    `parts` lists the pieces in their order, each with its offset, n_tokens, doc_id, piece and text. The texts of a document's
+    pieces joined in order are the document again. Null texts and texts without tokens are in no sequence. Rows
+    that repeat a doc_id are packed each on their own, and one without doc_id like any other.
+    """
+    rows = stored(documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "texts-to-pack")
+    places = packed(rows.select(F.col("row").alias("doc_id"), token_count(F.col("text")).alias("n_tokens")), lengths)
+    places = places.where("bin is not null").withColumnRenamed("doc_id", "row")
+    tokens = F.regexp_extract_all("text", F.lit(TOKEN_WITH_SPACE), F.lit(0))
+    is_whole = (F.col("start") == 0) & (F.col("n_tokens") < max(lengths))
+    text = F.when(is_whole, F.col("text")).otherwise(F.array_join(F.slice(tokens, (F.col("start") + 1).cast("int"), F.col("n_tokens").cast("int")), ""))
+    parts = places.join(rows, "row").select("bin", "length", F.struct("offset", "n_tokens", "doc_id", "piece", text.alias("text")).alias("part"))
+    return parts.groupBy("bin", "length").agg(F.sum("part.n_tokens").alias("n_tokens"), F.sort_array(F.collect_list("part")).alias("parts"))
+
+
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Sequence and offset for every piece of every text of `documents`."""
-    return packed(read_table(spark, tables, "documents").select("doc_id", token_count(F.col("text")).alias("n_tokens")))
+    """Training sequences with the text of all `documents`."""
+    return sequences(read_table(spark, tables, "documents"))

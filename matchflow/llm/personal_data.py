@@ -77,6 +77,8 @@ _SHAPES = {
     "has_letters": re.compile(r".*[^\W\d_].*", re.DOTALL),
 }
 _FEATURES = ["any", *_SHAPES, "card_length", "luhn_card", "phone_length", "two_tokens", "long", "phone_word", "full_phone_shape", "ipv6_groups"]
+#: Cards, phone numbers and IPv6 addresses are shorter than this, with all their separators.
+LONGEST_NUMBER = 120
 _PLACE = {name: k for k, name in enumerate(_FEATURES)}
 _PHONE_WORD = re.compile(r"(?:tel|phone|call|fax|mobile|cell)[.:]*", re.IGNORECASE)
 _CHUNK = re.compile(r"\S+")
@@ -96,9 +98,11 @@ def segment_span(text: str, chunks: list[tuple[int, int]], start: int, end: int)
 def segment_features(text: str, chunks: list[tuple[int, int]]) -> semi_markov.Features:
     def features(start: int, end: int) -> list[int]:
         a, b = segment_span(text, chunks, start, end)
-        part = _MASKED_DOT.sub(".", text[a:b]) if b - a <= 120 else ""
-        digits = _digits(part)
-        names = ["any", *[name for name, shape in _SHAPES.items() if shape.fullmatch(part)]]
+        part = _MASKED_DOT.sub(".", text[a:b])
+        # Only an address can be so long, so nothing else is looked for, and a long run is read few times.
+        shapes = _SHAPES if b - a <= LONGEST_NUMBER else ("masked_email", "has_letters")
+        digits = _digits(part) if b - a <= LONGEST_NUMBER else ""
+        names = ["any", *[name for name in shapes if _SHAPES[name].fullmatch(part)]]
         if 13 <= len(digits) <= 19 and "has_letters" not in names:
             names += ["card_length"] + ["luhn_card"] * passes_luhn(digits)
         if 9 <= len(digits) <= 15:

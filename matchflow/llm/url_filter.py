@@ -24,6 +24,8 @@ BLOCKED_WORDS = ("casino", "poker", "slots", "jackpot", "win-big", "bets", "spor
 ALLOWED_WORDS = ("news", "weather", "library", "university", "museum", "recipes", "gardening", "history", "physics", "city-council", "health-service",
                  "travel-notes", "bookshop", "orchestra", "football-club", "open-source", "chemistry", "photo-journal", "school", "train-times",
                  "the-herald", "northern-post", "islands", "then-and-now", "thirteen", "mountain", "river-trust", "attention", "nation", "thread")
+#: The same words as folders on hosts of no kind, so that a path can decide too.
+PATH_PATTERNS = ("https://river.example.org/{}/list", "http://www.example.com/en/{}/7.html", "https://m.example.net/{}")
 # Most hosts are ordinary names, so the allowed side also has names put together from common syllables.
 SYLLABLES = ("an", "ber", "con", "den", "er", "hal", "in", "lor", "mon", "ter", "the", "ton")
 PATTERNS = ("https://www.{}.example.com/en/12", "http://m.{}.example.org/page/7.html", "https://blog.{}.example.net/de/index")
@@ -64,7 +66,7 @@ def character_grams(host: Column, path: Column) -> Column:
 def labelled_addresses(spark: SparkSession) -> DataFrame:
     """The built-in training table: url and label (1 for blocked)."""
     allowed = [*ALLOWED_WORDS, *(a + b for a in SYLLABLES for b in SYLLABLES)]
-    rows = [(pattern.format(word), label) for words, label in ((BLOCKED_WORDS, 1.0), (allowed, 0.0)) for word in words for pattern in PATTERNS]
+    rows = [(pattern.format(word), label) for words, label in ((BLOCKED_WORDS, 1.0), (allowed, 0.0)) for word in words for pattern in (*PATTERNS, *PATH_PATTERNS)]
     return spark.createDataFrame(rows, "url string, label double")
 
 

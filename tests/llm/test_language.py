@@ -12,10 +12,10 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_odd_texts(spark, scratch):
-    texts = {k: f"the cat and the dog went to town number {k}" for k in range(20)} | {20: None, 21: "", 22: "12 34 !?", 23: "the " * 50_000}
+    texts = {k: f"the cat and the dog went to town number {k}" for k in range(20)} | {20: None, 21: "", 22: "12 34 !?", 23: "the " * 50_000, 24: "½ ² ① Ⅷ"}
     folder = write_documents(spark, scratch, texts)
     rows = {r.doc_id: r for r in language.language_of_documents(spark, folder).collect()}
-    assert {k for k, r in rows.items() if r.lang_pred == "und" and r.score == 0} == {20, 21, 22}
+    assert {k for k, r in rows.items() if r.lang_pred == "und" and r.score == 0} == {20, 21, 22, 24}
     assert rows[3].lang_pred == "en" and not rows[5].rejected
 
 

@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+import time
 from pathlib import Path
 
 import pytest
@@ -50,3 +51,11 @@ def test_full_texts_of_long_licences(spark):
     rows += [(name, " ".join(text.split("\n\n", 1)[0].split()) + "\n\n" + text.split("\n\n", 1)[1].replace("https:", "http:")) for name, text in rows]
     found = license_scan.licenses_in(spark.createDataFrame(rows, "doc_id string, text string"), license_scan.known_digests(spark)).filter("part = 'text'")
     assert sorted((r.doc_id, r.license_id) for r in found.collect()) == sorted((name, name) for name, _ in rows)
+
+
+def test_long_runs_of_spaces_are_read_once(spark):
+    texts = spark.createDataFrame([("Copyright 2020 Jo\n" + " " * 1_000_000 + "end",), ("Copyright 2020 Jo\n \t-\n",)], "text string").repartition(1).cache()
+    texts.count()
+    start = time.perf_counter()
+    assert [r[0] for r in texts.select(license_scan.canonical(texts["text"])).collect()] in (["end", ""], ["", "end"])
+    assert time.perf_counter() - start < 5

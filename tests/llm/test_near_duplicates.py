@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchflow.llm import near_duplicates as nd
@@ -52,6 +53,7 @@ def made_up_texts(rng):
 def test_components_match_all_pairs(spark, scratch, monkeypatch, block):
     monkeypatch.setattr(nd, "BUCKET_BLOCK", block)
     monkeypatch.setattr(nd, "FAMILY_BLOCK", block)
+    monkeypatch.setattr(nd, "PARTNERS", block)
     texts = made_up_texts(random.Random(block))
     rows = nd.near_duplicates(spark, write_documents(spark, scratch, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_components(texts)
@@ -82,3 +84,14 @@ def test_sketches_merge_and_estimate():
     assert (np.maximum(a, b) == shingles.registers(np.union1d(one, other))).all()
     likely = lambda least: shingles.likely_similar(a, b[None], 4000, np.array([4000]), least)[0]
     assert likely(0.6) and not likely(0.92)
+
+
+def test_the_estimate_hides_no_link():
+    """20,000 pairs of sets that share exactly 75% of their members."""
+    rng = np.random.default_rng(8)
+    for _ in range(20_000):
+        pool = rng.integers(0, 1 << 63, 40, np.uint64)
+        one, other = shingles.registers(pool[:35]), shingles.registers(pool[5:])
+        assert shingles.likely_similar(one, other[None], 35, np.array([35]), nd.LIKELY)[0]
+        keys = nd.band_keys(pa.array([one.tobytes(), other.tobytes()])).to_pylist()
+        assert set(keys[0]) & set(keys[1])

@@ -41,3 +41,34 @@ def test_every_token_once(spark, monkeypatch):
 def test_token_count(spark):
     texts = spark.createDataFrame([("Don't stop, é1!",), (None,), ("",), (" \n",)], "text string")
     assert [r.n for r in texts.select(packing.token_count(texts["text"]).alias("n")).collect()] == [7, 0, 0, 0]
+
+
+def test_sequences_hold_the_documents(spark):
+    texts = [(1, "  one, two\n\nthree "), (2, "\n" + "word! \u00a0é2\t" * 7000 + "\n"), (3, None), (4, ""), (5, " \n"), (1, "again"), (None, "x" * 50_000), (6, "a " * 8192), (7, "日本 語")]
+    rows = packing.sequences(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    pieces = sorted((part.doc_id or 0, part.piece, part.text) for row in rows for part in row.parts)
+    assert "".join(text for doc_id, _, text in pieces if doc_id == 2) == texts[1][1] and sum(doc_id == 2 for doc_id, *_ in pieces) > 3
+    assert sorted(text for doc_id, _, text in pieces if doc_id != 2) == sorted(text for doc_id, text in texts if text and text.strip() and doc_id != 2)
+    for row in rows:
+        assert [part.offset for part in row.parts] == [sum(p.n_tokens for p in row.parts[:k]) for k in range(len(row.parts))]
+        assert row.n_tokens == sum(part.n_tokens for part in row.parts) <= row.length
+
+
+def least_room(sizes, lengths):
+    """The least total length of bins that hold all pieces, by trying every way."""
+    def place(left, rooms):
+        if not left:
+            return sum(min(x for x in lengths if x >= used) for used in rooms)
+        ways = [place(left[1:], [*rooms[:k], used + left[0], *rooms[k + 1:]]) for k, used in enumerate(rooms) if used + left[0] <= max(lengths)]
+        return min([*ways, place(left[1:], [*rooms, left[0]])])
+    return place(sorted(sizes, reverse=True), [])
+
+
+def test_small_cases_come_near_the_best_packing():
+    rng, used, least = np.random.default_rng(3), 0, 0
+    for _ in range(60):
+        sizes = rng.integers(1, 17, 7)
+        bins, _, lengths = packing.pack(sizes, (4, 8, 16))
+        used += sum(dict(zip(bins.tolist(), lengths.tolist(), strict=True)).values())
+        least += least_room(sizes.tolist(), (4, 8, 16))
+    assert least <= used <= 1.1 * least

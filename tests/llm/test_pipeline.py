@@ -20,4 +20,5 @@ def test_each_stage_takes_effect(spark, scratch):
         left.append(sorted(r.doc_id for r in docs.collect()))
     assert left == [[1, 2, 4, 6], [1, 4, 6], [1, 6], [1, 6]]
     assert [r.text.split()[-1] for r in docs.collect() if r.doc_id == 6] == ["[email]"]
-    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, folder).collect()) == [1, 6]
+    packed = [part for row in corpus_pipeline.run(spark, folder).collect() for part in row.parts]
+    assert sorted(part.doc_id for part in packed) == [1, 6] and CLEAN in [part.text for part in packed]

@@ -38,3 +38,10 @@ def test_query_accepts_whole_table(spark, data_root):
     rows = url_filter.url_verdicts(spark, f"{data_root}/sf0.01")
     assert rows.columns[:5] == ["page_id", "host", "path", "rule", "verdict"]
     assert rows.count() == spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").count()
+
+
+def test_the_path_counts_on_a_neutral_host(spark, model):
+    urls = {"https://river.example.org/casino/poker/jackpot": "block", "https://harbour.example.org/en/xxx/porn/sexcam": "block",
+            "https://harbour.example.org/en/library/history": "allow", "https://river.example.org/weather/12": "allow"}
+    rows = url_filter.judged(spark.createDataFrame([(url,) for url in urls], "url string"), model).collect()
+    assert {r.url: r.address.verdict for r in rows} == urls
