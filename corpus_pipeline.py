@@ -7,7 +7,6 @@ tables. Its result is written as Parquet and read back as the next stage's docum
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchflow.checkpoints import work_path
 from matchflow.llm import decontamination, near_duplicates, packing, personal_data, quality
@@ -35,8 +34,8 @@ def personal_data_stage(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Where every piece of every document goes in the training sequences."""
-    return packing.packed(docs.select("doc_id", packing.token_count(F.col("text")).alias("n_tokens")))
+    """Training sequences, each with the texts packed into it."""
+    return packing.sequences(docs)
 
 
 STAGES = [
