@@ -5,12 +5,16 @@ touch, keeps per key the rows of the greatest version, and writes those buckets
 generation:
 
     <table>/gen=<g>/key_bucket=<b>/part-*.parquet     bucket b as rewritten by merge g
-    <table>/_generations/gen=<g>/...                   commit record: the buckets merge g wrote
+    <table>/_generations/gen=<g>/...                   commit record: the buckets merge g wrote, and the
+                                                       generations (parents) it read for each of them
 
-Readers take each bucket from its latest committed generation. Nothing is deleted, so a merge
-that stops at any point leaves the table as it was, and the merge becomes visible in the single
-step of writing its commit record. The number of buckets is fixed when the table is created and kept
-with its commit records. A merge rewrites the buckets that its keys fall into, and applying the same updates twice leaves the table unchanged.
+Readers take the committed generations of a bucket that no other one has as a parent. Usually that is one. Two merges
+that ran at once leave two, and both count: a key's greatest version is taken from either, and the next merge
+joins them. So no merge waits for another or loses its rows.
+
+Nothing is deleted, so a merge that stops at any point leaves the table as it was, and the merge becomes visible in the
+single step of writing its commit record. The number of buckets is fixed when the table is created and kept
+with its commit records. Applying the same updates twice leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -20,12 +24,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchflow.checkpoints import checkpoint_dir
 from matchflow.operators.paths import folder_exists
 
 BUCKET = "key_bucket"
 GENERATION = "gen"
 GENERATIONS = "_generations"
-GENERATION_SCHEMA = f"{BUCKET} INT, buckets INT, committed_at TIMESTAMP, {GENERATION} STRING"
+GENERATION_SCHEMA = f"{BUCKET} INT, buckets INT, parent STRING, key_column STRING, version_column STRING, {GENERATION} STRING"
 #: A new table gets a bucket for about so many of the rows it starts with, and at least `FEWEST_BUCKETS`.
 ROWS_PER_BUCKET = 50_000
 FEWEST_BUCKETS = 64
@@ -46,29 +51,41 @@ def _bucket_count(spark: SparkSession, path: str) -> int | None:
     return spark.read.schema(GENERATION_SCHEMA).parquet(f"{path.rstrip('/')}/{GENERATIONS}").agg(F.max("buckets")).first()[0]
 
 
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(GENERATION_SCHEMA).parquet(f"{path.rstrip('/')}/{GENERATIONS}")
+
+
 def _current_generations(spark: SparkSession, path: str) -> DataFrame:
-    """(key_bucket, gen) of the latest committed generation of each bucket: one row per bucket."""
-    records = spark.read.schema(GENERATION_SCHEMA).parquet(f"{path.rstrip('/')}/{GENERATIONS}")
-    latest_first = Window.partitionBy(BUCKET).orderBy(F.col("committed_at").desc(), F.col(GENERATION).desc())
-    return (
-        records.withColumn("_pick", F.row_number().over(latest_first))
-        .where(F.col("_pick") == 1)
-        .select(BUCKET, GENERATION)
-    )
-
-
-def _read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of the current generation of every bucket, with the bucket column."""
+    """(key_bucket, gen) of the committed generations of each bucket that no merge has read and rewritten since."""
+    records = _records(spark, path)
+    read_since = records.where("parent is not null").select(BUCKET, F.col("parent").alias(GENERATION))
+    return records.select(BUCKET, GENERATION).distinct().join(read_since, [BUCKET, GENERATION], "left_anti")
+
+
+def _latest(rows: DataFrame, key: str, version: str, *then: str) -> DataFrame:
+    """Per key the rows of the greatest version; of equal versions those that are greatest in the columns `then`."""
+    # Rows are dealt by bucket, so that each bucket is written by one task.
+    per_key = Window.partitionBy(BUCKET, key)
+    ranked = rows.repartition(BUCKET).withColumn("_rank", F.struct(version, *then))
+    return ranked.withColumn("_best", F.max("_rank").over(per_key)).where(F.col("_rank") == F.col("_best")).drop("_rank", "_best")
+
+
+def _read_generations(spark: SparkSession, path: str, schema: str, generations: DataFrame) -> DataFrame:
+    """Rows of the given generations, with their bucket and generation."""
     rows = spark.read.schema(f"{schema}, {GENERATION} STRING, {BUCKET} INT").parquet(path)
-    current = _current_generations(spark, path)
-    return rows.join(current, [GENERATION, BUCKET], "left_semi").drop(GENERATION)
+    return rows.join(generations, [GENERATION, BUCKET], "left_semi")
 
 
 def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows of the keyed table (bucket column dropped); empty if it does not exist yet."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return _read_current(spark, path, schema).drop(BUCKET)
+    current = _current_generations(spark, path)
+    rows = _read_generations(spark, path, schema, current)
+    if not current.groupBy(BUCKET).count().where("count > 1").isEmpty():
+        columns = _records(spark, path).select("key_column", "version_column").first()
+        rows = _latest(rows, columns.key_column, columns.version_column, GENERATION)
+    return rows.drop(BUCKET, GENERATION)
 
 
 def merge_latest(
@@ -89,28 +106,23 @@ def merge_latest(
     updates = updates.select(*[f.split(" ")[0] for f in _fields(schema)])
     buckets = _bucket_count(spark, path) or buckets or max(FEWEST_BUCKETS, updates.count() // ROWS_PER_BUCKET)
     updates = updates.withColumn(BUCKET, bucket_of(key, buckets))
-    touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-    if not touched:
+    touched = updates.select(BUCKET).distinct()
+    if touched.isEmpty():
         return
-    # Rows of one key come from one source and one version: the greatest version wins, and on a
-    # tie the update wins over the stored copy, so re-applying an update leaves the table as it was.
-    candidates = updates.withColumn("_source", F.lit(1))
+    # On a tie the update wins over the stored copy, so applying an update again leaves the table as it was.
+    candidates = updates.withColumn("_source", F.lit(1)).withColumn(GENERATION, F.lit(""))
+    parents = spark.createDataFrame([], f"{BUCKET} INT, parent STRING")
     if _exists(spark, path):
-        stored = _read_current(spark, path, schema).where(F.col(BUCKET).isin(touched)).withColumn("_source", F.lit(0))
-        candidates = stored.unionByName(candidates)
-    rank = F.struct(F.col(version), F.col("_source"))
-    per_key = Window.partitionBy(key)
-    merged = (
-        candidates.withColumn("_rank", rank)
-        .withColumn("_best", F.max("_rank").over(per_key))
-        .where(F.col("_rank") == F.col("_best"))
-        .drop("_rank", "_best", "_source")
-    )
+        # Which generations this merge reads is fixed here: others may commit while it runs.
+        checkpoint_dir(spark)
+        current = _current_generations(spark, path).join(touched, BUCKET, "left_semi").checkpoint()
+        parents = current.withColumnRenamed(GENERATION, "parent")
+        candidates = candidates.unionByName(_read_generations(spark, path, schema, current).withColumn("_source", F.lit(0)))
+    merged = _latest(candidates, key, version, "_source", GENERATION).drop("_source", GENERATION)
     generation = uuid.uuid4().hex
     merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{path.rstrip('/')}/{GENERATION}={generation}")
-    record = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} INT").select(
-        BUCKET, F.lit(buckets).alias("buckets"), F.current_timestamp().alias("committed_at")
-    )
+    record = touched.join(parents, BUCKET, "left").select(
+        BUCKET, F.lit(buckets).cast("int").alias("buckets"), "parent", F.lit(key).alias("key_column"), F.lit(version).alias("version_column"))
     record.coalesce(1).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{GENERATIONS}/{GENERATION}={generation}")
 
 

@@ -11,10 +11,13 @@ writing rows and committing leaves an uncommitted partition that readers skip, a
 simply loaded again by the next run. Every run has an id of its own (`new_load_id`), so no load ever
 touches the rows or the record of another.
 
-A replacing load is committed with a record that marks it as a replace: readers then see only
-loads committed at or after the latest replace. Nothing is deleted, so a replace that stops
-midway leaves the earlier table exactly as it was, and the replace itself becomes visible in
-the single step of writing its commit record.
+A replacing load first lists the loads it is to replace, those visible when it starts:
+
+    <target>/_replaced/load=<id>/part-*.parquet   the loads that load <id> replaces
+
+Once it is committed, readers skip the loads on its list. A load that others append meanwhile isn't on the list
+and stays. Nothing is deleted, so a replace that stops midway leaves the earlier table exactly as it was, and
+the replace itself becomes visible in the single step of writing its commit record.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from matchflow.schema import ALL_TEXT_SCHEMA, STORED_NAMES, STORED_SCHEMA
 LOAD_COLUMN = "load"
 COMMITS = "_loads"
 FILES = "_files"
+REPLACED = "_replaced"
 COMMIT_SCHEMA = "loaded_at TIMESTAMP, replaces BOOLEAN, load STRING"
 FILES_SCHEMA = "path STRING, landed_at TIMESTAMP, archive STRING, load STRING"
 
@@ -74,24 +78,37 @@ def _records(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _visible_ids(spark: SparkSession, target: str) -> DataFrame:
-    """Ids (and commit times) of committed loads that no later replace has superseded.
-
-    The commit log holds one marker per load, so the time of the latest replace is one small
-    aggregate, returned as a single value.
-    """
+    """Ids (and commit times) of committed loads that no committed replace has on its list."""
     markers = _records(spark, target)
-    latest_replace = markers.where(F.coalesce("replaces", F.lit(False))).agg(F.max("loaded_at")).first()[0]
-    if latest_replace is not None:
-        markers = markers.where(F.col("loaded_at") >= F.lit(latest_replace))
+    folder = f"{target.rstrip('/')}/{REPLACED}"
+    if folder_exists(spark, folder):
+        lists = spark.read.schema(f"replaced STRING, {LOAD_COLUMN} STRING").parquet(folder)
+        replaced = lists.join(markers.where("replaces"), LOAD_COLUMN, "left_semi").select(F.col("replaced").alias(LOAD_COLUMN))
+        markers = markers.join(replaced, LOAD_COLUMN, "left_anti")
     return markers.select(LOAD_COLUMN, "loaded_at")
 
 
-def committed_files(spark: SparkSession, target: str) -> DataFrame:
-    """Commit records of the loads visible in the target: one row per file loaded, with its load id."""
+def loads_to_replace(spark: SparkSession, target: str, load_id: str) -> DataFrame:
+    """List the loads that load `load_id` replaces, and return their ids: those visible now.
+
+    A load that runs again after a stop keeps the list of its first attempt.
+    """
+    folder = f"{target.rstrip('/')}/{REPLACED}"
+    if not folder_exists(spark, f"{folder}/{LOAD_COLUMN}={load_id}"):
+        visible = _visible_ids(spark, target).select(F.col(LOAD_COLUMN).alias("replaced"))
+        # The null row makes an empty list a list too.
+        write_load(visible.union(spark.sql("SELECT CAST(NULL AS STRING)")), folder, load_id)
+    listed = spark.read.schema("replaced STRING").parquet(f"{folder}/{LOAD_COLUMN}={load_id}")
+    return listed.where("replaced is not null").select(F.col("replaced").alias(LOAD_COLUMN))
+
+
+def committed_files(spark: SparkSession, target: str, loads: DataFrame | None = None) -> DataFrame:
+    """Files of the loads visible in the target, or of `loads` alone: one row per file loaded, with its load id."""
     folder = f"{target.rstrip('/')}/{FILES}"
     if not folder_exists(spark, folder):
         return spark.createDataFrame([], f"{FILES_SCHEMA}, loaded_at TIMESTAMP")
-    return spark.read.schema(FILES_SCHEMA).parquet(folder).join(_visible_ids(spark, target), LOAD_COLUMN)
+    ids = _visible_ids(spark, target)
+    return spark.read.schema(FILES_SCHEMA).parquet(folder).join(ids if loads is None else ids.join(loads, LOAD_COLUMN, "left_semi"), LOAD_COLUMN)
 
 
 def load_log(spark: SparkSession, target: str) -> DataFrame:
@@ -117,10 +134,12 @@ def table_exists(spark: SparkSession, target: str) -> bool:
     return folder_exists(spark, f"{target.rstrip('/')}/{COMMITS}")
 
 
-def read_table(spark: SparkSession, target: str, schema: T.StructType = STORED_SCHEMA) -> DataFrame:
-    """Rows of every visible committed load, in the table's columns (load ids dropped)."""
+def read_table(
+    spark: SparkSession, target: str, schema: T.StructType = STORED_SCHEMA, loads: DataFrame | None = None
+) -> DataFrame:
+    """Rows of every visible committed load, or of `loads` alone, in the table's columns (load ids dropped)."""
     rows = spark.read.schema(_with_load(schema)).parquet(target)
-    return rows.join(_visible_ids(spark, target), LOAD_COLUMN, "left_semi").select(*schema.names)
+    return rows.join(_visible_ids(spark, target) if loads is None else loads, LOAD_COLUMN, "left_semi").select(*schema.names)
 
 
 def append(spark: SparkSession, rows: DataFrame, target: str, load_id: str, files: DataFrame | None = None) -> None:
@@ -131,12 +150,14 @@ def append(spark: SparkSession, rows: DataFrame, target: str, load_id: str, file
 
 
 def replace(spark: SparkSession, rows: DataFrame, target: str, load_id: str, files: DataFrame | None = None) -> None:
-    """Replace all earlier loads of the target with `rows` as load `load_id`.
+    """Replace the loads visible in the target with `rows` as load `load_id`.
 
     The rows are written as the load's own partition and the load is committed as a replace;
-    earlier loads stay on storage but are no longer read.
+    earlier loads stay on storage but are no longer read. Rows computed from the table itself must come
+    from the loads that `loads_to_replace` listed for this load.
     """
     create_table(spark, target, T.StructType([f for f in rows.schema.fields]))
+    loads_to_replace(spark, target, load_id)
     write_load(rows, target, load_id)
     commit_load(spark, target, load_id, files, replaces=True)
 

@@ -7,7 +7,7 @@ for the few deliveries that have any.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchflow.operators import flatten
@@ -19,8 +19,17 @@ WICKETS_SCHEMA = "ARRAY<STRUCT<player_out: STRING, kind: STRING>>"
 ILLEGAL_EXTRAS = ["wides", "noballs"]
 FIELDING_EXTRAS = ["byes", "legbyes"]
 
-# Dismissals not credited to the bowler under the laws of cricket.
-NOT_BOWLER_CREDITED = ["run out", "retired hurt", "retired out", "obstructing the field"]
+# Dismissals credited to the bowler under the laws of cricket.
+BOWLER_CREDITED = ["caught", "bowled", "lbw", "stumped", "caught and bowled", "hit wicket"]
+
+# Batters who leave the field these ways are not out.
+NOT_OUT = ["retired hurt", "retired not out"]
+
+
+def is_legal(extras: Column) -> Column:
+    """Whether a delivery with these extras (a map from kind to runs) has neither wides nor no-balls. A null counts as none."""
+    kinds = F.map_keys(F.map_filter(extras, lambda _, runs: runs.isNotNull()))
+    return ~F.coalesce(F.arrays_overlap(kinds, F.array(*map(F.lit, ILLEGAL_EXTRAS))), F.lit(False))
 
 
 def delivery_events(valid: DataFrame) -> DataFrame:
@@ -36,10 +45,10 @@ def delivery_events(valid: DataFrame) -> DataFrame:
 
 
 def bowler_wickets(events: DataFrame) -> DataFrame:
-    """Wickets credited to each bowler, per kind of dismissal (run outs and retirements excluded)."""
+    """Wickets credited to each bowler, per kind of dismissal (run outs, retirements and other ways out excluded)."""
     wickets = events.where(F.col("bowler").isNotNull()).select("bowler", F.explode("wickets").alias("w"))
     return (
-        wickets.where(F.col("w.kind").isNotNull() & ~F.col("w.kind").isin(NOT_BOWLER_CREDITED))
+        wickets.where(F.col("w.kind").isin(BOWLER_CREDITED))
         .groupBy("bowler", F.col("w.kind").alias("kind"))
         .agg(F.count(F.lit(1)).alias("wickets"))
     )
@@ -61,7 +70,6 @@ def bowler_economy(events: DataFrame) -> DataFrame:
     minus byes and leg-byes (nulls counted as 0). Economy is NULL for a bowler with no legal delivery.
     """
     extras = F.coalesce(F.col("extras"), F.create_map().cast("map<string,int>"))
-    illegal = F.exists(F.map_keys(extras), lambda k: k.isin(ILLEGAL_EXTRAS))
     fielding = F.aggregate(
         F.map_values(F.map_filter(extras, lambda k, v: k.isin(FIELDING_EXTRAS))),
         F.lit(0),
@@ -72,7 +80,7 @@ def bowler_economy(events: DataFrame) -> DataFrame:
         events.where(F.col("bowler").isNotNull())
         .groupBy("bowler")
         .agg(
-            F.count(F.when(~illegal, F.lit(1))).alias("legal_deliveries"),
+            F.count(F.when(is_legal(F.col("extras")), F.lit(1))).alias("legal_deliveries"),
             F.sum(charged).cast("bigint").alias("runs_charged"),
         )
     )
@@ -95,8 +103,8 @@ def partnerships(events: DataFrame) -> DataFrame:
         .orderBy("overs", "ball")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    fell = F.coalesce(F.size("wickets"), F.lit(0))
-    fell = F.when(fell < 0, F.lit(0)).otherwise(fell)
+    out = F.filter("wickets", lambda w: ~F.coalesce(w["kind"].isin(NOT_OUT), F.lit(False)))
+    fell = F.when(F.col("wickets").isNull(), F.lit(0)).otherwise(F.size(out))
     numbered = events.withColumn("fell", fell).withColumn(
         "partnership", F.coalesce(F.sum("fell").over(earlier), F.lit(0)).cast("int")
     )
@@ -115,16 +123,14 @@ def partnerships(events: DataFrame) -> DataFrame:
 def innings_run_rate(events: DataFrame) -> DataFrame:
     """Per innings: runs, legal deliveries, runs per six legal deliveries, and the target.
 
-    A delivery is legal unless its extras include wides or noballs; runs sum the totals (nulls
+    Deliveries with wides or no-balls aren't legal; runs sum the totals (nulls
     as 0). The second innings carries the target, one more than the first innings' runs; other
     innings have none. Innings are totalled first, so the window that finds the first innings'
     runs holds only the few innings of one match.
     """
-    extras = F.coalesce(F.col("extras"), F.create_map().cast("map<string,int>"))
-    illegal = F.exists(F.map_keys(extras), lambda k: k.isin(ILLEGAL_EXTRAS))
     per_innings = events.groupBy("match_id", "innings", "batting_team").agg(
         F.coalesce(F.sum("total_runs"), F.lit(0)).cast("bigint").alias("runs"),
-        F.count(F.when(~illegal, F.lit(1))).alias("legal_deliveries"),
+        F.count(F.when(is_legal(F.col("extras")), F.lit(1))).alias("legal_deliveries"),
     )
     first_runs = F.max(F.when(F.col("innings") == 0, F.col("runs"))).over(Window.partitionBy("match_id"))
     return per_innings.select(

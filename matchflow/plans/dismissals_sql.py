@@ -11,7 +11,7 @@ SELECT bowler, kind, count(*) AS wickets FROM (
   FROM (SELECT bowler, unnest(json_extract(delivery_json, '$.wickets[*]')) AS w FROM ({_DELIVERIES})
         WHERE bowler IS NOT NULL)
 )
-WHERE kind IS NOT NULL AND kind NOT IN ('run out', 'retired hurt', 'retired out', 'obstructing the field')
+WHERE kind IN ('caught', 'bowled', 'lbw', 'stumped', 'caught and bowled', 'hit wicket')
 GROUP BY bowler, kind
 """
 
@@ -31,8 +31,8 @@ SELECT bowler, legal_deliveries, runs_charged,
        CASE WHEN legal_deliveries > 0 THEN 6.0 * runs_charged / legal_deliveries END AS economy
 FROM (
   SELECT bowler,
-         count(*) FILTER (WHERE json_extract(delivery_json, '$.extras.wides') IS NULL
-                            AND json_extract(delivery_json, '$.extras.noballs') IS NULL) AS legal_deliveries,
+         count(*) FILTER (WHERE json_extract_string(delivery_json, '$.extras.wides') IS NULL
+                            AND json_extract_string(delivery_json, '$.extras.noballs') IS NULL) AS legal_deliveries,
          CAST(sum(coalesce(total_runs, 0)
                   - coalesce(CAST(json_extract(delivery_json, '$.extras.byes') AS INTEGER), 0)
                   - coalesce(CAST(json_extract(delivery_json, '$.extras.legbyes') AS INTEGER), 0)) AS BIGINT)
@@ -44,7 +44,8 @@ FROM (
 PARTNERSHIPS_SQL = f"""
 WITH d AS (
   SELECT match_id, innings, batting_team, overs, ball, batter, non_striker, total_runs,
-         coalesce(json_array_length(delivery_json, '$.wickets'), 0) AS fell
+         coalesce(len(list_filter(json_extract(delivery_json, '$.wickets[*]'),
+           lambda w: coalesce(json_extract_string(w, '$.kind') NOT IN ('retired hurt', 'retired not out'), true))), 0) AS fell
   FROM ({_DELIVERIES})
 ),
 n AS (
@@ -62,8 +63,8 @@ FROM n GROUP BY match_id, innings, batting_team, partnership
 INNINGS_RUN_RATE_SQL = f"""
 WITH i AS (
   SELECT match_id, innings, batting_team, CAST(coalesce(sum(total_runs), 0) AS BIGINT) AS runs,
-         count(*) FILTER (WHERE json_extract(delivery_json, '$.extras.wides') IS NULL
-                            AND json_extract(delivery_json, '$.extras.noballs') IS NULL) AS legal_deliveries
+         count(*) FILTER (WHERE json_extract_string(delivery_json, '$.extras.wides') IS NULL
+                            AND json_extract_string(delivery_json, '$.extras.noballs') IS NULL) AS legal_deliveries
   FROM ({_DELIVERIES}) GROUP BY match_id, innings, batting_team
 )
 SELECT match_id, innings, batting_team, runs, legal_deliveries,

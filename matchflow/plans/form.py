@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from matchflow.operators.ranks import with_ranks
 from matchflow.plans.deliveries import delivery_rows
+from matchflow.plans.dismissals import BOWLER_CREDITED
 
-#: Dismissals that count as the bowler's wicket.
-BOWLER_WICKETS = ["caught", "bowled", "lbw", "stumped", "caught and bowled", "hit wicket"]
 HAT_TRICK = 3
 FORM_DAYS = 365
 
@@ -82,7 +81,7 @@ def hat_tricks(events: DataFrame) -> DataFrame:
     `events` are the deliveries with their wickets (see `dismissals.delivery_events`). Wides and no-balls end a run unless a
     wicket fell that is the bowler's.
     """
-    took = F.coalesce(F.exists("wickets", lambda w: F.coalesce(w["kind"].isin(BOWLER_WICKETS), F.lit(False))), F.lit(False))
+    took = F.coalesce(F.exists("wickets", lambda w: F.coalesce(w["kind"].isin(BOWLER_CREDITED), F.lit(False))), F.lit(False))
     so_far = Window.partitionBy("match_id", "innings", "bowler").orderBy("overs", "ball").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = events.where("bowler is not null").select("match_id", "innings", "bowler", "overs", "ball", took.alias("took"))
     runs = marked.withColumn("run", F.count(F.when(~F.col("took"), 1)).over(so_far)).where("took").groupBy("match_id", "innings", "bowler", "run").agg(

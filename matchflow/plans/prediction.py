@@ -54,6 +54,9 @@ def first_innings_features(balls: DataFrame) -> DataFrame:
     )
 
 
+FORECAST_SCHEMA = "match_id STRING, batting_first STRING, runs BIGINT, label INT, probability DOUBLE, prediction INT, accuracy DOUBLE"
+
+
 def held_out(match_id, test_fraction: float, seed: int):
     """True for the matches kept out of training, by a stable hash of the match id."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), match_id), F.lit(10_000))
@@ -64,7 +67,7 @@ def winner_from_first_innings(balls: DataFrame, test_fraction: float = 0.25, see
     """Scores of held-out matches: whether the side batting first won, predicted and actual.
 
     Columns: match_id, batting_first, runs, label, probability (of a batting-first win),
-    prediction, and the held-out accuracy repeated on every row.
+    prediction, and the held-out accuracy repeated on every row. Without matches to learn from there are no rows.
     """
     checkpoint_dir(balls.sparkSession)
     # One row per match: computed once, then split into training and held-out sets.
@@ -75,6 +78,8 @@ def winner_from_first_innings(balls: DataFrame, test_fraction: float = 0.25, see
     )
     train = data.where(~F.col("held_out"))
     test = data.where(F.col("held_out"))
+    if train.isEmpty():
+        return balls.sparkSession.createDataFrame([], FORECAST_SCHEMA)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="gender", outputCol="gender_index", handleInvalid="keep"),

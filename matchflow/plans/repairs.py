@@ -61,9 +61,11 @@ def without_repeated_loads(table: DataFrame) -> DataFrame:
 
 def undo_repeated_loads(spark: SparkSession, target: str) -> None:
     """Replace the contents of a target table by its repaired rows. Readers see the old or the new
-    contents, never a mix, and the table still knows which files it has loaded."""
-    files = sinks.committed_files(spark, target).select("path", "landed_at", "archive").distinct()
-    sinks.replace(spark, without_repeated_loads(sinks.read_table(spark, target)), target, sinks.new_load_id(), files)
+    contents, never a mix, and the table still knows which files it has loaded. Loads that others commit meanwhile stay."""
+    load_id = sinks.new_load_id()
+    loads = sinks.loads_to_replace(spark, target, load_id)
+    files = sinks.committed_files(spark, target, loads).select("path", "landed_at", "archive").distinct()
+    sinks.replace(spark, without_repeated_loads(sinks.read_table(spark, target, loads=loads)), target, load_id, files)
 
 
 def declared(table: DataFrame) -> DataFrame:

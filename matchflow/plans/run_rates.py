@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchflow.operators import flatten
+from matchflow.plans.dismissals import NOT_OUT, is_legal
 
-#: Batters who leave the field these ways are not out.
-NOT_OUT = ["retired hurt", "retired not out"]
 ALL_OUT_WICKETS = 10
 
 
@@ -23,13 +22,12 @@ def first_two_innings(valid: DataFrame, allotted: DataFrame) -> DataFrame:
     are null where a match has no overs there, or fewer than one. Of repeated rows the most overs count.
     """
     balls = flatten.deliveries(valid, all_innings=True).where("innings < 2 and ball is not null")
-    extras = F.from_json("extras_json", "wides STRING, noballs STRING")
     kinds = F.from_json("wickets_json", "ARRAY<STRUCT<kind: STRING>>")
     out = F.filter(kinds, lambda w: ~F.coalesce(w["kind"].isin(NOT_OUT), F.lit(False)))
     overs = allotted.where("overs >= 1").groupBy("match_id").agg((6 * F.max("overs")).alias("allotted_balls"))
     return balls.select(
         "match_id", "innings", "overs", "ball", "batting_team", "event_name", "gender", "winner_team", "total_runs",
-        F.coalesce(extras["wides"], extras["noballs"]).isNull().alias("legal"),
+        is_legal(F.from_json("extras_json", "MAP<STRING, STRING>")).alias("legal"),
         F.coalesce(F.size(F.coalesce(out, F.array())), F.lit(0)).alias("fell"),
     ).join(overs, "match_id", "left")
 

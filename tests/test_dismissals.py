@@ -8,7 +8,8 @@ import json
 import pytest
 
 from matchflow import jobs
-from matchflow.plans.dismissals import NOT_BOWLER_CREDITED
+from matchflow.plans import dismissals
+from matchflow.plans.dismissals import BOWLER_CREDITED
 from matchflow.sources.landing import current_files
 from matchflow.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def test_bowler_wickets(spark, sf_small, documents):
             for over in inn.get("overs") or []:
                 for d in (over or {}).get("deliveries") or []:
                     for w in d.get("wickets") or []:
-                        if d.get("bowler") is not None and w.get("kind") is not None and w["kind"] not in NOT_BOWLER_CREDITED:
+                        if d.get("bowler") is not None and w.get("kind") in BOWLER_CREDITED:
                             expected[(d["bowler"], w["kind"])] += 1
     got = {(r["bowler"], r["kind"]): r["wickets"] for r in jobs.bowler_wickets(spark, sf_small).collect()}
     assert got == dict(expected)
@@ -120,3 +121,17 @@ def test_innings_run_rate(spark, sf_small, documents):
     for key, (team, runs, legal, rate, target) in expected.items():
         assert got[key][:3] == (team, runs, legal) and got[key][4] == target
         assert got[key][3] == pytest.approx(rate) if rate is not None else got[key][3] is None
+
+
+def test_retirements_other_ways_out_and_null_extras(spark):
+    """Deliveries with odd wickets and extras, made up for the test."""
+    kinds = ["retired not out", "timed out", "bowled", "retired hurt", None]
+    rows = [("1", 0, "Red Kites", 0, ball, "A Ames", "C Cole", "D Dunn", 1, {"wides": None, "byes": None}, [("A Ames", kind)] if kind else None)
+            for ball, kind in enumerate(kinds)]
+    rows.append(("1", 0, "Red Kites", 0, 5, "A Ames", "C Cole", "D Dunn", 1, {"noballs": 1}, []))
+    events = spark.createDataFrame(rows, "match_id string, innings int, batting_team string, overs int, ball int, batter string, non_striker string, "
+                                         "bowler string, total_runs int, extras map<string, int>, wickets array<struct<player_out: string, kind: string>>")
+    assert [tuple(r) for r in dismissals.bowler_wickets(events).collect()] == [("D Dunn", "bowled", 1)]
+    assert sorted((r.partnership, r.deliveries, r.ended_by_wicket) for r in dismissals.partnerships(events).collect()) == [(0, 2, True), (1, 1, True), (2, 3, False)]
+    assert dismissals.bowler_economy(events).first().legal_deliveries == 5
+    assert dismissals.innings_run_rate(events).first().legal_deliveries == 5

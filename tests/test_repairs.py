@@ -44,6 +44,28 @@ def test_undo_repeated_loads(spark, scratch):
         assert left == {A: 2, B: 1, C: 2, row(MATCH_CITY=None): 1, OTHER: 1}
 
 
+def test_a_load_committed_during_a_repair_stays(spark, scratch, monkeypatch):
+    table = scratch + "/table"
+    sinks.append(spark, spark.createDataFrame([A, A], STORED_SCHEMA), table, "first")
+    repair = repairs.without_repeated_loads
+
+    def interrupted(rows):
+        sinks.append(spark, spark.createDataFrame([B] * 7, STORED_SCHEMA), table, "meanwhile")
+        return repair(rows)
+
+    monkeypatch.setattr(repairs, "without_repeated_loads", interrupted)
+    repairs.undo_repeated_loads(spark, table)
+    assert collections.Counter(map(tuple, sinks.read_table(spark, table).collect())) == {A: 1, B: 7}
+
+
+def test_a_replace_that_runs_again_changes_nothing(spark, scratch):
+    table, rows = scratch + "/table", [spark.createDataFrame([r], STORED_SCHEMA) for r in (A, B)]
+    sinks.append(spark, rows[0], table, "first")
+    for _ in range(2):
+        sinks.replace(spark, rows[1], table, "second")
+        assert list(map(tuple, sinks.read_table(spark, table).collect())) == [B]
+
+
 def test_declared_table(spark, scratch):
     fits = [row(EVENT_NAME="NULL", MATCH_NUMBER="NULL"), row(MATCH_NUMBER="-03", FIRST_TEAM="é" * 30), row(MATCH_DATE=None, GENDER="NULL")]
     misfits = {
