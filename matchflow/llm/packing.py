@@ -118,13 +118,15 @@ def sequences(documents: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataF
     pieces joined in order are the document again. Null texts and texts without tokens are in no sequence. Rows
     that repeat a doc_id are packed each on their own, and one without doc_id like any other.
     """
-    rows = stored(documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "texts-to-pack")
-    places = packed(rows.select(F.col("row").alias("doc_id"), token_count(F.col("text")).alias("n_tokens")), lengths)
-    places = places.where("bin is not null").withColumnRenamed("doc_id", "row")
+    # Rows equal in this key hold the same text, so each of their places can take it from any of them.
+    key = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.md5("text"))
+    rows = documents.where("text is not null").select(key.alias("key"), "doc_id", "text")
+    places = packed(rows.select(F.col("key").alias("doc_id"), token_count(F.col("text")).alias("n_tokens")), lengths)
+    places = places.where("bin is not null").withColumnRenamed("doc_id", "key")
     tokens = F.regexp_extract_all("text", F.lit(TOKEN_WITH_SPACE), F.lit(0))
     is_whole = (F.col("start") == 0) & (F.col("n_tokens") < max(lengths))
     text = F.when(is_whole, F.col("text")).otherwise(F.array_join(F.slice(tokens, (F.col("start") + 1).cast("int"), F.col("n_tokens").cast("int")), ""))
-    parts = places.join(rows, "row").select("bin", "length", F.struct("offset", "n_tokens", "doc_id", "piece", text.alias("text")).alias("part"))
+    parts = places.join(rows.dropDuplicates(["key"]), "key").select("bin", "length", F.struct("offset", "n_tokens", "doc_id", "piece", text.alias("text")).alias("part"))
     return parts.groupBy("bin", "length").agg(F.sum("part.n_tokens").alias("n_tokens"), F.sort_array(F.collect_list("part")).alias("parts"))
 
 
