@@ -4,7 +4,7 @@
    Texts with equal sets are one class from here on, so exact copies cost nothing more.
 2. Bands of registers put similar classes into common buckets. Within a bucket, the likelihood of two
    sketches tells whether their sets can be similar enough. That gives families.
-3. The pairs that led to a family are confirmed on the full shingle sets of the texts. Mostly they connect the whole
+3. Pairs that led to a family, one for each text, are confirmed on the full shingle sets of the texts. Mostly they connect the whole
    family, and it is done. Only families that fall apart are searched again, all members by full sets.
 
 Large buckets and families are dealt out in blocks, and each pair of blocks is searched in one task. A search
@@ -223,7 +223,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     families = connected(likely)
     members = families.union(families.select(F.col("root").alias("node"), "root").distinct()).select(F.col("node").alias("doc_id"), F.col("root").alias("family"))
     full = stored(texts.join(members, "doc_id").dropDuplicates(["doc_id"]), "family-texts")
-    sure = stored(confirmed(likely, full.select("doc_id", "text")), "sure-links")
+    # One pair for each node nearly always spans the family, and sends each text to few tasks.
+    spanning = likely.groupBy("node").agg(F.min("root").alias("root"))
+    sure = stored(confirmed(spanning, full.select("doc_id", "text")), "sure-links")
     parts = members.join(connected(sure).select(F.col("node").alias("doc_id"), F.col("root").alias("part")), "doc_id", "left")
     apart = parts.groupBy("family").agg(F.min(F.coalesce("part", "doc_id")).alias("a"), F.max(F.coalesce("part", "doc_id")).alias("z")).where("a < z").select("family")
     again = full.join(apart, "family", "left_semi").join(classes.drop("digest"), "doc_id")
