@@ -177,9 +177,9 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     A task holds one set at a time. A root with very many nodes is dealt out with `PARTNERS` of them to a task.
     """
     shares = pairs.groupBy("root").agg(F.ceil(F.count("*") / PARTNERS).alias("shares"))
-    nodes = pairs.join(shares, "root").select("root", F.pmod(F.xxhash64("node"), "shares").alias("share"), "node")
-    roots = shares.select("root", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)).alias("share"), F.lit(None).cast("bigint").alias("node"))
-    rows = nodes.join(texts.withColumnRenamed("doc_id", "node"), "node").unionByName(roots.join(texts.withColumnRenamed("doc_id", "root"), "root"))
+    nodes = pairs.join(shares, "root").select(F.col("node").alias("doc_id"), "root", F.pmod(F.xxhash64("node"), "shares").alias("share"), "node")
+    roots = shares.select(F.col("root").alias("doc_id"), "root", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)).alias("share"), F.lit(None).cast("bigint").alias("node"))
+    rows = texts.join(nodes.unionByName(roots), "doc_id")
     dealt = rows.repartition("root", "share").sortWithinPartitions("root", "share", F.col("node").asc_nulls_first())
     return dealt.select("node", "root", "text").mapInArrow(_confirm, "node bigint, root bigint")
 
@@ -228,7 +228,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     sure = stored(confirmed(spanning, full.select("doc_id", "text")), "sure-links")
     parts = members.join(connected(sure).select(F.col("node").alias("doc_id"), F.col("root").alias("part")), "doc_id", "left")
     apart = parts.groupBy("family").agg(F.min(F.coalesce("part", "doc_id")).alias("a"), F.max(F.coalesce("part", "doc_id")).alias("z")).where("a < z").select("family")
-    again = full.join(apart, "family", "left_semi").join(classes.drop("digest"), "doc_id")
+    again = members.join(apart, "family", "left_semi").join(classes.drop("digest"), "doc_id").join(full.select("doc_id", "text"), "doc_id")
     roots = connected(sure.union(links(again, "family", FAMILY_BLOCK, confirm=True)))
     of_class = classes.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component"))
     return sketches.join(of_class, "digest", "left").select(
