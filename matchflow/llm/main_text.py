@@ -39,14 +39,28 @@ OTHER_TAGS = frozenset("header form button".split()) | APART_TAGS
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 HOLDERS = frozenset(("", "article", "main", "section", "div", "td"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-OTHER_WORDS = re.compile(
-    r"(?:^|[_-])(?:(?P<apart>ads?|advert\w*|comments?|consent|cookies?|disqus|footer|newsletter|promo\w*|related|replies|reply|sponsor\w*|subscribe)"
-    r"|banner|breadcrumbs?|header|masthead|menu|modal|nav\w*|notice|popup|share|sharing|sidebar|social|toolbar|widget)(?=$|[_-])", re.IGNORECASE)
+#: Words of a class, id or role that name something else than an article; the first ones name text apart from one.
+APART_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising comment comments consent cookie cookies disqus footer newsletter promo promos"
+    " promotion promotions related replies reply sponsor sponsored sponsors subscribe subscription".split())
+OTHER_WORDS = APART_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs complementary contentinfo header masthead menu modal nav navbar navigation notice popup share sharing sidebar social toolbar widget widgets".split())
+#: Words that can stand beside them without giving the name another sense: `comment-list`, but not `related-work`.
+ARTICLE_WORDS = frozenset("article blog content entry page post section story".split())
+BESIDE_WORDS = ARTICLE_WORDS | frozenset(
+    "area articles bar block body bottom box button buttons column container fixed floating form gdpr global group icons inner item items label left"
+    " link links list main mobile outer overlay panel posts primary privacy reader readers right row secondary signup site slot sticky stories text"
+    " thread top unit user users wrap wrapper".split())
+
+#: No name of an element has more words than this; what does is no name.
+MOST_WORDS = 12
 
 _TOKEN = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))|[^>])*+)(?:>|\Z)", re.DOTALL)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_JOINT = re.compile(r"[-_]+")
 _PUNCTUATION = re.compile(r"[.,;:!?\u060c\u061b\u061f\u0964\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f]")
 
 #: What says that an element is something else than an article, and whether it names text apart from one.
@@ -73,19 +87,31 @@ class Page:
     headings: set[int]
 
 
-def marks_of(tag: str, attributes: str) -> set[Mark]:
-    """The tag and the parts of class names, ids and roles that end in one of `OTHER_WORDS`.
+def names_other(words: list[str]) -> bool:
+    """Whether a name says as a whole that its element is something else than an article."""
+    some = [word for word in words if word and not word.isdecimal()]
+    if "header" in some and not ARTICLE_WORDS.isdisjoint(some):
+        return False
+    return not OTHER_WORDS.isdisjoint(some) and all(word in OTHER_WORDS or word in BESIDE_WORDS for word in some)
 
-    The part keeps what stands before the word, so that `no-sidebar` isn't taken for `sidebar`.
+
+def marks_of(tag: str, attributes: str, in_article: bool) -> set[Mark]:
+    """The tag, and each class name, id and role, that names something else than an article.
+
+    Headings have no marks, nor has the header of an article. A name that extends another one of the
+    element (`part-widget part-widget-menu`) is read from there on.
     """
-    marks = {(f"<{tag}>", tag in APART_TAGS)} if tag in OTHER_TAGS else set()
-    if tag not in ("html", "body", "main", "article"):
-        for names in _NAMES.findall(attributes):
-            for name in " ".join(names).lower().split():
-                start = 0
-                for word in OTHER_WORDS.finditer(name):
-                    marks.add((name[start : word.end()], bool(word["apart"])))
-                    start = word.end()
+    marks = {(f"<{tag}>", tag in APART_TAGS)} if tag in OTHER_TAGS and not (tag == "header" and in_article) else set()
+    if tag in HEADINGS or tag in ("html", "body", "main", "article"):
+        return marks
+    names = {name for group in _NAMES.findall(attributes) for name in _HUMP.sub("-", " ".join(group)).lower().split()}
+    for name in names:
+        words = _JOINT.split(name)
+        if len(words) > MOST_WORDS:
+            continue
+        start = next((k for k in range(len(words) - 1, 0, -1) if "-".join(words[:k]) in names), 0)
+        if names_other(words[start:]):
+            marks.add((name, not APART_WORDS.isdisjoint(words[start:])))
     return marks
 
 
@@ -127,7 +153,7 @@ def read_page(html: str) -> Page:
             close(tag, ("ul", "ol", "dl", "table"))
         if tag not in VOID:
             _, element, path = stack[-1]
-            marks = marks_of(tag, m["rest"])
+            marks = marks_of(tag, m["rest"], still_open["article"] + still_open["main"] > 0)
             if marks or tag in HOLDERS:
                 page.tags.append(tag)
                 page.parents.append(element)

@@ -38,6 +38,30 @@ def test_article_split_over_widgets():
     assert main_text(f"<body><div>{widgets}</div></body>") == f"Title {PROSE} {PROSE}"
 
 
+@pytest.mark.parametrize("part", [
+    "<h1 class=entry-header>{}</h1>", "<h2 class='section-header'>{}</h2>", "<section class=related-work><p>{}</p></section>", "<p class=share-price>{}</p>",
+    "<p id='notice-period'>{}</p>", "<div class=entry-header><h1>{}</h1></div>", "<h2 id=comments>{}</h2>"])
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_names_that_only_contain_a_word_for_other_parts(part, holder):
+    before, after = REST
+    text = "What it costs today."
+    html = f"<body>{before}<{holder}>{part.format(text)}<p>{PROSE}</p><p>{PROSE}</p></{holder}>{after}</body>"
+    assert main_text(html) == f"{text} {PROSE} {PROSE}"
+
+
+def test_header_of_the_article_stays_and_that_of_the_site_goes():
+    article = f"<article><header><h1>Title</h1></header><p>{PROSE}</p></article>"
+    assert main_text(f"<body><header><h1>Site</h1></header>{article}</body>") == f"Title {PROSE}"
+
+
+@pytest.mark.parametrize("name", [
+    "comments", "comment-list", "reader_comments", "cookie-banner", "gdpr-consent", "site-header", "relatedPosts", "related-articles", "share-buttons",
+    "newsletter-signup", "ad-slot-3", "post-footer", "sidebar-right", "x x-menu"])
+def test_parts_inside_the_article_that_are_named_otherwise(name):
+    article = f"<h1>Title</h1><p>{PROSE}</p><div class='{name}'><p>Have your say, or read on.</p></div><p>{PROSE}</p>"
+    assert main_text(f"<body><article>{article}</article></body>") == f"Title {PROSE} {PROSE}"
+
+
 def test_long_comments_do_not_pass_for_the_article():
     assert main_text(f"<body><div><h1>Title</h1><p>{PROSE}</p></div><div id=comments>{f'<p>{PROSE}</p>' * 9}</div></body>") == f"Title {PROSE}"
 
