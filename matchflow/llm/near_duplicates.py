@@ -146,9 +146,11 @@ def _edges(groups: Iterator[pa.Table], confirm: bool) -> Iterator[pa.RecordBatch
         yield pa.record_batch([np.concatenate(nodes), np.concatenate(roots)], ["node", "root"])
 
 
-def links(rows: DataFrame, group: str, block: int, confirm: bool) -> DataFrame:
+def links(members: DataFrame, content: DataFrame, group: str, block: int, confirm: bool) -> DataFrame:
+    """Links within the groups of `members` (doc_id, group). The wide `content` (doc_id and what is compared) joins
+    them once they are dealt out."""
     keys = [group, "block_a", "block_b"]
-    dealt = in_blocks(rows, group, ["doc_id"], block).repartition(*keys).sortWithinPartitions(*keys)
+    dealt = in_blocks(members, group, ["doc_id"], block).join(content, "doc_id").repartition(*keys).sortWithinPartitions(*keys)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _edges(whole_groups(batches, keys), confirm)
@@ -179,7 +181,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     shares = pairs.groupBy("root").agg(F.ceil(F.count("*") / PARTNERS).alias("shares"))
     nodes = pairs.join(shares, "root").select(F.col("node").alias("doc_id"), "root", F.pmod(F.xxhash64("node"), "shares").alias("share"), "node")
     roots = shares.select(F.col("root").alias("doc_id"), "root", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)).alias("share"), F.lit(None).cast("bigint").alias("node"))
-    rows = texts.join(nodes.unionByName(roots), "doc_id")
+    # Written first, so that Spark knows its size and needn't shuffle the texts to join a small one.
+    rows = texts.join(stored(nodes.unionByName(roots), "pairs"), "doc_id")
     dealt = rows.repartition("root", "share").sortWithinPartitions("root", "share", F.col("node").asc_nulls_first())
     return dealt.select("node", "root", "text").mapInArrow(_confirm, "node bigint, root bigint")
 
@@ -205,6 +208,15 @@ def connected(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of `buckets` (doc_id, bucket) whose bucket has other members too. Of buckets with equal members one
+    is left: the others would lead to the same comparisons."""
+    shared = stored(buckets.join(buckets.groupBy("bucket").count().filter("count > 1"), "bucket", "left_semi"), "shared-buckets")
+    members = shared.groupBy("bucket").agg(
+        F.count("*").alias("size"), *[F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"mix{k}") for k in range(2)])
+    return shared.join(members.groupBy("size", "mix0", "mix1").agg(F.min("bucket").alias("bucket")), "bucket", "left_semi")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of each row of `documents` (doc_id, text).
 
@@ -218,8 +230,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     classes = stored(usable.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")), "classes")
     buckets = classes.select("doc_id", F.explode(F.arrow_udf(band_keys, "array<bigint>")("registers")).alias("bucket"))
-    shared = buckets.join(buckets.groupBy("bucket").count().filter("count > 1"), "bucket", "left_semi")
-    likely = stored(links(shared.join(classes.drop("digest"), "doc_id"), "bucket", BUCKET_BLOCK, confirm=False), "likely-links")
+    likely = stored(links(shared_buckets(buckets), classes.drop("digest"), "bucket", BUCKET_BLOCK, confirm=False), "likely-links")
     families = connected(likely)
     members = families.union(families.select(F.col("root").alias("node"), "root").distinct()).select(F.col("node").alias("doc_id"), F.col("root").alias("family"))
     full = stored(texts.join(members, "doc_id").dropDuplicates(["doc_id"]), "family-texts")
@@ -228,8 +239,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     sure = stored(confirmed(spanning, full.select("doc_id", "text")), "sure-links")
     parts = members.join(connected(sure).select(F.col("node").alias("doc_id"), F.col("root").alias("part")), "doc_id", "left")
     apart = parts.groupBy("family").agg(F.min(F.coalesce("part", "doc_id")).alias("a"), F.max(F.coalesce("part", "doc_id")).alias("z")).where("a < z").select("family")
-    again = members.join(apart, "family", "left_semi").join(classes.drop("digest"), "doc_id").join(full.select("doc_id", "text"), "doc_id")
-    roots = connected(sure.union(links(again, "family", FAMILY_BLOCK, confirm=True)))
+    again = stored(members.join(apart, "family", "left_semi"), "families-apart")
+    content = full.select("doc_id", "text").join(again.select("doc_id"), "doc_id", "left_semi").join(classes.drop("digest"), "doc_id")
+    roots = connected(sure.union(links(again, content, "family", FAMILY_BLOCK, confirm=True)))
     of_class = classes.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component"))
     return sketches.join(of_class, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
