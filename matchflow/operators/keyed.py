@@ -123,7 +123,7 @@ def merge_latest(
     merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{path.rstrip('/')}/{GENERATION}={generation}")
     record = touched.join(parents, BUCKET, "left").select(
         BUCKET, F.lit(buckets).cast("int").alias("buckets"), "parent", F.lit(key).alias("key_column"), F.lit(version).alias("version_column"))
-    record.coalesce(1).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{GENERATIONS}/{GENERATION}={generation}")
+    record.repartition(1).write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{GENERATIONS}/{GENERATION}={generation}")
 
 
 def _fields(schema: str) -> list[str]:
