@@ -54,7 +54,7 @@ def test_ingest_on_arrival_flattens_each_arrival_once(spark, scratch):
 
 def test_many_small_files_are_one_batch(spark, scratch):
     source, checkpoint = os.path.join(scratch, "in"), os.path.join(scratch, "cp")
-    listing(spark, landing_rows()[:1] * 80).repartition(80).write.parquet(source)
+    listing(spark, landing_rows()[:1] * 800).repartition(80).write.parquet(source)
     assert len(spark.read.parquet(source).inputFiles()) > 64
     query = ls.dedupe_files(ls.landing_stream(spark, source), os.path.join(scratch, "out"), checkpoint)
     assert [progress["batchId"] for progress in query.recentProgress if progress["numInputRows"]] == [0]
