@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm.columns import ready_for_texts, stored
+from matchflow.llm.columns import ready_for_texts, split_by_keys, stored
 from matchflow.llm.shingles import REGISTERS, likely_similar, mixed, registers, shingle_set
 from matchflow.sources.tables import read_table
 
@@ -217,6 +217,11 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return shared.join(members.groupBy("size", "mix0", "mix1").agg(F.min("bucket").alias("bucket")), "bucket", "left_semi")
 
 
+def texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """One text for each doc_id of `members`, the same in every call, and those of few others. All other texts stay where they are."""
+    return split_by_keys(texts, members, "doc_id")[0].groupBy("doc_id").agg(F.min("text").alias("text"))
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of each row of `documents` (doc_id, text).
 
@@ -232,15 +237,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     buckets = classes.select("doc_id", F.explode(F.arrow_udf(band_keys, "array<bigint>")("registers")).alias("bucket"))
     likely = stored(links(shared_buckets(buckets), classes.drop("digest"), "bucket", BUCKET_BLOCK, confirm=False), "likely-links")
     families = connected(likely)
-    members = families.union(families.select(F.col("root").alias("node"), "root").distinct()).select(F.col("node").alias("doc_id"), F.col("root").alias("family"))
-    full = stored(texts.join(members, "doc_id").dropDuplicates(["doc_id"]), "family-texts")
+    members = stored(families.union(families.select(F.col("root").alias("node"), "root").distinct()).select(
+        F.col("node").alias("doc_id"), F.col("root").alias("family")), "members")
     # One pair for each node nearly always spans the family, and sends each text to few tasks.
     spanning = likely.groupBy("node").agg(F.min("root").alias("root"))
-    sure = stored(confirmed(spanning, full.select("doc_id", "text")), "sure-links")
+    sure = stored(confirmed(spanning, texts_of(texts, members)), "sure-links")
     parts = members.join(connected(sure).select(F.col("node").alias("doc_id"), F.col("root").alias("part")), "doc_id", "left")
     apart = parts.groupBy("family").agg(F.min(F.coalesce("part", "doc_id")).alias("a"), F.max(F.coalesce("part", "doc_id")).alias("z")).where("a < z").select("family")
     again = stored(members.join(apart, "family", "left_semi"), "families-apart")
-    content = full.select("doc_id", "text").join(again.select("doc_id"), "doc_id", "left_semi").join(classes.drop("digest"), "doc_id")
+    content = texts_of(texts, again).join(classes.drop("digest"), "doc_id")
     roots = connected(sure.union(links(again, content, "family", FAMILY_BLOCK, confirm=True)))
     of_class = classes.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component"))
     return sketches.join(of_class, "digest", "left").select(

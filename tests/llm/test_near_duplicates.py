@@ -8,6 +8,7 @@ import pytest
 
 from matchflow.llm import near_duplicates as nd
 from matchflow.llm import shingles
+from matchflow.llm.columns import split_by_keys
 from tests.llm.tables import DOCUMENTS, write_documents
 
 
@@ -95,3 +96,12 @@ def test_the_estimate_hides_no_link():
         assert shingles.likely_similar(one, other[None], 35, np.array([35]), nd.LIKELY)[0]
         keys = nd.band_keys(pa.array([one.tobytes(), other.tobytes()])).to_pylist()
         assert set(keys[0]) & set(keys[1])
+
+
+def test_few_other_rows_are_shuffled_for_a_join(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) as doc_id", "id as bucket")
+    for keys in (spark.range(0, 20_000, 40).toDF("doc_id"), spark.range(0).toDF("doc_id")):
+        wanted = {r.doc_id for r in keys.collect()}
+        perhaps, others = (part.collect() for part in split_by_keys(rows, keys, "doc_id"))
+        assert sorted(r.bucket for r in perhaps + others) == list(range(20_000))
+        assert wanted <= {r.doc_id for r in perhaps} and len(perhaps) <= len(wanted) + 2_000
