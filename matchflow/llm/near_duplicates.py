@@ -260,8 +260,11 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     groups = near_duplicate_groups(documents)
     marked = stored(groups.groupBy("doc_id").agg(
         F.bool_and(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows")).filter("not stays or rows > 1"), "duplicates")
-    single = documents.join(marked, "doc_id", "left_anti").select(*documents.columns)
-    repeated = documents.join(marked.filter("stays"), "doc_id", "left_semi").select(*documents.columns)
+    # Most documents have no duplicate and needn't be shuffled to find that out.
+    perhaps, single = split_by_keys(documents, marked, "doc_id")
+    single = single.union(perhaps.join(marked, "doc_id", "left_anti").select(*documents.columns))
+    staying = marked.filter("stays")
+    repeated = split_by_keys(documents, staying, "doc_id")[0].join(staying, "doc_id", "left_semi").select(*documents.columns)
     return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
