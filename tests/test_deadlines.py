@@ -101,6 +101,22 @@ def test_missed_loads(spark, scratch, landings):
     assert_same_rows([tuple(r) for r in found if r.landed_at + week <= last], [(p, t, s) for p, t, s in expected])
 
 
+def test_missed_loads_keep_state_compact(spark, scratch):
+    """A session with many shuffle partitions doesn't spread the state over all of them."""
+    files, log = os.path.join(scratch, "files"), os.path.join(scratch, "loads")
+    arrive(spark, files, [("landing/1.json", None, hours(0), 1, "")], ls.LISTING_SCHEMA)
+    arrive(spark, log, [(1, "landing/1.json", hours(1))], LOADS)
+    earlier = spark.conf.get(ls.PARTITIONS)
+    spark.conf.set(ls.PARTITIONS, 40)
+    try:
+        query = deadlines.missed_loads(
+            ls.landing_stream(spark, files), spark.readStream.schema(LOADS).parquet(log), os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
+        assert spark.conf.get(ls.PARTITIONS) == "40"
+    finally:
+        spark.conf.set(ls.PARTITIONS, earlier)
+    assert [state["numShufflePartitions"] for state in query.recentProgress[0]["stateOperators"]] == [ls.STATE_PARTITIONS] * 2
+
+
 def test_settled_matches(spark, scratch, landings):
     source, sink = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     run = lambda: deadlines.settled_matches(ls.landing_stream(spark, source, files_per_trigger=1), sink, os.path.join(scratch, "cp"), lateness=LATENESS)
