stored_vs_landed: keep the balls of one bowler together in the shuffle

Symptom: comparing the stored table with the landing folder shuffled many times the size of the compressed table.
Evidence: over 1.8 million rows of both sides the job shuffled 135 MB, 93 MB of it full rows dealt out by all 16 columns, which scatters rows that are nearly alike. Counting in the reading tasks first removed only a tenth of the rows.
Fix: rows are dealt out by match and bowler, then counted once. A match with very many rows is still spread over its bowlers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 516 -> 478 s, shuffle 2.44 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 436 -> 1074 MB; at 6 GB of input CPU 2479 -> 1551 s, shuffle 19.57 -> 6.07 GB, spill 4.10 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 64 -> 27 s, peak JVM execution memory of a task 1913 -> 1208 MB; with hot keys, at 1 GB of input CPU 541 -> 467 s, shuffle 2.57 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 470 -> 1108 MB.

@@ -31,7 +31,7 @@ def stored_vs_landed(stored: DataFrame, landed: DataFrame) -> DataFrame:
     lacks or has too many of. Nulls equal nulls."""
     sides = stored.select(*STORED_NAMES, F.lit(1).alias("s"), F.lit(0).alias("l")).union(
         landed.select(*STORED_NAMES, F.lit(0), F.lit(1)))
-    rows = sides.groupBy(*STORED_NAMES).agg(F.sum("s").alias("s"), F.sum("l").alias("l"))
+    rows = sides.repartition(*TOGETHER).groupBy(*STORED_NAMES).agg(F.sum("s").alias("s"), F.sum("l").alias("l"))
     return rows.groupBy(*MATCH_COLUMNS).agg(
         F.sum("s").alias("stored_rows"), F.sum("l").alias("landed_rows"),
         F.sum(F.greatest(F.col("l") - F.col("s"), F.lit(0))).alias("missing_rows"),

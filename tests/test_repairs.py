@@ -61,6 +61,19 @@ def test_balls_of_one_bowler_stay_together_in_a_repair(spark):
     assert shuffled_by(repairs.without_repeated_loads(table)) == [[*repairs.MATCH_COLUMNS, "BOWLER"], repairs.MATCH_COLUMNS]
 
 
+def test_balls_of_one_bowler_stay_together_in_a_comparison(spark):
+    table = spark.createDataFrame([A, A, B], STORED_SCHEMA)
+    assert shuffled_by(repairs.stored_vs_landed(table, table)) == [[*repairs.MATCH_COLUMNS, "BOWLER"], repairs.MATCH_COLUMNS]
+
+
+def test_comparison_of_rows_with_nulls_and_of_empty_tables(spark):
+    nulls = dict.fromkeys(repairs.MATCH_COLUMNS)
+    stored = spark.createDataFrame([row(**nulls, BOWLER=None)] * 3 + [row(**nulls)], STORED_SCHEMA)
+    landed = spark.createDataFrame([row(**nulls, BOWLER=None), row(**nulls), row(**nulls)], STORED_SCHEMA)
+    assert [tuple(r)[9:] for r in repairs.stored_vs_landed(stored, landed).collect()] == [(4, 3, 1, 2)]
+    assert repairs.stored_vs_landed(stored.limit(0), landed.limit(0)).collect() == []
+
+
 def test_repair_of_rows_with_nulls(spark):
     nulls = dict.fromkeys(repairs.MATCH_COLUMNS)
     # One match without any known column: the copies of its rows, by different bowlers, have only 2 in common.
