op12_embedding_whitening: keep matrix blocks between products

Symptom: whitening embeddings took far more CPU time than its matrix products need.
Evidence: every product reads its factors several times, and each time the blocks were put together again from single rows. Over 51,282 vectors (0.02 GB) four of these stages took most of the time.
Fix: the blocks of the distinct vectors are kept on the executors' disks while they are multiplied, and then dropped.
Effect: at 0.6 GB of input CPU 340 -> 277 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 5604 -> 2542 s, shuffle 1.87 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.48 GB, longest task 202 -> 143 s, peak JVM execution memory of a task 891 -> 860 MB; with hot keys, at 0.6 GB of input CPU 324 -> 275 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 89 -> 90 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import Matrices
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -76,14 +77,25 @@ def self_product(matrix: BlockMatrix, splits: int) -> np.ndarray:
     return BlockMatrix(product, matrix.colsPerBlock, matrix.colsPerBlock).toLocalMatrix().toArray()
 
 
+def keep(matrix: BlockMatrix) -> BlockMatrix:
+    """`matrix` with its blocks kept on the executors' disks until `release`. A product reads its factors several
+    times, and would put the blocks together from single rows each time."""
+    return matrix.persist(StorageLevel.DISK_ONLY)
+
+
+def release(matrix: BlockMatrix) -> None:
+    """Drop the kept blocks, for which the Python class has no method."""
+    matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
+
+
 def fit(distinct: DataFrame) -> tuple[Whitening, BlockMatrix] | None:
-    """Whitening of the stored distinct step vectors `x`, and their matrix; None if there are none."""
+    """Whitening of the stored distinct step vectors `x`, and their matrix, which is kept; None if there are none."""
     totals = distinct.select(F.posexplode("x")).groupBy("pos").agg(
         F.count("*").alias("n"), F.sum(F.col("col").cast("decimal(19,0)")).alias("total")).orderBy("pos").collect()
     if not totals:
         return None
     n, sums = totals[0].n, [int(row.total) for row in totals]
-    matrix, _ = row_blocks(distinct, sums, n)
+    matrix = keep(row_blocks(distinct, sums, n)[0])
     variances, axes = np.linalg.eigh(self_product(matrix, _splits(distinct)) / n)
     return Whitening(n, sums, np.maximum(variances[::-1], 0.0), axes[:, ::-1]), matrix
 
@@ -119,7 +131,10 @@ def whitened(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
     fitted, matrix = fit(numbered(rows.groupBy("x").agg(F.lit(1).alias("one")), "distinct-vectors"))
     scaled = _whole(fitted.scaled_axes(components), spark)
     real = np.flatnonzero(np.abs(np.asarray(fitted.scaled_axes(components))).sum(axis=0) > 0)
-    covariance = self_product(matrix.multiply(scaled), _splits(rows))[np.ix_(real, real)] / fitted.n
+    turned = keep(matrix.multiply(scaled))
+    covariance = self_product(turned, _splits(rows))[np.ix_(real, real)] / fitted.n
+    release(turned)
+    release(matrix)
     error = float(np.abs(covariance - np.eye(len(real))).max(initial=0.0))
     every, placed = row_blocks(rows, fitted.sums, fitted.n)
     projected = every.multiply(scaled).toIndexedRowMatrix().rows.map(lambda row: (row.index, row.vector.toArray().tolist()))

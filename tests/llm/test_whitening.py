@@ -52,3 +52,16 @@ def test_equal_vectors_and_empty_tables(spark):
     assert {(r.whitened, r.explained, r.identity_error) for r in whitening.whitened(same).collect()} == {(0.0, 0.0, 0.0)}
     empty = whitening.whitened(same.limit(0))
     assert empty.columns == whitening.whitened(same).columns and empty.count() == 0
+
+
+def test_blocks_are_kept_for_the_products_and_then_released(spark, monkeypatch):
+    on_disk = lambda matrix: matrix._java_matrix_wrapper._java_model.blocks().getStorageLevel().useDisk()
+    product, factors = whitening.self_product, []
+
+    def watched(matrix, splits):
+        factors.append((matrix, on_disk(matrix)))
+        return product(matrix, splits)
+
+    monkeypatch.setattr(whitening, "self_product", watched)
+    whitening.whitened(spark.createDataFrame([(1, [0.5, 1.0]), (2, [1.5, -1.0])], VECTORS))
+    assert [kept for _, kept in factors] == [True, True] and not any(on_disk(matrix) for matrix, _ in factors)
